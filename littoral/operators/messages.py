@@ -212,3 +212,8 @@ def cover_share_job(spark: SparkSession, root: str) -> DataFrame:
 
 def message_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     return rejects(analyze(read_messages(spark, root)))
+
+
+def analyzed_observations_job(spark: SparkSession, root: str) -> DataFrame:
+    """The stream job's observations computed as one batch over the message table."""
+    return observations(analyze(read_messages(spark, root)))

@@ -140,12 +140,17 @@ def chip_targets(pairs: DataFrame, key: list[str], grids: DataFrame,
                  cell_m: float | None = None) -> DataFrame:
     """Chip grid of each (request, scene, band): cells whose centres lie in the box's UTM hull.
 
-    ``pairs`` carries ``key``, scene_id, band, read_m and the lon/lat box; the
-    chip lies on the lattice of the scene's band grid, or on a lattice of
-    ``cell_m`` metres anchored at the same origin.
+    ``pairs`` carries ``key``, scene_id, band, read_m and the lon/lat box. The
+    band is read from its grid at read_m, or from its finest stored grid when
+    none is stored at read_m; the chip lies on the lattice of that grid, or
+    on a lattice of ``cell_m`` metres anchored at the same origin.
     """
-    t = (pairs.withColumn("uuid", F.col("scene_id"))
-         .withColumn("resolution_m", F.col("read_m").cast("int"))
+    stored = grids.groupBy("uuid", "band").agg(F.array_sort(F.collect_set("resolution_m")).alias("_res"))
+    read = F.col("read_m").cast("int")
+    t = (pairs.withColumn("uuid", F.col("scene_id")).join(stored, ["uuid", "band"])
+         .withColumn("resolution_m", F.when(F.array_contains("_res", read), read)
+                     .otherwise(F.col("_res")[0]))
+         .drop("_res")
          .join(grids, GRID_KEY))
     box = {k: F.col(k) for k in ("xmin", "ymin", "xmax", "ymax")}
     h = utm_hull(box, F.col("epsg"))

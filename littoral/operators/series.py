@@ -116,3 +116,48 @@ def country_water_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def site_latest_job(spark: SparkSession, root: str) -> DataFrame:
     return site_latest(_series(spark, root))
+
+
+_SERIES_SQL = r"""
+  SELECT countryCode, locationName, CAST(date AS DATE) AS date,
+         arg_min(water_squareMeters, _id) AS water_squareMeters,
+         arg_min(water_percentage, _id) AS water_percentage,
+         arg_min(geoPosition.lon, _id) AS lon, arg_min(geoPosition.lat, _id) AS lat
+  FROM observation_docs
+  WHERE regexp_full_match(coalesce(date, ''), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+    AND water_squareMeters IS NOT NULL AND water_percentage IS NOT NULL
+  GROUP BY countryCode, locationName, CAST(date AS DATE)
+"""
+
+# Result of water_change_job stated in SQL (DuckDB dialect).
+WATER_CHANGE_SQL = r"""
+WITH s AS (""" + _SERIES_SQL + r""")
+SELECT countryCode, locationName, date, water_percentage,
+       lag(date) OVER w AS prev_date,
+       CAST(date - lag(date) OVER w AS INTEGER) AS days_since_prev,
+       water_squareMeters - lag(water_squareMeters) OVER w AS water_delta_m2,
+       water_percentage - lag(water_percentage) OVER w AS water_delta_share,
+       CASE WHEN row_number() OVER w > 1
+            THEN water_percentage - first_value(water_percentage) OVER w END AS first_delta_share
+FROM s
+WINDOW w AS (PARTITION BY countryCode, locationName ORDER BY date)
+"""
+
+# Result of country_water_summary_job stated in SQL (DuckDB dialect).
+COUNTRY_WATER_SUMMARY_SQL = r"""
+WITH s AS (""" + _SERIES_SQL + r""")
+SELECT countryCode, CAST(date_trunc('month', date) AS DATE) AS month,
+       count(DISTINCT locationName) AS sites, count(*) AS observations,
+       avg(water_percentage) AS avg_water_share, CAST(sum(water_squareMeters) AS BIGINT) AS total_water_m2
+FROM s GROUP BY 1, 2
+"""
+
+# Result of site_latest_job stated in SQL (DuckDB dialect).
+SITE_LATEST_SQL = r"""
+WITH s AS (""" + _SERIES_SQL + r""")
+SELECT countryCode, locationName, max(date) AS date, arg_max(lon, date) AS lon,
+       arg_max(lat, date) AS lat, arg_max(water_percentage, date) AS water_percentage,
+       count(*) AS observations
+FROM s GROUP BY 1, 2
+"""

@@ -214,3 +214,53 @@ def skip_processed_job(spark: SparkSession, root: str) -> DataFrame:
 
 def web_mercator_job(spark: SparkSession, root: str) -> DataFrame:
     return web_mercator(search_area(site_scan(read_table(spark, root, "site_sheet"))))
+
+
+POLYGON_JSON = "type string, coordinates array<array<array<double>>>"
+
+
+def polygon_mercator(polygons: DataFrame, json_col: str = "geojson") -> DataFrame:
+    """GeoJSON polygons with their outer ring projected to EPSG:3857; holes are dropped."""
+    g = F.from_json(F.col(json_col), POLYGON_JSON)
+    ring = F.transform(g["coordinates"][0], lambda p: F.array(
+        F.round(geo.mercator_x(p[0]), 2), F.round(geo.mercator_y(p[1]), 2)))
+    out = F.to_json(F.struct(g["type"].alias("type"), F.array(ring).alias("coordinates")))
+    return polygons.withColumn(json_col, F.when(g.isNotNull(), out))
+
+
+_VALID_SITES_SQL = r"""
+  SELECT site_code, CAST(trim(lon) AS DOUBLE) AS lon, CAST(trim(lat) AS DOUBLE) AS lat
+  FROM (SELECT DISTINCT * FROM site_sheet)
+  WHERE regexp_full_match(coalesce(lon, ''), '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
+    AND regexp_full_match(coalesce(lat, ''), '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
+"""
+
+# Result of date_grid_job (2018-09-01 to 2021-12-31, step 5) stated in SQL (DuckDB dialect).
+DATE_GRID_SQL = r"""
+WITH sites AS (""" + _VALID_SITES_SQL + r""")
+SELECT site_code, CAST(d AS DATE) AS date
+FROM sites, generate_series(DATE '2018-09-01', DATE '2021-12-31', INTERVAL 5 DAY) t(d)
+"""
+
+# Result of acquisition_window_job stated in SQL (DuckDB dialect).
+ACQUISITION_WINDOW_SQL = r"""
+WITH sites AS (""" + _VALID_SITES_SQL + r"""),
+grid AS (SELECT site_code, CAST(d AS DATE) AS date
+         FROM sites, generate_series(DATE '2018-09-01', DATE '2021-12-31', INTERVAL 5 DAY) t(d))
+SELECT site_code, date, CAST(date - INTERVAL 5 DAY AS DATE) AS window_from, date AS window_to,
+       CASE WHEN date < DATE '2018-12-18' THEN '1C' ELSE '2A' END AS level
+FROM grid
+"""
+
+# Result of web_mercator_job stated in SQL (DuckDB dialect).
+WEB_MERCATOR_SQL = r"""
+WITH sites AS (""" + _VALID_SITES_SQL + r""")
+SELECT site_code,
+       round(6378137 * radians(lon), 2) AS x,
+       round(6378137 * ln(tan(pi() / 4 + radians(lat) / 2)), 2) AS y,
+       round(6378137 * radians(lon - 0.02), 2) AS xmin,
+       round(6378137 * ln(tan(pi() / 4 + radians(lat - 0.01) / 2)), 2) AS ymin,
+       round(6378137 * radians(lon + 0.02), 2) AS xmax,
+       round(6378137 * ln(tan(pi() / 4 + radians(lat + 0.01) / 2)), 2) AS ymax
+FROM sites
+"""

@@ -293,3 +293,37 @@ def observations_in_area_job(spark: SparkSession, root: str) -> DataFrame:
     boxes = search_area(site_scan(read_table(spark, root, "site_sheet")), size=10.0).select(
         F.col("site_code").alias("box_id"), "xmin", "ymin", "xmax", "ymax").distinct()
     return observations_in_area(read_docs(spark, root), boxes)
+
+
+# Result of observation_list_job stated in SQL (DuckDB dialect).
+OBSERVATION_LIST_SQL = r"""
+SELECT _id, countryCode, locationName, geoPosition, date, land_squareMeters, land_percentage,
+       water_squareMeters, water_percentage, Name
+FROM observation_docs
+"""
+
+# Result of observation_get_job stated in SQL (DuckDB dialect).
+OBSERVATION_GET_SQL = r"""
+SELECT r.request_id, r.target_id,
+       CASE WHEN d._id IS NULL THEN 'not_found' ELSE 'found' END AS outcome,
+       d.countryCode, d.locationName, d.date
+FROM observation_requests r LEFT JOIN observation_docs d ON d._id = r.target_id
+WHERE r.method = 'GET' AND r.target_id IS NOT NULL
+"""
+
+# Result of observation_delete_job stated in SQL (DuckDB dialect).
+OBSERVATION_DELETE_SQL = r"""
+SELECT r.request_id, r.target_id,
+       CASE WHEN d._id IS NOT NULL
+                 AND row_number() OVER (PARTITION BY r.target_id ORDER BY r.request_id) = 1
+            THEN 'deleted' ELSE 'not_found' END AS outcome
+FROM observation_requests r LEFT JOIN observation_docs d ON d._id = r.target_id
+WHERE r.method = 'DELETE'
+"""
+
+# Result of observation_dedup_job stated in SQL (DuckDB dialect).
+OBSERVATION_DEDUP_SQL = r"""
+SELECT min(_id) AS _id, countryCode, locationName, date, count(*) AS copies
+FROM observation_docs
+GROUP BY countryCode, locationName, date
+"""

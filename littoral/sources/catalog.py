@@ -102,3 +102,14 @@ def scene_footprints_job(spark: SparkSession, root: str) -> DataFrame:
 
 def area_envelope_job(spark: SparkSession, root: str) -> DataFrame:
     return area_envelope(scene_footprints(catalog_scan(read_table(spark, root, "scene_catalog"))))
+
+
+# Result of catalog_scan_job stated in SQL (DuckDB dialect).
+CATALOG_SCAN_SQL = r"""
+SELECT DISTINCT uuid AS scene_id, title, platformname AS platform, producttype AS product_type,
+       CASE producttype WHEN 'S2MSI1C' THEN '1C' WHEN 'S2MSI2A' THEN '2A'
+                        WHEN 'S2MSI2Ap' THEN '2Ap' END AS level,
+       beginposition AS sensing_ts, ingestiondate AS ingestion_ts,
+       cloudcoverpercentage AS cloud_pct, tileid AS tile, status
+FROM scene_catalog
+"""

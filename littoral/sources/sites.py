@@ -73,3 +73,34 @@ def site_scan_job(spark: SparkSession, root: str) -> DataFrame:
 
 def seed_scan_job(spark: SparkSession, root: str) -> DataFrame:
     return seed_scan(read_table(spark, root, "seed_lines"))
+
+
+# Result of site_scan_job over every country, stated in SQL (DuckDB dialect).
+SITE_SCAN_SQL = r"""
+SELECT site_code, upper(trim(country)) AS countryCode, site_name AS locationName,
+       CASE WHEN regexp_full_match(lon, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
+            THEN CAST(trim(lon) AS DOUBLE) END AS lon,
+       CASE WHEN regexp_full_match(lat, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
+            THEN CAST(trim(lat) AS DOUBLE) END AS lat,
+       regexp_full_match(coalesce(lon, ''), '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
+       AND regexp_full_match(coalesce(lat, ''), '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') AS coords_valid
+FROM (SELECT DISTINCT * FROM site_sheet)
+"""
+
+# Result of seed_scan_job stated in SQL (DuckDB dialect).
+SEED_SCAN_SQL = r"""
+WITH body AS (
+  SELECT file, line_no, string_split(regexp_replace(line, '\r$', ''), chr(9)) AS f
+  FROM seed_lines
+  WHERE file LIKE '%.csv' AND line_no > 1 AND regexp_replace(line, '\r$', '') <> ''),
+parsed AS (
+  SELECT file, line_no, f[4] AS site_name,
+         CASE WHEN regexp_full_match(f[7], '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
+              THEN CAST(trim(f[7]) AS DOUBLE) END AS lon,
+         CASE WHEN regexp_full_match(f[8], '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
+              THEN CAST(trim(f[8]) AS DOUBLE) END AS lat
+  FROM body)
+SELECT file, line_no, site_name, coalesce(lon, 0.0) AS lon, coalesce(lat, 0.0) AS lat,
+       lon IS NOT NULL AND lat IS NOT NULL AS coords_valid
+FROM parsed
+"""
