@@ -36,52 +36,8 @@ def _chunks(data: bytes):
     raise PngError("no IEND chunk")
 
 
-def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
-    rows = raw.reshape(height, stride + 1)
-    ftypes = rows[:, 0]
-    data = rows[:, 1:].astype(np.int32)
-    out = np.zeros((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.int32)
-    for y in range(height):
-        line = data[y]
-        f = ftypes[y]
-        if f == 0:
-            cur = line
-        elif f == 1:
-            cur = line.copy()
-            for c in range(bpp):
-                cur[c::bpp] = np.cumsum(line[c::bpp]) & 0xFF
-        elif f == 2:
-            cur = (line + prev) & 0xFF
-        elif f == 3:
-            cl = line.tolist()
-            ul = prev.tolist()
-            for i in range(stride):
-                left = cl[i - bpp] if i >= bpp else 0
-                cl[i] = (cl[i] + ((left + ul[i]) >> 1)) & 0xFF
-            cur = np.array(cl, dtype=np.int32)
-        elif f == 4:
-            cl = line.tolist()
-            ul = prev.tolist()
-            ll = line.tolist()
-            for i in range(stride):
-                a = cl[i - bpp] if i >= bpp else 0
-                b = ul[i]
-                c = ul[i - bpp] if i >= bpp else 0
-                p = a + b - c
-                pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-                cl[i] = (ll[i] + pred) & 0xFF
-            cur = np.array(cl, dtype=np.int32)
-        else:
-            raise PngError(f"bad filter type {f}")
-        out[y] = cur
-        prev = cur.astype(np.int32)
-    return out
-
-
-def decode_rgba(data: bytes) -> np.ndarray:
-    """Pixels of an 8-bit PNG as an (height, width, 4) uint8 RGBA array."""
+def parse(data: bytes) -> dict:
+    """Header, palette and inflated scanlines of an 8-bit non-interlaced PNG."""
     header = None
     palette = None
     trns = None
@@ -110,8 +66,102 @@ def decode_rgba(data: bytes) -> np.ndarray:
         raise PngError(f"bad image data: {exc}") from None
     if len(raw) < height * (stride + 1):
         raise PngError("image data too short")
-    px = _unfilter(np.frombuffer(raw[:height * (stride + 1)], dtype=np.uint8), height, stride, bpp)
-    px = px.reshape(height, width, bpp)
+    rows = np.frombuffer(raw[:height * (stride + 1)], dtype=np.uint8).reshape(height, stride + 1)
+    if rows[:, 0].max(initial=0) > 4:
+        raise PngError("bad filter type")
+    return {"width": width, "height": height, "ctype": ctype, "bpp": bpp, "rows": rows,
+            "palette": palette, "trns": trns}
+
+
+def unfilter_many(images: list[dict]) -> list[np.ndarray]:
+    """Undo the row filters of several images with one bytes-per-pixel count at once.
+
+    Rows are processed top to bottom for all images together; the Average and
+    Paeth rows, which depend on the decoded pixel to their left, are walked
+    pixel by pixel for every image of the batch in one NumPy step, so the
+    Python loop runs once per pixel column of the tallest and widest image,
+    not once per image.
+    """
+    if not images:
+        return []
+    bpp = images[0]["bpp"]
+    n = len(images)
+    height = max(im["height"] for im in images)
+    stride = max(im["width"] for im in images) * bpp
+    width = stride // bpp
+    data = np.zeros((n, height, stride), dtype=np.int32)
+    ftype = np.zeros((n, height), dtype=np.int8)
+    for k, im in enumerate(images):
+        r = im["rows"]
+        data[k, :im["height"], :r.shape[1] - 1] = r[:, 1:]
+        ftype[k, :im["height"]] = r[:, 0]
+    out = np.zeros((n, height, stride), dtype=np.int32)
+    prev = np.zeros((n, stride), dtype=np.int32)
+    for y in range(height):
+        line = data[:, y, :]
+        f = ftype[:, y]
+        cur = line.copy()
+        sub = f == 1
+        if sub.any():
+            cur[sub] = (np.cumsum(line[sub].reshape(-1, width, bpp), axis=1) & 0xFF).reshape(-1, stride)
+        up = f == 2
+        if up.any():
+            cur[up] = (line[up] + prev[up]) & 0xFF
+        avg = np.nonzero(f == 3)[0]
+        if len(avg):
+            cur[avg] = _walk_average(line[avg], prev[avg], width, bpp)
+        paeth = np.nonzero(f == 4)[0]
+        if len(paeth):
+            cur[paeth] = _walk_paeth(line[paeth], prev[paeth], width, bpp)
+        out[:, y, :] = cur
+        prev = cur
+    return [out[k, :im["height"], :im["width"] * bpp].astype(np.uint8) for k, im in enumerate(images)]
+
+
+def _walk_average(lines: np.ndarray, ups: np.ndarray, width: int, bpp: int) -> np.ndarray:
+    """Average-filtered rows of k images at once, walked pixel by pixel."""
+    k = lines.shape[0]
+    lx = np.ascontiguousarray(lines.reshape(k, width, bpp).transpose(1, 0, 2))
+    ux = np.ascontiguousarray(ups.reshape(k, width, bpp).transpose(1, 0, 2))
+    done = np.empty_like(lx)
+    a = np.zeros((k, bpp), dtype=np.int32)
+    for x in range(width):
+        a = (lx[x] + ((a + ux[x]) >> 1)) & 0xFF
+        done[x] = a
+    return done.transpose(1, 0, 2).reshape(k, width * bpp)
+
+
+def _walk_paeth(lines: np.ndarray, ups: np.ndarray, width: int, bpp: int) -> np.ndarray:
+    """Paeth-filtered rows of k images at once, walked pixel by pixel.
+
+    The terms that only involve the row above (b, c, |b - c|) are computed
+    for the whole row first; the walk only adds the dependence on the pixel
+    to the left.
+    """
+    k = lines.shape[0]
+    lx = np.ascontiguousarray(lines.reshape(k, width, bpp).transpose(1, 0, 2))
+    bx = np.ascontiguousarray(ups.reshape(k, width, bpp).transpose(1, 0, 2))
+    cx = np.zeros_like(bx)
+    cx[1:] = bx[:-1]
+    bmc = bx - cx
+    pa_all = np.abs(bmc)
+    done = np.empty_like(lx)
+    a = np.zeros((k, bpp), dtype=np.int32)
+    for x in range(width):
+        ac = a - cx[x]
+        pb = np.abs(ac)
+        pc = np.abs(ac + bmc[x])
+        pa = pa_all[x]
+        pred = np.where((pa <= pb) & (pa <= pc), a, np.where(pb <= pc, bx[x], cx[x]))
+        a = (lx[x] + pred) & 0xFF
+        done[x] = a
+    return done.transpose(1, 0, 2).reshape(k, width * bpp)
+
+
+def to_rgba(im: dict, px: np.ndarray) -> np.ndarray:
+    """Widen unfiltered pixels of any supported colour type to (height, width, 4) RGBA."""
+    height, width, ctype = im["height"], im["width"], im["ctype"]
+    px = px.reshape(height, width, im["bpp"])
     rgba = np.empty((height, width, 4), dtype=np.uint8)
     if ctype == 0:
         rgba[..., 0:3] = px[..., 0:1]
@@ -125,6 +175,7 @@ def decode_rgba(data: bytes) -> np.ndarray:
     elif ctype == 6:
         rgba[:] = px
     else:
+        palette = im["palette"]
         if palette is None:
             raise PngError("palette image without PLTE")
         idx = px[..., 0]
@@ -132,13 +183,42 @@ def decode_rgba(data: bytes) -> np.ndarray:
             raise PngError("palette index out of range")
         rgba[..., 0:3] = palette[idx]
         alpha = np.full(len(palette), 255, dtype=np.uint8)
-        if trns is not None:
-            t = np.frombuffer(trns, dtype=np.uint8)[:len(palette)]
+        if im["trns"] is not None:
+            t = np.frombuffer(im["trns"], dtype=np.uint8)[:len(palette)]
             alpha[:len(t)] = t
         rgba[..., 3] = alpha[idx]
     return rgba
 
 
+def decode_rgba(data: bytes) -> np.ndarray:
+    """Pixels of an 8-bit PNG as an (height, width, 4) uint8 RGBA array."""
+    im = parse(data)
+    return to_rgba(im, unfilter_many([im])[0])
+
+
+def decode_many(blobs: list[bytes | None]) -> list[np.ndarray | PngError | None]:
+    """RGBA arrays of many PNGs (None in, None out; a PngError for a bad one)."""
+    out: list = [None] * len(blobs)
+    groups: dict[int, list[tuple[int, dict]]] = {}
+    for i, blob in enumerate(blobs):
+        if blob is None:
+            continue
+        try:
+            im = parse(blob)
+        except (PngError, ValueError, struct.error) as exc:
+            out[i] = exc if isinstance(exc, PngError) else PngError(str(exc))
+            continue
+        groups.setdefault(im["bpp"], []).append((i, im))
+    for members in groups.values():
+        pixels = unfilter_many([im for _, im in members])
+        for (i, im), px in zip(members, pixels):
+            try:
+                out[i] = to_rgba(im, px)
+            except PngError as exc:
+                out[i] = exc
+    return out
+
+
 def color_counts(rgba: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct RGBA colours (n, 4) and their pixel counts."""
     packed = rgba.reshape(-1, 4).view(">u4").reshape(-1)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from littoral.functions.dates import parse_iso_date
-from littoral.functions.png import PngError, color_counts, decode_rgba
+from littoral.functions.png import PngError, color_counts, decode_many
 from littoral.tables import read_table
 
 RECORD_KEY = ["partition", "offset"]
@@ -64,18 +64,17 @@ _HISTOGRAM_TYPE = T.StructType([
     T.StructField("error", T.StringType())])
 
 
-def decode_histogram(b64: str | None) -> dict:
-    """Width, height and per-colour pixel counts of a base64 PNG, or an error."""
-    if b64 is None:
-        return {"width": None, "height": None, "colors": None, "error": "missing_image"}
+def _b64(text: str | None) -> bytes | str | None:
+    """Strict base64 decoding; 'bad_base64' for anything else, None for no text."""
+    if text is None:
+        return None
     try:
-        data = base64.b64decode(b64.replace("\r", "").replace("\n", ""), validate=True)
+        return base64.b64decode(text.replace("\r", "").replace("\n", ""), validate=True)
     except (binascii.Error, ValueError):
-        return {"width": None, "height": None, "colors": None, "error": "bad_base64"}
-    try:
-        rgba = decode_rgba(data)
-    except (PngError, ValueError, IndexError) as exc:
-        return {"width": None, "height": None, "colors": None, "error": f"bad_image: {exc}"}
+        return "bad_base64"
+
+
+def _summary(rgba) -> dict:
     colors, counts = color_counts(rgba)
     return {"width": int(rgba.shape[1]), "height": int(rgba.shape[0]),
             "colors": [{"color": [int(v) for v in c], "pixels": int(n)}
@@ -83,14 +82,53 @@ def decode_histogram(b64: str | None) -> dict:
             "error": None}
 
 
+def decode_histograms(texts: list[str | None]) -> list[dict]:
+    """Width, height and per-colour pixel counts of base64 PNGs, or an error each."""
+    raw = [_b64(t) for t in texts]
+    blobs = [r if isinstance(r, bytes) else None for r in raw]
+    images = decode_many(blobs)
+    out = []
+    for r, img in zip(raw, images):
+        if r is None:
+            out.append({"width": None, "height": None, "colors": None, "error": "missing_image"})
+        elif isinstance(r, str):
+            out.append({"width": None, "height": None, "colors": None, "error": r})
+        elif isinstance(img, PngError):
+            out.append({"width": None, "height": None, "colors": None, "error": f"bad_image: {img}"})
+        else:
+            out.append(_summary(img))
+    return out
+
+
+def decode_histogram(b64: str | None) -> dict:
+    """Summary of one base64 PNG (see ``decode_histograms``)."""
+    return decode_histograms([b64])[0]
+
+
 @F.pandas_udf(_HISTOGRAM_TYPE)
 def _histogram_udf(b64: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([decode_histogram(v if isinstance(v, str) else None) for v in b64])
+    return pd.DataFrame(decode_histograms([v if isinstance(v, str) else None for v in b64]),
+                        columns=["width", "height", "colors", "error"])
+
+
+def spread(records: DataFrame) -> DataFrame:
+    """Records over at least as many partitions as the cluster has cores.
+
+    Image decoding is the costly Python step; a batch read from few large
+    files would otherwise decode on a handful of cores. Inputs that already
+    have enough partitions, and streams, are left as they are.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores)
 
 
 def histogram(parsed: DataFrame) -> DataFrame:
     """Parsed records with their decoded image summary ``h`` (one Python pass)."""
-    return parsed.withColumn("h", _histogram_udf(F.col("image_bytes")))
+    return spread(parsed).withColumn("h", _histogram_udf(F.col("image_bytes")))
 
 
 def _pixels_of(colors: Column, rgba: tuple[int, ...]) -> Column:
@@ -164,7 +202,7 @@ def reject_reason(h: Column | None = None) -> Column:
 
 def analyze(records: DataFrame, pixel_area: int = DEFAULT_PIXEL_AREA) -> DataFrame:
     """Records with their decoded image and reject reason; works on a batch or a stream."""
-    parsed = message_parse(records)
+    parsed = message_parse(spread(records))
     pre = reject_reason()
     decoded = parsed.withColumn(
         "h", F.when(pre.isNull(), _histogram_udf(F.col("image_bytes"))))

@@ -6,16 +6,20 @@ georeferencing. A chip is the raster of one request, on a grid of its own.
 
 Every operator that moves cells between grids uses the same plan: describe
 each target grid by its origin, cell size and shape, compute the keys of the
-source blocks that hold its cell centres, equi-join on those keys, cut the
-covered window out of each block in array form, and assemble the pieces per
-target. Blocks are never exploded to one row per cell and no step depends on
-the block size.
+source blocks that hold its cell centres, equi-join on those keys, group the
+joined blocks per target and sample them at the target cell centres with a
+vectorised NumPy helper. Blocks are never exploded to one row per cell, a
+target only ever receives the few blocks under it, and no step depends on the
+block size.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from littoral.functions import geo
 from littoral.tables import read_table
@@ -43,11 +47,6 @@ def band_grids(blocks: DataFrame) -> DataFrame:
         F.max(F.col("y0") - F.col("block_y") * F.col("height") * F.col("dy")).alias("oy"))
 
 
-def _first_index(offset, step):
-    """Least integer k with offset + (k + 0.5) * step on the far side of 0."""
-    return F.ceil(offset / step - F.lit(0.5))
-
-
 def sample_onto(targets: DataFrame, key: list[str], blocks: DataFrame,
                 grids: DataFrame | None = None) -> DataFrame:
     """Cell values of stored blocks at the centres of each target grid's cells.
@@ -75,51 +74,39 @@ def sample_onto(targets: DataFrame, key: list[str], blocks: DataFrame,
              F.floor((F.col("oy") - cy_last) / bh_m).cast("int"))))
          .select(*key, *[c for c in BLOCK_KEY if c not in key],
                  "tx0", "ty0", "tdx", "tdy", "tw", "th"))
-    b = blocks.select(*BLOCK_KEY, F.col("x0").alias("bx0"), F.col("y0").alias("by0"),
-                      F.col("dx").alias("bdx"), F.col("dy").alias("bdy"),
-                      F.col("width").alias("bwid"), F.col("height").alias("bhei"),
-                      "cell_values")
-    j = t.join(b, BLOCK_KEY)
-    bx1 = F.col("bx0") + F.col("bwid") * F.col("bdx")
-    by1 = F.col("by0") + F.col("bhei") * F.col("bdy")
-    c_lo = F.greatest(F.lit(0), _first_index(F.col("bx0") - F.col("tx0"), F.col("tdx")))
-    c_hi = F.least(F.col("tw") - 1, _first_index(bx1 - F.col("tx0"), F.col("tdx")) - 1)
-    r_lo = F.greatest(F.lit(0), _first_index(F.col("by0") - F.col("ty0"), F.col("tdy")))
-    r_hi = F.least(F.col("th") - 1, _first_index(by1 - F.col("ty0"), F.col("tdy")) - 1)
-    j = (j.withColumn("c_lo", c_lo.cast("int")).withColumn("r_lo", r_lo.cast("int"))
-         .withColumn("nc", (c_hi - F.col("c_lo") + 1).cast("int"))
-         .withColumn("nr", (r_hi - F.col("r_lo") + 1).cast("int"))
-         .filter((F.col("nc") > 0) & (F.col("nr") > 0)))
-
-    def window_value(k):
-        c = F.col("c_lo") + k % F.col("nc")
-        r = F.col("r_lo") + F.floor(k / F.col("nc"))
-        cx = F.col("tx0") + (c + F.lit(0.5)) * F.col("tdx")
-        cy = F.col("ty0") + (r + F.lit(0.5)) * F.col("tdy")
-        jj = F.floor((cx - F.col("bx0")) / F.col("bdx"))
-        ii = F.floor((cy - F.col("by0")) / F.col("bdy"))
-        return F.try_element_at(F.col("cell_values"), (ii * F.col("bwid") + jj + 1).cast("int"))
-
-    pieces = j.select(
-        *key, "tw", "th",
-        F.struct("r_lo", "c_lo", "nr", "nc",
-                 F.transform(F.sequence(F.lit(0), F.col("nc") * F.col("nr") - 1), window_value)
-                 .alias("vals")).alias("piece"))
-    grouped = pieces.groupBy(*key, "tw", "th").agg(F.collect_list("piece").alias("pieces"))
-
-    def cell(i):
-        r = F.floor(i / F.col("tw"))
-        c = i % F.col("tw")
-
-        def pick(acc, p):
-            inside = ((r >= p["r_lo"]) & (r < p["r_lo"] + p["nr"])
-                      & (c >= p["c_lo"]) & (c < p["c_lo"] + p["nc"]))
-            local = ((r - p["r_lo"]) * p["nc"] + (c - p["c_lo"]) + 1).cast("int")
-            return F.coalesce(acc, F.when(inside, F.try_element_at(p["vals"], local)))
-        return F.aggregate(F.col("pieces"), F.lit(None).cast("int"), pick)
-
-    return grouped.select(
-        *key, F.transform(F.sequence(F.lit(0), F.col("tw") * F.col("th") - 1), cell).alias("cells"))
+    b = blocks.select(*BLOCK_KEY, F.struct(
+        F.col("x0").alias("x0"), F.col("y0").alias("y0"), F.col("dx").alias("dx"),
+        F.col("dy").alias("dy"), F.col("width").alias("width"), F.col("height").alias("height"),
+        "cell_values").alias("blk"))
+    grouped = (t.join(b, BLOCK_KEY)
+               .groupBy(*key, "tx0", "ty0", "tdx", "tdy", "tw", "th")
+               .agg(F.collect_list("blk").alias("blks")))
+    return grouped.select(*key, _sample_udf("blks", "tx0", "ty0", "tdx", "tdy", "tw", "th")
+                          .alias("cells"))
+
+
+def sample_cells(blks, tx0: float, ty0: float, tdx: float, tdy: float, tw: int, th: int):
+    """Row-major values of the block cell holding each target cell centre; None outside."""
+    out = np.full(tw * th, -1, dtype=np.int64)
+    cols = tx0 + (np.arange(tw) + 0.5) * tdx
+    rows = ty0 + (np.arange(th) + 0.5) * tdy
+    for b in blks:
+        j = np.floor((cols - b["x0"]) / b["dx"]).astype(np.int64)
+        i = np.floor((rows - b["y0"]) / b["dy"]).astype(np.int64)
+        cj = np.nonzero((j >= 0) & (j < b["width"]))[0]
+        ri = np.nonzero((i >= 0) & (i < b["height"]))[0]
+        if len(cj) == 0 or len(ri) == 0:
+            continue
+        vals = np.asarray(b["cell_values"], dtype=np.int64).reshape(b["height"], b["width"])
+        out[(ri[:, None] * tw + cj[None, :]).ravel()] = vals[np.ix_(i[ri], j[cj])].ravel()
+    return [None if v < 0 else int(v) for v in out.tolist()]
+
+
+@F.pandas_udf(T.ArrayType(T.IntegerType()))
+def _sample_udf(blks: pd.Series, tx0: pd.Series, ty0: pd.Series, tdx: pd.Series,
+                tdy: pd.Series, tw: pd.Series, th: pd.Series) -> pd.Series:
+    return pd.Series([sample_cells(b, *g) for b, *g in zip(blks, tx0, ty0, tdx, tdy,
+                                                           tw.astype(int), th.astype(int))])
 
 
 def utm_hull(box_cols: dict, epsg) -> dict[str, F.Column]:

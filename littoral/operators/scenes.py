@@ -194,12 +194,14 @@ class Selection:
                  cloud_min: float = 0.0, cloud_max: float = 80.0, prefer_clear: bool = False):
         self.spark = spark
         self.root = root
-        self.sites = site_rows(spark, root, countries)
-        self.requests = site_requests(self.sites, date_from, date_to, step)
-        self.scenes = scenes_with_rings(read_table(spark, root, "scene_catalog"))
+        # The request, scene and selection tables are read by many later steps of
+        # a job; they are small next to the rasters, so each is kept once.
+        self.sites = site_rows(spark, root, countries).persist()
+        self.requests = site_requests(self.sites, date_from, date_to, step).persist()
+        self.scenes = scenes_with_rings(read_table(spark, root, "scene_catalog")).persist()
         self.matched = scene_match(self.requests, self.scenes, cloud_min, cloud_max)
         self.ranked = scene_rank(self.matched, self.scenes, prefer_clear)
-        self.cover = scene_cover(self.ranked, self.scenes, self.requests)
+        self.cover = scene_cover(self.ranked, self.scenes, self.requests).persist()
 
     def assets(self, bands, resolution: int = 10) -> DataFrame:
         return asset_lookup(self.cover, self.scenes,
