@@ -212,10 +212,12 @@ def raster_resample(blocks: DataFrame, target_m: int) -> DataFrame:
         i = F.floor((r + F.lit(0.5)) * F.lit(float(target_m)) / (-F.col("dy")))
         return F.try_element_at(F.col("cell_values"), (i * F.col("width") + j + 1).cast("int"))
 
+    # The cells are computed before the grid columns are renamed, so every name
+    # inside the lambda refers to the source block.
+    b = b.withColumn("_values", F.transform(F.sequence(F.lit(0), F.col("tw") * F.col("th") - 1), cell))
     return b.select(
         "block_id", "uuid", "band", "x0", "y0", F.lit(float(target_m)).alias("dx"),
-        F.col("tw").alias("width"), F.col("th").alias("height"),
-        F.transform(F.sequence(F.lit(0), F.col("tw") * F.col("th") - 1), cell).alias("values"))
+        F.col("tw").alias("width"), F.col("th").alias("height"), F.col("_values").alias("values"))
 
 
 def band_align(blocks: DataFrame, bands: list[str]) -> DataFrame:
@@ -304,11 +306,11 @@ def raster_reproject(chips: DataFrame, boxes: DataFrame, resolution_m: float = 1
         inside = (jj >= 0) & (jj < F.col("width")) & (ii >= 0) & (ii < F.col("height"))
         return F.when(inside, F.try_element_at(F.col("values"), (ii * F.col("width") + jj + 1).cast("int")))
 
+    j = j.withColumn("_values", F.transform(F.sequence(F.lit(0), F.col("mw") * F.col("mh") - 1), cell))
     return j.select(
         "site_code", "date", F.lit(3857).alias("epsg"), F.col("mx0").alias("x0"),
         F.col("my1").alias("y0"), F.col("mcs").alias("dx"), F.col("mw").alias("width"),
-        F.col("mh").alias("height"),
-        F.transform(F.sequence(F.lit(0), F.col("mw") * F.col("mh") - 1), cell).alias("values"))
+        F.col("mh").alias("height"), F.col("_values").alias("values"))
 
 
 def read_blocks(spark: SparkSession, root: str) -> DataFrame:
