@@ -119,15 +119,16 @@ def site_latest_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 _SERIES_SQL = r"""
-  SELECT countryCode, locationName, CAST(date AS DATE) AS date,
-         arg_min(water_squareMeters, _id) AS water_squareMeters,
-         arg_min(water_percentage, _id) AS water_percentage,
-         arg_min(geoPosition.lon, _id) AS lon, arg_min(geoPosition.lat, _id) AS lat
-  FROM observation_docs
-  WHERE regexp_full_match(coalesce(date, ''), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-    AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
-    AND water_squareMeters IS NOT NULL AND water_percentage IS NOT NULL
-  GROUP BY countryCode, locationName, CAST(date AS DATE)
+  SELECT countryCode, locationName, date, water_squareMeters, water_percentage, lon, lat
+  FROM (SELECT countryCode, locationName, CAST(date AS DATE) AS date, water_squareMeters,
+               water_percentage, geoPosition.lon AS lon, geoPosition.lat AS lat,
+               row_number() OVER (PARTITION BY countryCode, locationName, CAST(date AS DATE)
+                                  ORDER BY _id) AS n
+        FROM observation_docs
+        WHERE regexp_full_match(coalesce(date, ''), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+          AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+          AND water_squareMeters IS NOT NULL AND water_percentage IS NOT NULL)
+  WHERE n = 1
 """
 
 # Result of water_change_job stated in SQL (DuckDB dialect).
@@ -156,8 +157,8 @@ FROM s GROUP BY 1, 2
 # Result of site_latest_job stated in SQL (DuckDB dialect).
 SITE_LATEST_SQL = r"""
 WITH s AS (""" + _SERIES_SQL + r""")
-SELECT countryCode, locationName, max(date) AS date, arg_max(lon, date) AS lon,
-       arg_max(lat, date) AS lat, arg_max(water_percentage, date) AS water_percentage,
+SELECT countryCode, locationName, max(date) AS date, arg_max({'lon': lon}, date).lon AS lon,
+       arg_max({'lat': lat}, date).lat AS lat, arg_max(water_percentage, date) AS water_percentage,
        count(*) AS observations
 FROM s GROUP BY 1, 2
 """
