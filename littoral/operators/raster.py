@@ -55,7 +55,8 @@ def sample_onto(targets: DataFrame, key: list[str], blocks: DataFrame,
     grid tx0, ty0 (upper-left corner), tdx (> 0), tdy (< 0), tw, th. The result
     has one row per target key with ``cells``: row-major values of the source
     cell containing each target cell centre, NULL where no stored block holds
-    it (a stored 0 stays 0).
+    it (a stored 0 stays 0), next to the key and grid columns. Targets without
+    any stored block under them give no row.
     """
     grids = grids if grids is not None else band_grids(blocks)
     t = targets.join(grids.drop("epsg"), GRID_KEY)
@@ -81,8 +82,8 @@ def sample_onto(targets: DataFrame, key: list[str], blocks: DataFrame,
     grouped = (t.join(b, BLOCK_KEY)
                .groupBy(*key, "tx0", "ty0", "tdx", "tdy", "tw", "th")
                .agg(F.collect_list("blk").alias("blks")))
-    return grouped.select(*key, _sample_udf("blks", "tx0", "ty0", "tdx", "tdy", "tw", "th")
-                          .alias("cells"))
+    return grouped.select(*key, "tx0", "ty0", "tdx", "tdy", "tw", "th",
+                          _sample_udf("blks", "tx0", "ty0", "tdx", "tdy", "tw", "th").alias("cells"))
 
 
 def sample_cells(blks, tx0: float, ty0: float, tdx: float, tdy: float, tw: int, th: int):
@@ -167,15 +168,29 @@ def raster_crop(pairs: DataFrame, blocks: DataFrame, cell_m: float | None = None
     """Chip of each (site_code, date, scene_id, band) pair with a box and read_m.
 
     Cells are NULL for no data (0) and outside the stored blocks. A pair whose
-    scene has no stored block of the band under its box gives no row.
+    scene has no stored block of the band under its box gives no row. A
+    ``pick_order`` column of the pairs is carried to the chips.
     """
     grids = grids if grids is not None else band_grids(blocks)
-    targets = chip_targets(pairs, CHIP_KEY, grids, cell_m)
-    sampled = sample_onto(targets, CHIP_KEY, blocks, grids)
-    return (targets.join(sampled, CHIP_KEY)
-            .select(*CHIP_KEY, "epsg", F.col("tx0").alias("x0"), F.col("ty0").alias("y0"),
-                    F.col("tdx").alias("dx"), F.col("tw").alias("width"),
-                    F.col("th").alias("height"), no_data_to_null(F.col("cells")).alias("values")))
+    key = CHIP_KEY + [c for c in ("pick_order",) if c in pairs.columns]
+    targets = chip_targets(pairs, key, grids, cell_m)
+    sampled = sample_onto(targets, key + ["epsg"], blocks, grids)
+    return sampled.select(*key, "epsg", F.col("tx0").alias("x0"), F.col("ty0").alias("y0"),
+                          F.col("tdx").alias("dx"), F.col("tw").alias("width"),
+                          F.col("th").alias("height"), no_data_to_null(F.col("cells")).alias("values"))
+
+
+def merge_stack(stack, cells, order: str = "last"):
+    """Cell-wise merge of (pick_order, values) chips sorted by pick order.
+
+    ``last``: the valid value of the greatest pick order wins; ``first``: the least.
+    """
+    if order not in ("last", "first"):
+        raise ValueError(f"unknown mosaic order {order!r}")
+    ordered = stack if order == "last" else F.reverse(stack)
+    empty = F.transform(F.sequence(F.lit(1), cells), lambda _: F.lit(None).cast("float"))
+    return F.aggregate(ordered, empty,
+                       lambda acc, s: F.zip_with(acc, s["values"], lambda a, b: F.coalesce(b, a)))
 
 
 def raster_mosaic(chips: DataFrame, order: str = "last") -> DataFrame:
@@ -183,19 +198,13 @@ def raster_mosaic(chips: DataFrame, order: str = "last") -> DataFrame:
 
     Requests whose chips differ in projection or grid are left out.
     """
-    if order not in ("last", "first"):
-        raise ValueError(f"unknown mosaic order {order!r}")
     grid = F.struct("epsg", "x0", "y0", "dx", "width", "height")
     key = ["site_code", "date"] + (["band"] if "band" in chips.columns else [])
     g = chips.groupBy(*key).agg(
         F.array_distinct(F.collect_list(grid)).alias("grids"),
         F.array_sort(F.collect_list(F.struct("pick_order", "values"))).alias("stack"))
     g = g.filter(F.size("grids") == 1).withColumn("g", F.col("grids")[0])
-    stack = F.col("stack") if order == "last" else F.reverse(F.col("stack"))
-    empty = F.transform(F.sequence(F.lit(1), F.col("g.width") * F.col("g.height")),
-                        lambda _: F.lit(None).cast("float"))
-    merged = F.aggregate(stack, empty,
-                         lambda acc, s: F.zip_with(acc, s["values"], lambda a, b: F.coalesce(b, a)))
+    merged = merge_stack(F.col("stack"), F.col("g.width") * F.col("g.height"), order)
     return g.select(*key, "g.*", merged.alias("values"))
 
 

@@ -202,6 +202,11 @@ class Selection:
         self.matched = scene_match(self.requests, self.scenes, cloud_min, cloud_max)
         self.ranked = scene_rank(self.matched, self.scenes, prefer_clear)
         self.cover = scene_cover(self.ranked, self.scenes, self.requests).persist()
+        # Selected scenes with their level and the request's box: the input of every crop.
+        self.picked = (self.cover.join(self.scenes.select("scene_id", "level"), "scene_id")
+                       .join(self.requests.select(*REQUEST_KEY, "xmin", "ymin", "xmax", "ymax"),
+                             REQUEST_KEY)
+                       .persist())
 
     def assets(self, bands, resolution: int = 10) -> DataFrame:
         return asset_lookup(self.cover, self.scenes,
