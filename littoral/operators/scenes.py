@@ -194,11 +194,12 @@ class Selection:
                  cloud_min: float = 0.0, cloud_max: float = 80.0, prefer_clear: bool = False):
         self.spark = spark
         self.root = root
-        # The request, scene and selection tables are read by many later steps of
-        # a job; they are small next to the rasters, so each is kept once.
+        # The request and selection tables are read by many later steps of a job and
+        # are small next to the rasters, so each is kept once. The catalogue is
+        # re-read instead, so every step's filters and columns reach the scan.
         self.sites = site_rows(spark, root, countries).persist()
         self.requests = site_requests(self.sites, date_from, date_to, step).persist()
-        self.scenes = scenes_with_rings(read_table(spark, root, "scene_catalog")).persist()
+        self.scenes = scenes_with_rings(read_table(spark, root, "scene_catalog"))
         self.matched = scene_match(self.requests, self.scenes, cloud_min, cloud_max)
         self.ranked = scene_rank(self.matched, self.scenes, prefer_clear)
         self.cover = scene_cover(self.ranked, self.scenes, self.requests).persist()

@@ -21,8 +21,12 @@ def product_level_of(product_type) -> F.Column:
 
 
 def catalog_scan(catalog: DataFrame) -> DataFrame:
-    """One typed row per product; repeated export rows collapse to one."""
-    return (catalog.dropDuplicates(["uuid"])
+    """One typed row per product; repeated export rows collapse to one.
+
+    Repeats of a product are identical rows, so a whole-row ``distinct`` gives
+    one row per uuid and still lets later filters on any column reach the scan.
+    """
+    return (catalog.distinct()
             .select(F.col("uuid").alias("scene_id"),
                     "title",
                     F.col("platformname").alias("platform"),
