@@ -72,9 +72,13 @@ def observation_insert(docs: DataFrame, requests: DataFrame) -> tuple[DataFrame,
     posts = parse_body(requests.filter(F.col("method") == "POST"))
     ids = docs.select(F.col("_id").alias("body_id"), F.lit(True).alias("_in_table"))
     earlier = Window.partitionBy("body_id").orderBy("request_id")
-    p = (posts.join(ids, "body_id", "left")
-         .withColumn("_n", F.when(F.col("body_ok") & F.col("body_id").isNotNull(),
-                                  F.row_number().over(earlier))))
+    # Only posts that name an id are ranked per id; the others (often most of
+    # them) never meet in one window partition.
+    named = posts.filter(F.col("body_ok") & F.col("body_id").isNotNull())
+    unnamed = posts.filter(~(F.col("body_ok") & F.col("body_id").isNotNull()))
+    p = (named.join(ids, "body_id", "left").withColumn("_n", F.row_number().over(earlier))
+         .unionByName(unnamed.withColumn("_in_table", F.lit(None).cast("boolean"))
+                      .withColumn("_n", F.lit(None).cast("int"))))
     outcome = (F.when(~F.col("body_ok"), F.lit("bad_body"))
                .when(F.col("_in_table") | (F.col("_n") > 1), F.lit("duplicate"))
                .otherwise(F.lit("inserted")))
@@ -90,9 +94,9 @@ def observation_replace(docs: DataFrame, requests: DataFrame) -> tuple[DataFrame
     """(new table, outcomes) of the PUT requests; the last valid PUT per id wins."""
     puts = parse_body(requests.filter(F.col("method") == "PUT"))
     ids = docs.select(F.col("_id").alias("target_id"), F.lit(True).alias("_in_table"))
-    per_target = Window.partitionBy("target_id")
-    p = (puts.join(ids, "target_id", "left")
-         .withColumn("_last", F.max(F.when(F.col("body_ok"), F.col("request_id"))).over(per_target)))
+    last = (puts.filter(F.col("body_ok") & F.col("target_id").isNotNull())
+            .groupBy("target_id").agg(F.max("request_id").alias("_last")))
+    p = puts.join(ids, "target_id", "left").join(last, "target_id", "left")
     outcome = (F.when(~F.col("body_ok"), F.lit("bad_body"))
                .when(F.col("_in_table").isNull(), F.lit("not_found"))
                .when(F.col("request_id") < F.col("_last"), F.lit("superseded"))
@@ -108,10 +112,11 @@ def observation_delete(docs: DataFrame, requests: DataFrame) -> tuple[DataFrame,
     """(new table, outcomes) of the DELETE requests: deleted once, else not_found."""
     dels = requests.filter(F.col("method") == "DELETE")
     ids = docs.select(F.col("_id").alias("target_id"), F.lit(True).alias("_in_table"))
-    first = Window.partitionBy("target_id").orderBy("request_id")
-    d = (dels.join(ids, "target_id", "left").withColumn("_n", F.row_number().over(first))
-         .withColumn("outcome", F.when(F.col("_in_table") & (F.col("_n") == 1), F.lit("deleted"))
-                     .otherwise(F.lit("not_found"))))
+    first = (dels.filter(F.col("target_id").isNotNull()).groupBy("target_id")
+             .agg(F.min("request_id").alias("_first")))
+    d = (dels.join(ids, "target_id", "left").join(first, "target_id", "left")
+         .withColumn("outcome", F.when(F.col("_in_table") & (F.col("request_id") == F.col("_first")),
+                                       F.lit("deleted")).otherwise(F.lit("not_found"))))
     gone = d.filter(F.col("outcome") == "deleted").select(F.col("target_id").alias("_id"))
     return (docs.select(*DOC_COLUMNS).join(gone, "_id", "left_anti"),
             d.select("request_id", "target_id", "outcome"))
@@ -134,7 +139,9 @@ def apply_requests(docs: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
     events = (parsed.withColumn("key", key)
               .select("request_id", "method", "body_ok", "key", doc_struct.alias("doc")))
     bad_posts = events.filter(F.col("key").isNull()).select(
-        "request_id", F.lit(None).cast("string").alias("_id"), F.lit("bad_body").alias("outcome"))
+        "request_id", F.lit(None).cast("string").alias("_id"),
+        F.when(F.col("method") == "POST", F.lit("bad_body")).otherwise(F.lit("not_found"))
+        .alias("outcome"))
     grouped = (events.filter(F.col("key").isNotNull()).groupBy("key")
                .agg(F.array_sort(F.collect_list(F.struct("request_id", "method", "body_ok", "doc")))
                     .alias("evs")))
