@@ -126,3 +126,47 @@ def test_parse_keeps_every_record(spark, data_root, folder):
     measured = M.analyzed_observations_job(spark, root).count()
     rejected = M.message_rejects_job(spark, root).count()
     assert measured + rejected == parsed.count()
+
+
+def test_published_masks_decode_back_exactly(spark):
+    import datetime as dt
+    from littoral.plans.batch import mask_messages
+    rng = np.random.default_rng(2)
+    rows = []
+    for i in range(4):
+        w, h = int(rng.integers(1, 9)), int(rng.integers(1, 9))
+        mask = [None if v == 2 else int(v) for v in rng.integers(0, 3, size=w * h)]
+        rows.append(("DK", f"site{i}", dt.date(2021, 1, 1 + i), 1.5, 2.5, w, h, mask))
+    df = spark.createDataFrame(rows, "countryCode string, locationName string, date date, lon double, "
+                                     "lat double, width int, height int, mask array<int>")
+    got = {}
+    for r in mask_messages(df).collect():
+        msg = json.loads(r.value)
+        assert "\n" not in msg["image_bytes"] and msg["geoPosition"] == {"lon": 1.5, "lat": 2.5}
+        rgba = png.decode_rgba(base64.b64decode(msg["image_bytes"]))
+        flat = rgba.reshape(-1, 4).tolist()
+        got[msg["locationName"]] = [1 if p == [255, 255, 255, 255] else 0 if p == [0, 0, 0, 255]
+                                    else None if p == [0, 0, 0, 0] else "?" for p in flat]
+    assert got == {r[1]: r[7] for r in rows}
+
+
+def test_shares_add_up_for_random_masks(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.integers(1, 12), st.integers(1, 12), st.integers(0, 10_000))
+    def check(w, h, seed):
+        rng = np.random.default_rng(seed)
+        img = np.zeros((h, w, 4), dtype=np.uint8)
+        kind = rng.integers(0, 3, size=(h, w))
+        img[kind == 1] = (255, 255, 255, 255)
+        img[kind == 0] = (0, 0, 0, 255)
+        blob = filtered_png(img, [int(rng.integers(0, 5))])
+        summary = M.decode_histogram(base64.b64encode(blob).decode())
+        counts = {tuple(c["color"]): c["pixels"] for c in summary["colors"]}
+        land = counts.get((0, 0, 0, 255), 0)
+        water = counts.get((255, 255, 255, 255), 0)
+        assert land == int((kind == 0).sum()) and water == int((kind == 1).sum())
+        assert sum(counts.values()) == w * h
+    check()
