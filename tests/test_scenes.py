@@ -70,3 +70,19 @@ def test_scene_match_pairs_once_across_cells(spark):
     assert SC.scene_match(req, scenes).count() == 1
     late = req.withColumn("window_to", F.lit(dt.date(2020, 1, 3)))
     assert SC.scene_match(late, scenes).count() == 0
+
+
+def test_asset_lookup_first_match_and_missing(spark):
+    cover = spark.createDataFrame([("a", dt.date(2020, 1, 5), "s1", 1, True), ("a", dt.date(2020, 1, 5), "s2", 2, True)],
+                                  "site_code string, date date, scene_id string, pick_order int, complete boolean")
+    scenes = spark.createDataFrame([("s1", "2A"), ("s2", "1C")], "scene_id string, level string")
+    assets = spark.createDataFrame(
+        [("s1", "p", 2, "B11_20m_second", "B11", 20, None), ("s1", "p", 1, "B11_20m_first", "B11", 20, None),
+         ("s1", "p", 3, "B11_60m", "B11", 60, None), ("s2", "q", 4, "B08_file", "B08", None, None)],
+        "uuid string, path string, position int, file string, band string, resolution_m int, error string")
+    rows = {(r.scene_id, r.band): (r.read_m, r.file, r.status)
+            for r in SC.asset_lookup(cover, scenes, assets, ["B11", "B08"], 10).collect()}
+    assert rows[("s1", "B11")] == (20, "B11_20m_first", "ok")
+    assert rows[("s1", "B08")] == (10, None, "missing")
+    assert rows[("s2", "B08")] == (10, "B08_file", "ok")
+    assert rows[("s2", "B11")] == (10, None, "missing")

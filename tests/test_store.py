@@ -127,3 +127,15 @@ def test_trend_median_of_three(spark):
     rows = SE.water_trend(s).orderBy("date").collect()
     assert [r.median3 for r in rows] == [0.1, 0.3, 0.3]
     assert rows[0].slope is not None and 0.0 <= rows[0].fitted <= 1.0
+
+
+def test_replace_last_valid_put_wins(spark):
+    d = docs(spark, ["a" * 24, "b" * 24])
+    r = reqs(spark, [(1, "PUT", "a" * 24, body(water_squareMeters=1)),
+                     (2, "PUT", "a" * 24, body(water_squareMeters=2)),
+                     (3, "PUT", "a" * 24, "{cut"), (4, "PUT", None, body())])
+    table, out = ST.observation_replace(d, r)
+    got = {o.request_id: o.outcome for o in out.collect()}
+    assert got == {1: "superseded", 2: "replaced", 3: "bad_body", 4: "not_found"}
+    rows = {t._id: t.water_squareMeters for t in table.collect()}
+    assert rows == {"a" * 24: 2, "b" * 24: 10}
