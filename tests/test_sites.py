@@ -103,3 +103,29 @@ def test_polygon_mercator_keeps_outer_ring(spark):
     out = json.loads(S.polygon_mercator(df).collect()[0].geojson)
     assert out["type"] == "Polygon" and len(out["coordinates"]) == 1
     assert out["coordinates"][0][0] == [1113194.91, 7558415.66]
+
+
+def test_site_scan_country_filter_and_coordinates(spark):
+    cols = "country string, site_code string, region string, site_name string, water_type string, season int, lon string, lat string, notes string"
+    rows = [(" dk", "A", "r", "Bad", "sea", 2020, "10.5", "56.1", None),
+            (" dk", "A", "r", "Bad", "sea", 2020, "10.5", "56.1", None),
+            ("SE", "B", "r", None, "sea", 2020, "10,5", "56.1", None),
+            ("DE", "C", "r", "X", "sea", 2020, "n/a", "", None),
+            ("DK", "D", "r", "Y", "sea", 2020, "10.5.1", None, None)]
+    sheet = spark.createDataFrame(rows, cols)
+    a = src.site_scan(sheet, ["se", "DK"]).collect()
+    b = src.site_scan(sheet, ["dk", " SE"]).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    got = {r.site_code: (r.countryCode, r.lon, r.lat, r.coords_valid) for r in a}
+    assert got == {"A": ("DK", 10.5, 56.1, True), "B": ("SE", None, 56.1, False), "D": ("DK", None, None, False)}
+
+
+def test_seed_scan_skips_header_empty_and_other_files(spark):
+    # made-up seed file lines, including a carriage return and an empty line
+    lines = [("seed/a.csv", 1, "country\tcode\tr\tname\tw\ts\tlon\tlat"),
+             ("seed/a.csv", 2, "DK\tA\tr\tBad\tw\t1\t10.5\t56.1\r"),
+             ("seed/a.csv", 3, ""), ("seed/a.csv", 4, "DK\tB\tr\tShort"),
+             ("seed/b.tsv", 2, "DK\tC\tr\tTsv\tw\t1\t1.0\t2.0")]
+    df = spark.createDataFrame(lines, "file string, line_no bigint, line string")
+    got = {r.line_no: (r.site_name, r.lon, r.lat, r.coords_valid) for r in src.seed_scan(df).collect()}
+    assert got == {2: ("Bad", 10.5, 56.1, True), 4: ("Short", 0.0, 0.0, False)}
