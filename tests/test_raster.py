@@ -102,3 +102,15 @@ def test_border_clean_clears_dark_frame(spark):
     out = R.border_clean(df).collect()[0].red
     kept = [i for i, v in enumerate(out) if v is not None]
     assert kept == [5, 6, 9, 10]
+
+
+def test_gap_interpolation_worked_case(spark):
+    import datetime as dt
+    from littoral.plans.region import gap_interpolate
+    days = [dt.date(2021, 1, 1) + dt.timedelta(days=5 * k) for k in range(6)]
+    status = spark.createDataFrame([("s", d, "ok" if k in (1, 4) else "no_scene") for k, d in enumerate(days)],
+                                   "site_code string, date date, status string")
+    chips = spark.createDataFrame([("s", days[1], 1, 1, [1.0]), ("s", days[4], 1, 1, [4.0])],
+                                  "site_code string, date date, width int, height int, values array<float>")
+    got = {r.date: r["values"][0] for r in gap_interpolate(chips, status).collect()}
+    assert got == {days[2]: pytest.approx(2.0), days[3]: pytest.approx(3.0)}
