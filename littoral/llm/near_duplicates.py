@@ -9,7 +9,7 @@ soon as its next arrival comes after every slot's first, so long documents cost
 about one arrival a shingle.
 
 Documents that agree in all slots of a band share a bucket. Within a bucket,
-members are compared with pivots, not all with all: see ``link_buckets``. A link
+members are not compared all with all: see ``link_buckets``. A link
 is a pair of texts whose shingle sets have a Jaccard similarity of at least the
 threshold, measured exactly. Classes are the connected components of the links.
 """
@@ -31,11 +31,11 @@ from littoral.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
-# At a similarity of 0.8, 16 bands of 4 slots miss a pair with probability (1 - 0.8**4)**16 = 0.0002.
-BANDS = 16
-BAND_SLOTS = 4
+# At a similarity of 0.8, a pair is missed with probability (1 - 0.8**7)**36 = 0.0002. Shorter bands
+# would do with fewer of them, but then documents that only share a passage meet too often.
+BANDS = 36
+BAND_SLOTS = 7
 
-PIVOT_GROWTH = 4
 _ARRIVAL = np.array([0xA0761D6478BD642F], dtype=np.uint64)
 
 
@@ -161,45 +161,73 @@ def merge_labels(links: DataFrame, work: Workspace) -> DataFrame:
     return moved
 
 
+def rare_shingle_pairs(labelled: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts with different labels that can be so similar, from (text_key, label).
+
+    Two sets that are similar enough share one of their rarest shingles: of n,
+    the first n - ceil(similarity * n) + 1 in any common order. So texts that
+    only have a frequent passage in common never meet, and no pair is lost.
+    """
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            raw = part.column(2).to_pylist()
+            sizes = np.array([len(x) // 4 for x in raw], dtype=np.int64)
+            row = np.repeat(np.arange(len(raw)), sizes)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)), pa.array(sizes[row]),
+                 pa.array(np.frombuffer(b"".join(raw), "<u4").astype(np.int64))],
+                names=["text_key", "label", "size", "shingle"])
+
+    held = (labelled.join(sets, "text_key").select("text_key", "label", "shingles")
+            .mapInArrow(unpack, "text_key binary, label binary, size bigint, shingle bigint"))
+    common = held.groupBy("shingle").agg(F.count("*").alias("n"),
+                                         (F.min("label") != F.max("label")).alias("mixed"))
+    first = (F.col("size") - F.ceil(similarity * F.col("size") - 1e-9) + 1).cast("int")
+    rare = (held.join(common, "shingle").groupBy("text_key", "label", "size")
+            .agg(F.sort_array(F.collect_list(F.struct("n", "shingle", "mixed"))).alias("ordered"))
+            .select("text_key", "label", "size", F.explode(F.slice("ordered", F.lit(1), first)).alias("one"))
+            .filter("one.mixed").select("text_key", "label", "size", "one.shingle"))
+    other = rare.toDF("b", "label_b", "size_b", "shingle")
+    return (rare.join(other, "shingle")
+            .filter((F.col("text_key") < F.col("b")) & (F.col("label") != F.col("label_b"))
+                    & (F.least("size", "size_b") >= similarity * F.greatest("size", "size_b")))
+            .select(F.col("text_key").alias("a"), "b").distinct())
+
+
 def link_buckets(members: DataFrame, sets: DataFrame, similarity: float, work: Workspace) -> DataFrame:
     """text_key and label of all ``members`` (bucket, text_key); linked texts share a label.
 
-    First every member of a bucket is compared with the bucket's least member.
-    A bucket whose members then all have one label is finished. In the others
-    more and more members become pivots, each compared with every member of
-    another label, until a bucket has one label or all its members were pivots.
-    So every pair of a bucket is either compared or already in one class, while
-    a group of n near copies takes about n comparisons.
+    First every member of a bucket is compared with the one whose buckets hold
+    most members in all: the text that most near copies of a group derive from.
+    So a group of n near copies takes about n comparisons. A bucket whose
+    members then all have one label is finished. The texts of the others are
+    compared wherever they share a rare shingle, which finds every link left.
     """
     labels = work.save(members.select("text_key", F.col("text_key").alias("label")).distinct())
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("text_key").alias("least"))
-    share = (F.xxhash64("bucket", "text_key").cast("double") / 2.0**64 + 0.5) * F.col("size")
-    active = work.save(members.join(sizes, "bucket").withColumn(
-        "turn", F.when(F.col("text_key") == F.col("least"), -1.0).otherwise(share))
-        .select("bucket", "text_key", "size", "turn"))
-    done, until = -2.0, 0.0
-    while True:
-        labelled = active.join(labels, "text_key")
-        pivots = (labelled.filter((F.col("turn") >= done) & (F.col("turn") < until))
-                  .select("bucket", F.col("text_key").alias("a"), F.col("label").alias("label_a"),
-                          F.col("turn").alias("turn_a")))
-        pairs = (labelled.filter(F.col("turn") >= done).join(pivots, "bucket")
-                 .filter((F.col("label") != F.col("label_a")) & (F.col("turn_a") <= F.col("turn")))
-                 .select("a", F.col("text_key").alias("b")).distinct())
-        links = similar_pairs(pairs, sets, similarity)
-        named = (links.join(labels.toDF("a", "from"), "a").join(labels.toDF("b", "to"), "b")
-                 .select(F.col("from").alias("a"), F.col("to").alias("b")))
-        moved = merge_labels(named, work)
-        if moved is not None:
-            labels = work.save(labels.join(moved, labels["label"] == moved["old"], "left")
-                               .select("text_key", F.coalesce("new", "label").alias("label")))
-        done, until = until, max(1.0, until) * PIVOT_GROWTH
-        mixed = (active.join(labels, "text_key").groupBy("bucket")
-                 .agg(F.min("label").alias("low"), F.max("label").alias("high"))
-                 .filter("low != high").select("bucket"))
-        active = work.save(active.filter(F.col("size") > done).join(mixed, "bucket", "left_semi"))
-        if active.isEmpty():
-            return labels
+    sized = work.save(members.join(members.groupBy("bucket").agg(F.count("*").alias("size")), "bucket"))
+    company = sized.groupBy("text_key").agg(F.sum("size").alias("company"))
+    pivots = (sized.join(company, "text_key").groupBy("bucket")
+              .agg(F.max(F.struct("company", "text_key")).alias("best")).select("bucket", F.col("best.text_key").alias("a")))
+    pairs = (members.join(pivots, "bucket").filter("a != text_key")
+             .select("a", F.col("text_key").alias("b")).distinct())
+    labels = merge_links(labels, similar_pairs(pairs, sets, similarity), work)
+    named = members.join(labels, "text_key")
+    mixed = (named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+             .filter("low != high").select("bucket"))
+    left = work.save(named.join(mixed, "bucket", "left_semi").select("text_key", "label").distinct())
+    return merge_links(labels, similar_pairs(rare_shingle_pairs(left, sets, similarity), sets, similarity), work)
+
+
+def merge_links(labels: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
+    """``labels`` (text_key, label) after the labels of linked texts (a, b) are merged."""
+    named = (links.join(labels.toDF("a", "from"), "a").join(labels.toDF("b", "to"), "b")
+             .select(F.col("from").alias("a"), F.col("to").alias("b")))
+    moved = merge_labels(named, work)
+    if moved is None:
+        return labels
+    return work.save(labels.join(moved, labels["label"] == moved["old"], "left")
+                     .select("text_key", F.coalesce("new", "label").alias("label")))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY,
@@ -216,15 +244,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY,
     work = Workspace(docs.sparkSession, "near_duplicates")
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     prints = work.save(fingerprints(plain, shingle_words=shingle_words))
-    members = (prints.groupBy("text_key").agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"))
-               .select("text_key", "id", F.explode("buckets").alias("bucket")))
+    members = (prints.groupBy("text_key").agg(F.first("buckets").alias("buckets"))
+               .select("text_key", F.explode("buckets").alias("bucket")))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     members = work.save(members.join(shared, "bucket", "left_semi"))
-    wanted = members.select("text_key", "id").distinct()
+    wanted = (prints.join(members.select("text_key").distinct(), "text_key", "left_semi")
+              .groupBy("text_key").agg(F.min("id").alias("id")))
     sets = work.save(shingle_sets(plain.withColumn("text_key", text_key())
                                   .join(wanted, ["text_key", "id"], "left_semi"), shingle_words)
                      .dropDuplicates(["text_key"]))
-    labels = link_buckets(members.select("bucket", "text_key"), sets, similarity, work)
+    labels = link_buckets(members, sets, similarity, work)
     classed = prints.join(labels, "text_key", "left").select(
         "id", F.coalesce("label", "text_key").alias("label"))
     least = classed.groupBy("label").agg(F.min("id").alias("class_id"))
