@@ -73,8 +73,34 @@ def parse(data: bytes) -> dict:
             "palette": palette, "trns": trns}
 
 
+# Bytes of the largest image size times the number of images that are unfiltered together.
+GROUP_BYTES = 8_000_000
+
+
 def unfilter_many(images: list[dict]) -> list[np.ndarray]:
-    """Undo the row filters of several images with one bytes-per-pixel count at once.
+    """Undo the row filters of images with one bytes-per-pixel count, in groups of similar size.
+
+    A group is padded to its largest image, so it is closed before that exceeds
+    ``GROUP_BYTES``; a larger image stands alone.
+    """
+    out: list[np.ndarray] = [None] * len(images)
+    group: list[int] = []
+    height = width = 0
+    for k in sorted(range(len(images)), key=lambda k: (images[k]["width"] * images[k]["height"], k)):
+        tall, wide = max(height, images[k]["height"]), max(width, images[k]["width"])
+        if group and (len(group) + 1) * tall * wide * images[k]["bpp"] > GROUP_BYTES:
+            for place, pixels in zip(group, _unfilter_group([images[g] for g in group])):
+                out[place] = pixels
+            group, tall, wide = [], images[k]["height"], images[k]["width"]
+        group.append(k)
+        height, width = tall, wide
+    for place, pixels in zip(group, _unfilter_group([images[g] for g in group])):
+        out[place] = pixels
+    return out
+
+
+def _unfilter_group(images: list[dict]) -> list[np.ndarray]:
+    """Undo the row filters of several images at once.
 
     Rows are processed top to bottom for all images together; the Average and
     Paeth rows, which depend on the decoded pixel to their left, are walked

@@ -71,9 +71,7 @@ def convex_parts(poly: Poly) -> list[Poly]:
         return [poly]
     verts = list(poly)
     parts: list[Poly] = []
-    guard = 0
-    while len(verts) > 3 and guard < 10_000:
-        guard += 1
+    while len(verts) > 3:
         n = len(verts)
         for i in range(n):
             a, b, c = verts[i - 1], verts[i], verts[(i + 1) % n]
@@ -85,9 +83,10 @@ def convex_parts(poly: Poly) -> list[Poly]:
             del verts[i]
             break
         else:
-            break
-    if len(verts) == 3:
-        parts.append(verts)
+            if abs(sum(p[0] * q[1] - q[0] * p[1] for p, q in zip(verts, verts[1:] + verts[:1]))) > 1e-9:
+                raise ValueError(f"footprint crosses itself and cannot be split: {poly}")
+            return parts  # the rest lies on a line and has no area
+    parts.append(verts)
     return parts
 
 

@@ -36,7 +36,7 @@ def message_parse(records: DataFrame) -> DataFrame:
     parsed = F.from_json(text, _RAW_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
     rows = records.select(*RECORD_KEY, text.alias("value_text"), parsed.alias("m"))
     corrupt = (F.col("m").isNull() | F.col("m._corrupt").isNotNull()
-               | ~F.trim(F.col("value_text")).startswith("{"))
+               | ~F.col("value_text").rlike(r"^\s*\{"))
     pos = F.from_json(F.col("m.geoPosition"), _POSITION_SCHEMA)
 
     def field(expr: Column) -> Column:
@@ -86,9 +86,8 @@ def decode_histograms(texts: list[str | None]) -> list[dict]:
     """Width, height and per-colour pixel counts of base64 PNGs, or an error each."""
     raw = [_b64(t) for t in texts]
     blobs = [r if isinstance(r, bytes) else None for r in raw]
-    images = decode_many(blobs)
     out = []
-    for r, img in zip(raw, images):
+    for r, img in zip(raw, decode_many(blobs)):
         if r is None:
             out.append({"width": None, "height": None, "colors": None, "error": "missing_image"})
         elif isinstance(r, str):
@@ -105,10 +104,16 @@ def decode_histogram(b64: str | None) -> dict:
     return decode_histograms([b64])[0]
 
 
+# Decoded images held at a time; only their colour counts are kept.
+IMAGES_AT_ONCE = 64
+
+
 @F.pandas_udf(_HISTOGRAM_TYPE)
 def _histogram_udf(b64: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(decode_histograms([v if isinstance(v, str) else None for v in b64]),
-                        columns=["width", "height", "colors", "error"])
+    texts = [v if isinstance(v, str) else None for v in b64]
+    found = [h for at in range(0, len(texts), IMAGES_AT_ONCE)
+             for h in decode_histograms(texts[at:at + IMAGES_AT_ONCE])]
+    return pd.DataFrame(found, columns=["width", "height", "colors", "error"])
 
 
 def spread(records: DataFrame) -> DataFrame:

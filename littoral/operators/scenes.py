@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import types as T
 from littoral.functions import geo
 from littoral.functions.dates import utc_date
 from littoral.functions.polygons import cover_walk, open_ring
-from littoral.operators.sites import (DEFAULT_FROM, DEFAULT_TO, band_resolution,
+from littoral.operators.sites import (band_resolution,
                                       site_requests, site_rows)
 from littoral.sources.catalog import catalog_scan, scenes_with_rings
 from littoral.sources.manifests import manifest_scan
@@ -163,8 +165,8 @@ def missing_dates(requests: DataFrame, cover: DataFrame, mode: str = "skip") ->
 
 
 def fetch_plan(assets_found: DataFrame, scenes: DataFrame, held_files: DataFrame,
-               quota: int | None = 20) -> DataFrame:
-    """Band files to fetch once each, minus those held; offline scenes limited to a quota."""
+               quota: int | None = None) -> DataFrame:
+    """Band files to fetch once each, minus those held; ``quota`` limits the offline scenes."""
     need = (assets_found.filter(F.col("status") == "ok")
             .groupBy("scene_id", "file").agg(F.min("date").alias("first_date"))
             .join(scenes.select("scene_id", "title", "status"), "scene_id")
@@ -186,14 +188,30 @@ def fetch_plan(assets_found: DataFrame, scenes: DataFrame, held_files: DataFrame
 
 # Shared inputs of the jobs ------------------------------------------------------------
 
+def sensing_span(catalog: DataFrame, step: int) -> tuple[dt.date | None, dt.date | None]:
+    """First and last request date that the catalogue can serve.
+
+    A request looks back from its date, so the first has the day after the first
+    sensing, and the last is one step after the last.
+    """
+    day = F.col("beginposition").cast("date")
+    return tuple(catalog.agg(F.date_add(F.min(day), 1), F.date_add(F.max(day), step)).first())
+
+
 class Selection:
-    """Requests, scenes and their selection over the raw tables, built once per job."""
+    """Requests, scenes and their selection over the raw tables, built once per job.
+
+    Without dates, the requests span all that the catalogue can serve.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, date_from=DEFAULT_FROM,
-                 date_to=DEFAULT_TO, step: int = 5, countries=None,
+    def __init__(self, spark: SparkSession, root: str, date_from=None,
+                 date_to=None, step: int = 5, countries=None,
                  cloud_min: float = 0.0, cloud_max: float = 80.0, prefer_clear: bool = False):
         self.spark = spark
         self.root = root
+        if date_from is None or date_to is None:
+            first, last = sensing_span(read_table(spark, root, "scene_catalog"), step)
+            date_from, date_to = date_from or first, date_to or last
         # The request and selection tables are read by many later steps of a job and
         # are small next to the rasters, so each is kept once. The catalogue is
         # re-read instead, so every step's filters and columns reach the scan.
@@ -239,7 +257,7 @@ def asset_lookup_job(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_dates_job(spark: SparkSession, root: str) -> DataFrame:
     sel = Selection(spark, root)
-    return missing_dates(sel.requests, sel.cover, mode="mark")
+    return missing_dates(sel.requests, sel.cover)
 
 
 def site_coverage_report(status: DataFrame) -> DataFrame:
@@ -260,4 +278,4 @@ def site_coverage_report_job(spark: SparkSession, root: str) -> DataFrame:
 def fetch_plan_job(spark: SparkSession, root: str) -> DataFrame:
     sel = Selection(spark, root)
     return fetch_plan(sel.assets(["B03", "B08"], 10), sel.scenes,
-                      read_table(spark, root, "band_blocks"), quota=20)
+                      read_table(spark, root, "band_blocks"))

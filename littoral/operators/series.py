@@ -9,6 +9,8 @@ windows then see at most one row per date.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +68,51 @@ def water_trend(series: DataFrame) -> DataFrame:
                     F.when(F.col("slope").isNotNull(), fitted).alias("fitted"))
 
 
+FORECAST_MONTHS = 12
+_FORECAST_TYPE = ("countryCode string, locationName string, month date, forecast double, "
+                  "trend_per_year double, rmse double, observations bigint")
+
+
+def _forecast_site(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """Fit level, trend and yearly cycle to one site and evaluate them on coming month starts."""
+    def terms(dates: pd.Series) -> np.ndarray:
+        years = (pd.to_datetime(dates) - pd.Timestamp("1970-01-01")).dt.days.to_numpy() / 365.25
+        return np.column_stack([np.ones(len(years)), years - middle,
+                                np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)])
+
+    middle = (pd.to_datetime(rows["date"]) - pd.Timestamp("1970-01-01")).dt.days.mean() / 365.25
+    share = rows["water_percentage"].to_numpy()
+    known = terms(rows["date"])
+    fit = np.linalg.lstsq(known, share, rcond=None)[0]
+    start = pd.to_datetime(rows["date"]).max().to_period("M") + 1
+    months = pd.Series(pd.period_range(start, periods=FORECAST_MONTHS, freq="M").to_timestamp())
+    return pd.DataFrame({
+        "countryCode": key[0], "locationName": key[1], "month": months.dt.date,
+        "forecast": np.clip(terms(months) @ fit, 0, 1), "trend_per_year": fit[1],
+        "rmse": np.sqrt(np.mean((share - known @ fit) ** 2)), "observations": len(rows)})
+
+
+def water_forecast(series: DataFrame) -> DataFrame:
+    """Water share of each site for the twelve months after its latest observation.
+
+    The share is fitted by least squares as a line plus a yearly sine and cosine.
+    Sites need 8 dates in 4 calendar months over a year; the others have no rows.
+    A site has one row per date, so its group stays small.
+    """
+    enough = (series.groupBy(*SITE).agg(
+        F.count("*").alias("n"), F.count_distinct(F.month("date")).alias("months"),
+        F.datediff(F.max("date"), F.min("date")).alias("days"))
+        .filter("n >= 8 and months >= 4 and days >= 365"))
+    site = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in SITE]
+    return (series.join(enough.select(*[F.col(c).alias(f"_{c}") for c in SITE]), site[0] & site[1], "left_semi")
+            .select(*SITE, "date", "water_percentage").groupBy(*SITE)
+            .applyInPandas(_forecast_site, _FORECAST_TYPE))
+
+
+def water_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    return water_forecast(site_series(read_docs(spark, root)))
+
+
 def water_change_alerts(changes: DataFrame, threshold: float = 0.05,
                         max_gap_days: int = 30) -> DataFrame:
     """Observations whose water share moved more than ``threshold`` since a recent previous one."""

@@ -38,7 +38,7 @@ def observation_list(docs: DataFrame) -> DataFrame:
 def parse_body(requests: DataFrame) -> DataFrame:
     """Requests with ``body_ok`` (the body is a JSON object), its ``body_id`` and ``doc`` fields."""
     check = F.from_json(F.col("body"), _OBJECT_CHECK, {"columnNameOfCorruptRecord": "_corrupt"})
-    ok = (F.col("body").isNotNull() & F.trim(F.col("body")).startswith("{")
+    ok = (F.col("body").isNotNull() & F.col("body").rlike(r"^\s*\{")
           & check.isNotNull() & check["_corrupt"].isNull())
     doc = F.from_json(F.col("body"), DOC_FIELDS)
     return requests.select("*", F.coalesce(ok, F.lit(False)).alias("body_ok"),
