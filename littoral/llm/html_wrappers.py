@@ -42,6 +42,7 @@ OUTSIDE_WORDS = frozenset("ad ads advert adverts advertisement banner breadcrumb
                           "cookies footer header menu nav navbar navigation newsletter notice popup promo promotion "
                           "related share sidebar social sponsor sponsored widget".split())
 ARTICLE = frozenset(("article", "main"))
+CONTAINERS = frozenset(("html", "body", "div", "section", "table", "tbody", "tr", "td", "center"))
 
 # A text is template if so many pages of a host, and this share of them, have it in the same node.
 TEMPLATE_PAGES = 10
@@ -184,11 +185,13 @@ def slot_counts(page: str, reference: str) -> Iterator[tuple[int, int, int]]:
 def induce(reference: str, slots: list[dict], pages: int) -> tuple[int, list[int]]:
     """Wrapper of a host: the place of the element that holds the running text, and the template nodes.
 
-    An article element is taken if there is one. Otherwise the deepest element
+    An article element is taken if there is one. Otherwise the deepest container
     is taken that holds nine tenths of the varying text outside menus and the like.
     """
     tree, places = _reference(reference)
-    template = [s["place"] for s in slots if s["same"] >= max(TEMPLATE_PAGES, TEMPLATE_SHARE * pages)]
+    nodes = nodes_of(tree)
+    template = [s["place"] for s in slots if s["same"] >= max(TEMPLATE_PAGES, TEMPLATE_SHARE * pages)
+                and nodes[s["place"]].tag not in INLINE]  # an inline text belongs to its block
     varying = {s["place"]: s["chars"] for s in slots if s["place"] not in set(template)}
 
     def weight(node: Node) -> int:
@@ -200,11 +203,11 @@ def induce(reference: str, slots: list[dict], pages: int) -> tuple[int, list[int
                 todo += item.children
         return total
 
-    articles = [n for n in nodes_of(tree) if n.tag in ARTICLE and not n.outside]
+    articles = [n for n in nodes if n.tag in ARTICLE and not n.outside]
     if articles:
         return places[id(max(articles, key=weight))], template
     best, least = tree, 0.9 * weight(tree)
-    while heavy := [n for n in best.children if not n.outside and n.children and weight(n) >= max(least, 1)]:
+    while heavy := [n for n in best.children if n.tag in CONTAINERS and not n.outside and weight(n) >= max(least, 1)]:
         best = heavy[0]
     return places[id(best)], template
 
