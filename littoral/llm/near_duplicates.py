@@ -164,9 +164,13 @@ def merge_labels(links: DataFrame, work: Workspace) -> DataFrame:
 def rare_shingle_pairs(labelled: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of texts with different labels that can be so similar, from (text_key, label).
 
-    Two sets that are similar enough share one of their rarest shingles: of n,
-    the first n - ceil(similarity * n) + 1 in any common order. So texts that
-    only have a frequent passage in common never meet, and no pair is lost.
+    Put the shingles of all texts in one order: first those that only texts of
+    one label hold, then from rare to frequent. If the shared part must be at
+    least k of a text's n shingles, it begins within the first n - k + 1. The
+    smaller text of a similar pair needs a larger k than the other, so a text
+    that changed too much to be like any other meets none. From
+    the first shingle that two texts share, enough must follow in both for the
+    similarity; the join drops all other pairs. No similar pair is lost.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,18 +187,27 @@ def rare_shingle_pairs(labelled: DataFrame, sets: DataFrame, similarity: float)
             .mapInArrow(unpack, "text_key binary, label binary, size bigint, shingle bigint"))
     common = held.groupBy("shingle").agg(F.count("*").alias("n"),
                                          (F.min("label") != F.max("label")).alias("mixed"))
-    first = (F.col("size") - F.ceil(similarity * F.col("size") - 1e-9) + 1).cast("int")
-    rare = (held.join(common, "shingle").groupBy("text_key", "label", "size")
-            .agg(F.sort_array(F.collect_list(F.struct("n", "shingle", "mixed"))).alias("ordered"))
-            .select("text_key", "label", "size", F.explode(F.slice("ordered", F.lit(1), first)).alias("one"))
-            .filter("one.mixed").select("text_key", "label", "size", "one.shingle"))
-    other = rare.toDF("b", "label_b", "size_b", "shingle")
-    return (rare.join(other, "shingle")
-            .filter((F.col("text_key") < F.col("b")) & (F.col("label") != F.col("label_b"))
-                    & (F.least("size", "size_b") >= similarity * F.greatest("size", "size_b")))
+    need = 2 * similarity / (1 + similarity)
+    ordered = (held.join(common, "shingle").groupBy("text_key", "label", "size")
+               .agg(F.sort_array(F.collect_list(F.struct("mixed", "n", "shingle"))).alias("ordered")))
+    larger = (ordered.select("text_key", "label", "size",
+                             F.posexplode(F.slice("ordered", F.lit(1), _first_part(similarity))).alias("place", "one"))
+              .filter("one.mixed").select("text_key", "label", "size", "place", "one.shingle"))
+    smaller = larger.filter(F.col("place") < _first_part(need))
+    other = larger.toDF("b", "label_b", "size_b", "place_b", "shingle")
+    return (smaller.join(other, "shingle")
+            .filter((F.struct("size", "text_key") < F.struct("size_b", "b")) & (F.col("label") != F.col("label_b"))
+                    & (F.col("size") >= similarity * F.col("size_b"))
+                    & (F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
+                       >= need / 2 * (F.col("size") + F.col("size_b")) - 1e-6))
             .select(F.col("text_key").alias("a"), "b").distinct())
 
 
+def _first_part(share: float) -> F.Column:
+    """Number of leading shingles among which a shared part of at least ``share`` of ``size`` begins."""
+    return (F.col("size") - F.ceil(share * F.col("size") - 1e-6) + 1).cast("int")
+
+
 def link_buckets(members: DataFrame, sets: DataFrame, similarity: float, work: Workspace) -> DataFrame:
     """text_key and label of all ``members`` (bucket, text_key); linked texts share a label.
 

@@ -45,6 +45,32 @@ def test_classes_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_rare_shingles_find_every_similar_pair_and_few_others(spark):
+    """Texts a little too far from their common source must not meet all with all."""
+    base = words(300)
+    texts = []
+    for _ in range(40):
+        changed = list(base)
+        for place in range(RNG.randint(0, 3), 300, 36):
+            changed[place] = words(1)[0]
+        texts.append(changed)
+    for i in range(0, 40, 8):
+        texts.append([*texts[i][:-1], "end"])
+    texts = [" ".join(t) for t in texts]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string").withColumn(
+        "text_key", near_duplicates.text_key()).cache()
+    keys = {r.text_key: r.id for r in docs.collect()}
+    sets = near_duplicates.shingle_sets(docs)
+    labelled = docs.selectExpr("text_key", "text_key AS label")
+    found = {tuple(sorted((keys[r.a], keys[r.b])))
+             for r in near_duplicates.rare_shingle_pairs(labelled, sets, 0.8).collect()}
+    held = [runs(t) for t in texts]
+    similar = {(a, b) for a, b in combinations(range(len(texts)), 2)
+               if len(held[a] & held[b]) >= 0.8 * len(held[a] | held[b])}
+    assert similar and similar <= found
+    assert len(found) < 3 * len(texts)
+
+
 def test_verbatim_and_paraphrased_items_are_found(spark):
     items = [" ".join(words(30)) + ". " + " ".join(words(6)) + "." for _ in range(10)]
     paraphrase = items[1].split()
