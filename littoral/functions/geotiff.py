@@ -15,11 +15,12 @@ import numpy as np
 # TIFF tags.
 IMAGE_WIDTH, IMAGE_LENGTH, BITS_PER_SAMPLE, COMPRESSION = 256, 257, 258, 259
 PHOTOMETRIC, STRIP_OFFSETS, SAMPLES_PER_PIXEL, ROWS_PER_STRIP = 262, 273, 277, 278
-STRIP_BYTE_COUNTS, PLANAR_CONFIG, SAMPLE_FORMAT = 279, 284, 339
+STRIP_BYTE_COUNTS, PLANAR_CONFIG, PREDICTOR, SAMPLE_FORMAT = 279, 284, 317, 339
 MODEL_PIXEL_SCALE, MODEL_TIEPOINT, GEO_KEY_DIRECTORY = 33550, 33922, 34735
 # GeoKeys: model type, raster type, projected coordinate system.
 GT_MODEL_TYPE, GT_RASTER_TYPE, PROJECTED_CS_TYPE = 1024, 1025, 3072
 NO_COMPRESSION, DEFLATE, DEFLATE_OLD = 1, 8, 32946
+NO_PREDICTOR, ROW_DIFFERENCES = 1, 2
 _SHORT, _LONG, _DOUBLE = 3, 4, 12
 _TYPE_SIZE = {1: 1, 2: 1, 3: 2, 4: 4, 5: 8, 11: 4, 12: 8, 16: 8}
 _TYPE_CODE = {1: "B", 2: "c", 3: "H", 4: "I", 5: "II", 11: "f", 12: "d", 16: "Q"}
@@ -142,6 +143,14 @@ def decode(blob: bytes) -> dict:
     if len(data) < need:
         raise TiffError("image data too short")
     arr = np.frombuffer(data[:need], dtype=dtype).reshape(height, width)
+    predictor = tags.get(PREDICTOR, (NO_PREDICTOR,))[0] if comp != NO_COMPRESSION else NO_PREDICTOR
+    if predictor == ROW_DIFFERENCES:
+        # Each cell is stored as its difference from the one before, as whole numbers that wrap around.
+        whole = np.dtype(f"u{dtype.itemsize}")
+        steps = arr.view(whole.newbyteorder(bo)).astype(whole)
+        arr = np.cumsum(steps, axis=1, dtype=whole).view(dtype.newbyteorder("="))
+    elif predictor != NO_PREDICTOR:
+        raise TiffError("unsupported predictor")
     epsg = None
     keys = tags.get(GEO_KEY_DIRECTORY)
     if keys and len(keys) >= 4:

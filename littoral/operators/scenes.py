@@ -12,8 +12,7 @@ from pyspark.sql import types as T
 from littoral.functions import geo
 from littoral.functions.dates import utc_date
 from littoral.functions.polygons import cover_walk, open_ring
-from littoral.operators.sites import (band_resolution,
-                                      site_requests, site_rows)
+from littoral.operators.sites import band_resolution, site_requests, site_rows, skip_processed
 from littoral.sources.catalog import catalog_scan, scenes_with_rings
 from littoral.sources.manifests import manifest_scan
 from littoral.tables import read_table
@@ -201,12 +200,15 @@ def sensing_span(catalog: DataFrame, step: int) -> tuple[dt.date | None, dt.date
 class Selection:
     """Requests, scenes and their selection over the raw tables, built once per job.
 
-    Without dates, the requests span all that the catalogue can serve.
+    Without dates, the requests span all that the catalogue can serve. Requests
+    whose mask file is listed in ``processed`` (column path) are left out before
+    any scene or raster is looked at.
     """
 
     def __init__(self, spark: SparkSession, root: str, date_from=None,
                  date_to=None, step: int = 5, countries=None,
-                 cloud_min: float = 0.0, cloud_max: float = 80.0, prefer_clear: bool = False):
+                 cloud_min: float = 0.0, cloud_max: float = 80.0, prefer_clear: bool = False,
+                 processed: DataFrame | None = None):
         self.spark = spark
         self.root = root
         if date_from is None or date_to is None:
@@ -216,7 +218,10 @@ class Selection:
         # are small next to the rasters, so each is kept once. The catalogue is
         # re-read instead, so every step's filters and columns reach the scan.
         self.sites = site_rows(spark, root, countries).persist()
-        self.requests = site_requests(self.sites, date_from, date_to, step).persist()
+        requests = site_requests(self.sites, date_from, date_to, step)
+        if processed is not None:
+            requests = skip_processed(requests, processed)
+        self.requests = requests.persist()
         self.scenes = scenes_with_rings(read_table(spark, root, "scene_catalog"))
         self.matched = scene_match(self.requests, self.scenes, cloud_min, cloud_max)
         self.ranked = scene_rank(self.matched, self.scenes, prefer_clear)

@@ -1,4 +1,7 @@
+import struct
+
 import numpy as np
+import pytest
 
 from littoral.functions import geotiff
 from littoral.sources import rasters
@@ -29,3 +32,17 @@ def test_scan_splits_blocks_and_reports_bad_files():
     assert [b for b in blocks if (b["block_x"], b["block_y"]) == (1, 1)][0]["x0"] == 100.0 + 2560.0
     bad = rasters.decode_blocks("q", b"II*\x00\x08\x00\x00\x00\x05")
     assert len(bad) == 1 and bad[0]["error"]
+
+
+def test_row_differences_are_undone():
+    """Files that store each cell as its difference from the one before (made up here)."""
+    vals = np.array([[5, 3, 60000, 1], [0, 65535, 2, 2]], dtype=np.uint16)
+    steps = np.diff(vals, axis=1, prepend=np.uint16(0)).astype(np.uint16)
+    blob = geotiff.encode(steps, 0.0, 0.0, 10.0, -10.0, 32632, deflate=True)
+    # The planar configuration is a tag that readers may do without; its place takes the predictor.
+    planar, with_predictor = (struct.pack("<HHIHH", tag, 3, 1, value, 0) for tag, value in ((284, 1), (317, 2)))
+    assert planar in blob
+    assert np.array_equal(geotiff.decode(blob.replace(planar, with_predictor))["values"], vals)
+    unknown = blob.replace(planar, struct.pack("<HHIHH", 317, 3, 1, 3, 0))
+    with pytest.raises(geotiff.TiffError):
+        geotiff.decode(unknown)
