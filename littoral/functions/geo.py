@@ -7,6 +7,9 @@
 * Ring tests used by the scene join: segment against box (Liang-Barsky) and
   point in ring (even-odd rule).
 
+The inverse Mercator and forward UTM formulas also take NumPy arrays when called
+with ``fn=numpy``; both libraries name their functions alike.
+
 Points are ``struct<lon double, lat double>``; rings are arrays of such points
 with the closing point repeated.
 """
@@ -43,34 +46,32 @@ def mercator_y(lat: Column) -> Column:
     return F.lit(EARTH_RADIUS_M) * F.ln(F.tan(F.lit(math.pi / 4) + F.radians(lat) / 2))
 
 
-def mercator_lon(x: Column) -> Column:
-    return F.degrees(x / F.lit(EARTH_RADIUS_M))
+def mercator_lon(x, fn=F):
+    return fn.degrees(x / EARTH_RADIUS_M)
 
 
-def mercator_lat(y: Column) -> Column:
-    return F.degrees(F.lit(2.0) * F.atan(F.exp(y / F.lit(EARTH_RADIUS_M))) - F.lit(math.pi / 2))
+def mercator_lat(y, fn=F):
+    return fn.degrees(2.0 * fn.atan(fn.exp(y / EARTH_RADIUS_M)) - math.pi / 2)
 
 
-def utm_zone_meridian(epsg: Column) -> Column:
+def utm_zone_meridian(epsg):
     """Central meridian in degrees of UTM zone ``epsg % 100``."""
     return (epsg % 100) * 6 - 183
 
 
-def utm_forward(lon: Column, lat: Column, epsg: Column) -> tuple[Column, Column]:
+def utm_forward(lon, lat, epsg, fn=F):
     """(easting, northing) in metres of WGS84 lon/lat in a northern UTM zone."""
-    phi = F.radians(lat)
-    lam = F.radians(lon - utm_zone_meridian(epsg))
-    sin_phi = F.sin(phi)
-    t = F.sinh(F.atanh(sin_phi) - F.lit(_E) * F.atanh(F.lit(_E) * sin_phi))
-    xi = F.atan2(t, F.cos(lam))
-    eta = F.atanh(F.sin(lam) / F.sqrt(F.lit(1.0) + t * t))
+    lam = fn.radians(lon - utm_zone_meridian(epsg))
+    sin_phi = fn.sin(fn.radians(lat))
+    t = fn.sinh(fn.atanh(sin_phi) - _E * fn.atanh(_E * sin_phi))
+    xi = fn.atan2(t, fn.cos(lam))
+    eta = fn.atanh(fn.sin(lam) / fn.sqrt(1.0 + t * t))
     east = eta
     north = xi
     for j, a in enumerate(_ALPHA, start=1):
-        east = east + F.lit(a) * F.cos(F.lit(2.0 * j) * xi) * F.sinh(F.lit(2.0 * j) * eta)
-        north = north + F.lit(a) * F.sin(F.lit(2.0 * j) * xi) * F.cosh(F.lit(2.0 * j) * eta)
-    k = F.lit(UTM_K0 * _A)
-    return F.lit(UTM_FALSE_EASTING) + k * east, k * north
+        east = east + a * fn.cos(2.0 * j * xi) * fn.sinh(2.0 * j * eta)
+        north = north + a * fn.sin(2.0 * j * xi) * fn.cosh(2.0 * j * eta)
+    return UTM_FALSE_EASTING + UTM_K0 * _A * east, UTM_K0 * _A * north
 
 
 def ring_edges(ring: Column) -> Column:

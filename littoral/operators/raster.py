@@ -6,8 +6,8 @@ georeferencing. A chip is the raster of one request, on a grid of its own.
 
 Every operator that moves cells between grids uses the same plan: describe
 each target grid by its origin, cell size and shape, compute the keys of the
-source blocks that hold its cell centres, equi-join on those keys, group the
-joined blocks per target and sample them at the target cell centres with a
+source blocks that hold its cell centres, equi-join on those keys, cut each
+joined block to the cells under the target, group these per target and sample them at the target cell centres with a
 vectorised NumPy helper. Blocks are never exploded to one row per cell, a
 target only ever receives the few blocks under it, and no step depends on the
 block size.
@@ -16,8 +16,9 @@ block size.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,8 +56,8 @@ def sample_onto(targets: DataFrame, key: list[str], blocks: DataFrame,
     grid tx0, ty0 (upper-left corner), tdx (> 0), tdy (< 0), tw, th. The result
     has one row per target key with ``cells``: row-major values of the source
     cell containing each target cell centre, NULL where no stored block holds
-    it (a stored 0 stays 0), next to the key and grid columns. Targets without
-    any stored block under them give no row.
+    it (a stored 0 stays 0), next to the key and grid columns. A target without
+    a grid gives no row; one on a grid without a stored block below is all NULL.
     """
     grids = grids if grids is not None else band_grids(blocks)
     t = targets.join(grids.drop("epsg"), GRID_KEY)
@@ -66,48 +67,63 @@ def sample_onto(targets: DataFrame, key: list[str], blocks: DataFrame,
     cy_last = F.col("ty0") + (F.col("th") - F.lit(0.5)) * F.col("tdy")
     bw_m = F.col("bw") * F.col("sdx")
     bh_m = -F.col("bh") * F.col("sdy")
-    t = (t.filter((F.col("tw") > 0) & (F.col("th") > 0))
-         .withColumn("block_x", F.explode(F.sequence(
-             F.floor((cx_first - F.col("ox")) / bw_m).cast("int"),
-             F.floor((cx_last - F.col("ox")) / bw_m).cast("int"))))
-         .withColumn("block_y", F.explode(F.sequence(
-             F.floor((F.col("oy") - cy_first) / bh_m).cast("int"),
-             F.floor((F.col("oy") - cy_last) / bh_m).cast("int"))))
-         .select(*key, *[c for c in BLOCK_KEY if c not in key],
-                 "tx0", "ty0", "tdx", "tdy", "tw", "th"))
-    b = blocks.select(*BLOCK_KEY, F.struct(
-        F.col("x0").alias("x0"), F.col("y0").alias("y0"), F.col("dx").alias("dx"),
-        F.col("dy").alias("dy"), F.col("width").alias("width"), F.col("height").alias("height"),
-        "cell_values").alias("blk"))
-    grouped = (t.join(b, BLOCK_KEY)
-               .groupBy(*key, "tx0", "ty0", "tdx", "tdy", "tw", "th")
-               .agg(F.collect_list("blk").alias("blks")))
-    return grouped.select(*key, "tx0", "ty0", "tdx", "tdy", "tw", "th",
-                          _sample_udf("blks", "tx0", "ty0", "tdx", "tdy", "tw", "th").alias("cells"))
-
-
-def sample_cells(blks, tx0: float, ty0: float, tdx: float, tdy: float, tw: int, th: int):
-    """Row-major values of the block cell holding each target cell centre; None outside."""
-    out = np.full(tw * th, -1, dtype=np.int64)
+    grid = ["tx0", "ty0", "tdx", "tdy", "tw", "th"]
+    t = t.filter((F.col("tw") > 0) & (F.col("th") > 0))
+    under = (t.withColumn("block_x", F.explode(F.sequence(
+                 F.floor((cx_first - F.col("ox")) / bw_m).cast("int"),
+                 F.floor((cx_last - F.col("ox")) / bw_m).cast("int"))))
+             .withColumn("block_y", F.explode(F.sequence(
+                 F.floor((F.col("oy") - cy_first) / bh_m).cast("int"),
+                 F.floor((F.col("oy") - cy_last) / bh_m).cast("int"))))
+             .select(*key, *[c for c in BLOCK_KEY if c not in key], *grid))
+    stored = blocks.select(*BLOCK_KEY, "x0", "y0", "dx", "dy", "width", "height", "cell_values")
+    cut = (under.join(stored, BLOCK_KEY)
+           .withColumn("c0", F.greatest(F.lit(0), F.floor((cx_first - F.col("x0")) / F.col("dx"))).cast("int"))
+           .withColumn("c1", F.least(F.col("width") - 1, F.floor((cx_last - F.col("x0")) / F.col("dx"))).cast("int"))
+           .withColumn("r0", F.greatest(F.lit(0), F.floor((cy_first - F.col("y0")) / F.col("dy"))).cast("int"))
+           .withColumn("r1", F.least(F.col("height") - 1, F.floor((cy_last - F.col("y0")) / F.col("dy"))).cast("int"))
+           .filter("c0 <= c1 and r0 <= r1 and cell_values is not null"))
+    columns = F.col("c1") - F.col("c0") + 1
+    part = F.struct(
+        (F.col("x0") + F.col("c0") * F.col("dx")).alias("x0"), (F.col("y0") + F.col("r0") * F.col("dy")).alias("y0"),
+        "dx", "dy", columns.alias("width"), (F.col("r1") - F.col("r0") + 1).alias("height"),
+        F.flatten(F.transform(F.sequence("r0", "r1"), lambda r: F.slice(
+            "cell_values", r * F.col("width") + F.col("c0") + 1, columns))).alias("cells"))
+    # Every target also comes once without a part, so that it has a row in any case.
+    parts = cut.select(*key, *grid, part.alias("part"))
+    parts = parts.unionByName(t.select(*key, *grid), allowMissingColumns=True)
+    return (parts.groupBy(*key, *grid).agg(F.collect_list("part").alias("parts"))
+            .select(*key, *grid, _sampled("parts", *grid).alias("cells")))
+
+
+def sample_cells(parts, tx0: float, ty0: float, tdx: float, tdy: float, tw: int, th: int) -> np.ndarray:
+    """Row-major values of the cell holding each target cell centre; -1 outside all parts."""
+    out = np.full((th, tw), -1, dtype=np.int32)
     cols = tx0 + (np.arange(tw) + 0.5) * tdx
     rows = ty0 + (np.arange(th) + 0.5) * tdy
-    for b in blks:
-        j = np.floor((cols - b["x0"]) / b["dx"]).astype(np.int64)
-        i = np.floor((rows - b["y0"]) / b["dy"]).astype(np.int64)
-        cj = np.nonzero((j >= 0) & (j < b["width"]))[0]
-        ri = np.nonzero((i >= 0) & (i < b["height"]))[0]
-        if len(cj) == 0 or len(ri) == 0:
-            continue
-        vals = np.asarray(b["cell_values"], dtype=np.int64).reshape(b["height"], b["width"])
-        out[(ri[:, None] * tw + cj[None, :]).ravel()] = vals[np.ix_(i[ri], j[cj])].ravel()
-    return [None if v < 0 else int(v) for v in out.tolist()]
+    for part in parts:
+        x0, y0, dx, dy, width, height = (part[c].as_py() for c in ("x0", "y0", "dx", "dy", "width", "height"))
+        j = np.floor((cols - x0) / dx).astype(np.int64)
+        i = np.floor((rows - y0) / dy).astype(np.int64)
+        to_col, to_row = np.flatnonzero((j >= 0) & (j < width)), np.flatnonzero((i >= 0) & (i < height))
+        cells = pc.fill_null(part["cells"].values, -1).to_numpy().reshape(height, width)
+        out[np.ix_(to_row, to_col)] = cells[np.ix_(i[to_row], j[to_col])]
+    return out.ravel()
 
 
-@F.pandas_udf(T.ArrayType(T.IntegerType()))
-def _sample_udf(blks: pd.Series, tx0: pd.Series, ty0: pd.Series, tdx: pd.Series,
-                tdy: pd.Series, tw: pd.Series, th: pd.Series) -> pd.Series:
-    return pd.Series([sample_cells(b, *g) for b, *g in zip(blks, tx0, ty0, tdx, tdy,
-                                                           tw.astype(int), th.astype(int))])
+def _list_column(rows: list[np.ndarray], kind: pa.DataType, missing) -> pa.Array:
+    """Arrow lists from one array a row; cells for which ``missing`` holds become NULL."""
+    flat = np.concatenate([np.zeros(0, kind.to_pandas_dtype()), *rows])
+    ends = np.cumsum([0, *map(len, rows)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, kind, mask=missing(flat)))
+
+
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def _sampled(parts: pa.Array, tx0: pa.Array, ty0: pa.Array, tdx: pa.Array, tdy: pa.Array,
+             tw: pa.Array, th: pa.Array) -> pa.Array:
+    grids = zip(*(c.to_pylist() for c in (tx0, ty0, tdx, tdy, tw, th)), strict=True)
+    return _list_column([sample_cells(p.values, *g) for p, g in zip(parts, grids, strict=True)],
+                        pa.int32(), lambda cells: cells < 0)
 
 
 def utm_hull(box_cols: dict, epsg) -> dict[str, F.Column]:
@@ -167,9 +183,9 @@ def raster_crop(pairs: DataFrame, blocks: DataFrame, cell_m: float | None = None
                 grids: DataFrame | None = None) -> DataFrame:
     """Chip of each (site_code, date, scene_id, band) pair with a box and read_m.
 
-    Cells are NULL for no data (0) and outside the stored blocks. A pair whose
-    scene has no stored block of the band under its box gives no row. A
-    ``pick_order`` column of the pairs is carried to the chips.
+    Cells are NULL for no data (0) and outside the stored blocks, even if that
+    is all of them. A pair whose scene has no block of the band at all gives no
+    row. A ``pick_order`` column of the pairs is carried to the chips.
     """
     grids = grids if grids is not None else band_grids(blocks)
     key = CHIP_KEY + [c for c in ("pick_order",) if c in pairs.columns]
@@ -180,32 +196,50 @@ def raster_crop(pairs: DataFrame, blocks: DataFrame, cell_m: float | None = None
                           F.col("th").alias("height"), no_data_to_null(F.col("cells")).alias("values"))
 
 
-def merge_stack(stack, cells, order: str = "last"):
-    """Cell-wise merge of (pick_order, values) chips sorted by pick order.
+def chip_grid() -> Column:
+    return F.struct("epsg", "x0", "y0", "dx", "width", "height")
+
+
+def on_grid(chip: Column, grid: Column) -> Column:
+    """Values of a (grid, values) chip at the cell centres of another grid of its projection."""
+    own = chip["grid"]
+
+    def cell(k):
+        x = grid["x0"] + (k % grid["width"] + 0.5) * grid["dx"]
+        y = grid["y0"] - (F.floor(k / grid["width"]) + 0.5) * grid["dx"]
+        j, i = F.floor((x - own["x0"]) / own["dx"]), F.floor((own["y0"] - y) / own["dx"])
+        inside = (j >= 0) & (j < own["width"]) & (i >= 0) & (i < own["height"])
+        return F.when(inside, F.try_element_at(chip["values"], (i * own["width"] + j + 1).cast("int")))
+
+    moved = F.transform(F.sequence(F.lit(0), grid["width"] * grid["height"] - 1), cell)
+    return F.when(own == grid, chip["values"]).otherwise(moved)
+
+
+def merge_stack(stack: Column, grid: Column, order: str = "last") -> Column:
+    """Cell-wise merge on ``grid`` of (pick_order, grid, values) chips sorted by pick order.
 
     ``last``: the valid value of the greatest pick order wins; ``first``: the least.
     """
     if order not in ("last", "first"):
         raise ValueError(f"unknown mosaic order {order!r}")
     ordered = stack if order == "last" else F.reverse(stack)
-    empty = F.transform(F.sequence(F.lit(1), cells), lambda _: F.lit(None).cast("float"))
+    empty = F.array_repeat(F.lit(None).cast("float"), grid["width"] * grid["height"])
     return F.aggregate(ordered, empty,
-                       lambda acc, s: F.zip_with(acc, s["values"], lambda a, b: F.coalesce(b, a)))
+                       lambda acc, s: F.zip_with(acc, on_grid(s, grid), lambda a, b: F.coalesce(b, a)))
 
 
 def raster_mosaic(chips: DataFrame, order: str = "last") -> DataFrame:
     """Merge a request's chips; per cell the valid value of the last (or first) pick wins.
 
-    Requests whose chips differ in projection or grid are left out.
+    The result lies on the grid of the last pick. Requests whose chips differ in
+    projection are left out.
     """
-    grid = F.struct("epsg", "x0", "y0", "dx", "width", "height")
     key = ["site_code", "date"] + (["band"] if "band" in chips.columns else [])
     g = chips.groupBy(*key).agg(
-        F.array_distinct(F.collect_list(grid)).alias("grids"),
-        F.array_sort(F.collect_list(F.struct("pick_order", "values"))).alias("stack"))
-    g = g.filter(F.size("grids") == 1).withColumn("g", F.col("grids")[0])
-    merged = merge_stack(F.col("stack"), F.col("g.width") * F.col("g.height"), order)
-    return g.select(*key, "g.*", merged.alias("values"))
+        F.size(F.collect_set("epsg")).alias("zones"),
+        F.array_sort(F.collect_list(F.struct("pick_order", chip_grid().alias("grid"), "values"))).alias("stack"))
+    g = g.filter("zones = 1").withColumn("g", F.element_at("stack", -1)["grid"])
+    return g.select(*key, "g.*", merge_stack(F.col("stack"), F.col("g"), order).alias("values"))
 
 
 def raster_resample(blocks: DataFrame, target_m: int) -> DataFrame:
@@ -288,6 +322,27 @@ def border_clean(tci: DataFrame, dark_max: int = 15) -> DataFrame:
                         keep("green").alias("green"), keep("blue").alias("blue"))
 
 
+def warp_cells(values: np.ndarray, epsg: int, x0: float, y0: float, dx: float, width: int, height: int,
+               mx0: float, my1: float, cell: float, mw: int, mh: int) -> np.ndarray:
+    """Row-major values of a UTM chip at the cell centres of a Web Mercator grid; NaN outside."""
+    lon = geo.mercator_lon(mx0 + (np.arange(mw) + 0.5) * cell, np)
+    lat = geo.mercator_lat(my1 - (np.arange(mh) + 0.5) * cell, np)
+    east, north = geo.utm_forward(lon[None, :], lat[:, None], epsg, np)
+    j, i = np.floor((east - x0) / dx).astype(np.int64), np.floor((y0 - north) / dx).astype(np.int64)
+    inside = (j >= 0) & (j < width) & (i >= 0) & (i < height)
+    out = np.full((mh, mw), np.nan, dtype=np.float32)
+    out[inside] = values[i[inside] * width + j[inside]]
+    return out.ravel()
+
+
+@F.arrow_udf(T.ArrayType(T.FloatType()))
+def _warped(values: pa.Array, epsg: pa.Array, x0: pa.Array, y0: pa.Array, dx: pa.Array, width: pa.Array,
+            height: pa.Array, mx0: pa.Array, my1: pa.Array, cell: pa.Array, mw: pa.Array, mh: pa.Array) -> pa.Array:
+    grids = zip(*(c.to_pylist() for c in (epsg, x0, y0, dx, width, height, mx0, my1, cell, mw, mh)), strict=True)
+    return _list_column([warp_cells(v.values.to_numpy(zero_copy_only=False), *g)
+                         for v, g in zip(values, grids, strict=True)], pa.float32(), np.isnan)
+
+
 def raster_reproject(chips: DataFrame, boxes: DataFrame, resolution_m: float = 10.0) -> DataFrame:
     """Warp UTM chips onto a Web Mercator grid covering each request's search box.
 
@@ -306,16 +361,8 @@ def raster_reproject(chips: DataFrame, boxes: DataFrame, resolution_m: float = 1
                  F.ceil((mx1 - mx0) / cs).cast("int").alias("mw"),
                  F.ceil((my1 - my0) / cs).cast("int").alias("mh"))
 
-    def cell(k):
-        x = F.col("mx0") + (k % F.col("mw") + F.lit(0.5)) * F.col("mcs")
-        y = F.col("my1") - (F.floor(k / F.col("mw")) + F.lit(0.5)) * F.col("mcs")
-        e, n = geo.utm_forward(geo.mercator_lon(x), geo.mercator_lat(y), F.col("epsg"))
-        jj = F.floor((e - F.col("x0")) / F.col("dx"))
-        ii = F.floor((F.col("y0") - n) / F.col("dx"))
-        inside = (jj >= 0) & (jj < F.col("width")) & (ii >= 0) & (ii < F.col("height"))
-        return F.when(inside, F.try_element_at(F.col("values"), (ii * F.col("width") + jj + 1).cast("int")))
-
-    j = j.withColumn("_values", F.transform(F.sequence(F.lit(0), F.col("mw") * F.col("mh") - 1), cell))
+    j = j.withColumn("_values", _warped("values", "epsg", "x0", "y0", "dx", "width", "height",
+                                        "mx0", "my1", "mcs", "mw", "mh"))
     return j.select(
         "site_code", "date", F.lit(3857).alias("epsg"), F.col("mx0").alias("x0"),
         F.col("my1").alias("y0"), F.col("mcs").alias("dx"), F.col("mw").alias("width"),

@@ -1,6 +1,8 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from littoral.functions import geo
 from littoral.operators import indices as I
 from littoral.operators import raster as R
 
@@ -114,3 +116,43 @@ def test_gap_interpolation_worked_case(spark):
                                   "site_code string, date date, width int, height int, values array<float>")
     got = {r.date: r["values"][0] for r in gap_interpolate(chips, status).collect()}
     assert got == {days[2]: pytest.approx(2.0), days[3]: pytest.approx(3.0)}
+
+
+def test_crop_beside_the_stored_blocks_is_all_null(spark):
+    blocks = block_rows(spark, [1, 2, 3, 4], 2, 2, x0=500000.0, y0=1000.0)
+    pairs = spark.createDataFrame(
+        [("a", "2020-01-01", "u", "B08", 10, 9.01, 0.001, 9.011, 0.002),
+         ("a", "2020-01-01", "no blocks", "B08", 10, 9.01, 0.001, 9.011, 0.002)],
+        "site_code string, date string, scene_id string, band string, read_m int, "
+        "xmin double, ymin double, xmax double, ymax double")
+    (chip,) = R.raster_crop(pairs, blocks).collect()
+    assert chip.scene_id == "u" and chip["values"] == [None] * (chip.width * chip.height)
+
+
+def test_mosaic_moves_chips_to_the_grid_of_the_last_pick(spark):
+    chips = spark.createDataFrame(
+        [("a", "d", 32632, 0.0, 10.0, 10.0, 2, 1, 1, [1.0, 2.0]),
+         ("a", "d", 32632, 10.0, 10.0, 10.0, 2, 1, 2, [None, 7.0]),
+         ("two zones", "d", 32632, 0.0, 10.0, 10.0, 1, 1, 1, [1.0]),
+         ("two zones", "d", 32633, 0.0, 10.0, 10.0, 1, 1, 2, [1.0])],
+        "site_code string, date string, epsg int, x0 double, y0 double, dx double, width int, height int, "
+        "pick_order int, values array<float>")
+    (merged,) = R.raster_mosaic(chips).collect()
+    assert (merged.site_code, merged.x0, merged["values"]) == ("a", 10.0, [2.0, 7.0])
+
+
+def test_utm_of_known_points(spark):
+    # On the equator, a point 3 degrees from the central meridian lies 333978.56 m from it.
+    lon, lat = np.array([9.0, 12.0, 6.0]), np.zeros(3)
+    east, north = geo.utm_forward(lon, lat, 32632, np)
+    assert east == pytest.approx([500000, 833978.56, 166021.44], abs=0.01) and north == pytest.approx([0, 0, 0])
+    point = spark.range(1).select(F.struct(*geo.utm_forward(F.lit(10.5), F.lit(55.2), F.lit(32632)))).first()[0]
+    assert tuple(point) == pytest.approx(geo.utm_forward(10.5, 55.2, 32632, np), abs=1e-6)
+
+
+def test_warp_takes_the_chip_cell_under_each_centre():
+    # Kilometre cells on both sides of the central meridian, seen in half-kilometre Mercator cells.
+    middle = geo.EARTH_RADIUS_M * np.radians(9.0)
+    cells = R.warp_cells(np.array([1, 2, 3, 4], np.float32), 32632, 499000.0, 2000.0, 1000.0, 2, 2,
+                         middle - 1500, 1000.0, 500.0, 6, 1)
+    np.testing.assert_array_equal(cells, [np.nan, 3, 3, 4, 4, np.nan])
