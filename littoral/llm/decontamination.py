@@ -11,6 +11,8 @@
    the item must hold most of the item, or half of the item and most of its
    answer, so that paraphrases count, too.
 
+Case and the punctuation around a word do not count, in documents and items alike.
+
 The vocabulary is that of the benchmark. All other words are orthogonal to every
 item; they only lengthen a stretch's vector. So the model grows with the
 benchmark, which is the query set, and never with the corpus.
@@ -80,7 +82,7 @@ def number_words(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
 
 def _word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, at = texts.byte_view(column)
-    starts, ends = texts.word_borders(data, at)
+    starts, ends = texts.bare_words(data, *texts.word_borders(data, at))
     return texts.span_hashes(data, starts, ends), texts.words_per_text(starts, at)
 
 
@@ -268,10 +270,10 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str =
     and may have an ``answer``. Clean, empty and null texts give no row, and
     neither do items without text. Other columns are not read.
     """
-    answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None)
+    answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = Benchmark.of([tuple(r) for r in benchmark.select(
-        item_col, F.col("text").cast("string"), answer.alias("answer")).collect()])
-    plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+        item_col, F.lower(F.col("text").cast("string")), F.lower(answer).alias("answer")).collect()])
+    plain = docs.select(F.col(id_col).alias("id"), F.lower(F.col(text_col).cast("string")).alias("text"))
     schema = (f"id {docs.schema[id_col].dataType.simpleString()}, "
               f"item {benchmark.schema[item_col].dataType.simpleString()}, share double, word_at bigint")
     if not items.ids:

@@ -6,6 +6,8 @@ strings, so a pass over a text column costs a few nanoseconds a byte.
 
 from __future__ import annotations
 
+import string
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +21,10 @@ HASH_BLOCK = 1_000_000
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+# Punctuation by code point, with all ASCII signs that are neither letter nor digit.
+_IS_MARK = np.array([unicodedata.category(chr(c))[0] == "P" for c in range(1 << 16)])
+_IS_MARK[[ord(c) for c in string.punctuation]] = True
+
 # An odd multiplier has an inverse modulo 2**64, so a hash can be shifted to position 0.
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -73,6 +79,36 @@ def word_borders(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.flatnonzero(first & inside), np.flatnonzero(last & inside) + 1
 
 
+def mark_bytes(data: np.ndarray) -> np.ndarray:
+    """Whether each byte of UTF-8 text belongs to a punctuation mark."""
+    out = np.where(data < 128, _IS_MARK[data], False)
+    for length, lead, stop in ((2, 0xC0, 0xE0), (3, 0xE0, 0xF0)):
+        at = np.flatnonzero((data >= lead) & (data < stop))
+        at = at[at + length <= len(data)]
+        point = data[at].astype(np.int64) - lead
+        for j in range(1, length):
+            point = point << 6 | data[at + j] & 63
+        at = at[_IS_MARK[point]]
+        for j in range(length):
+            out[at + j] = True
+    return out
+
+
+def bare_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same words without the punctuation around them; one of punctuation alone stays whole."""
+    if len(starts) == 0:
+        return starts, ends
+    marks = mark_bytes(data)
+    touched = np.flatnonzero(marks[starts] | marks[ends - 1])
+    plain = np.flatnonzero(~marks)
+    first, after = np.searchsorted(plain, starts[touched]), np.searchsorted(plain, ends[touched])
+    some = after > first
+    starts, ends = starts.copy(), ends.copy()
+    starts[touched[some]] = plain[first[some]]
+    ends[touched[some]] = plain[after[some] - 1] + 1
+    return starts, ends
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values so that every bit depends on all input bits (splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

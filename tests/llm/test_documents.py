@@ -86,6 +86,18 @@ def test_verbatim_and_paraphrased_items_are_found(spark):
     assert decontamination.contaminated_documents(docs.limit(0), bench).count() == 0
 
 
+def test_items_in_other_case_and_punctuation_are_found(spark):
+    """The items are made up; É and Ñ need more than ASCII lower case."""
+    items = [" ".join(f"{w}é" if i % 2 else f"ñ{w}" for i, w in enumerate(words(24))) + "." for _ in range(4)]
+    texts = [" ".join(words(60) + [items[0].upper()] + words(60)),
+             " ".join(words(60) + [f"«{w}»," for w in items[1].split()] + words(60)),
+             *(" ".join(words(200)) for _ in range(20))]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = decontamination.contaminated_documents(docs, bench).collect()
+    assert {(r.doc_id, r.item_id, r.share) for r in found} == {(0, 0, 1.0), (1, 1, 1.0)}
+
+
 def test_common_subsequence():
     masks = {1: 0b0001, 2: 0b1010, 3: 0b0100}
     assert decontamination.common_subsequence(masks, 4, [2, 9, 3, 1, 2]) == 3
