@@ -6,7 +6,8 @@
    part of the matrix with a random test matrix and back, Spark adds up the
    products, and the driver factors their small sum (a Nystrom approximation).
 2. A second pass folds every stretch of a document into that space and compares
-   it with the items as long as itself by cosine.
+   it with the items as long as itself by cosine. Each item has a limit of its
+   own: what is left of its cosine in the loosest paraphrase that step 3 accepts.
 3. Candidates are checked on their words: the longest common subsequence with
    the item must hold most of the item, or half of the item and most of its
    answer, so that paraphrases count, too.
@@ -38,11 +39,13 @@ RANK = 48
 OVERSAMPLING = 16
 SEED = 7
 
-MIN_COSINE = 0.45
 VERBATIM_SHARE = 0.8
 PARAPHRASE_SHARE = 0.5
 ANSWER_SHARE = 0.75
 
+# Standard deviations by which a stretch may fall below the cosine expected of a paraphrase.
+SPREAD = 4.0
+
 _BLOCKS_AT_ONCE = 40_000
 
 
@@ -201,19 +204,39 @@ class Matcher:
         queries = np.array([self.vectors[w].sum(axis=0) for w in benchmark.words])
         self.queries = queries / (np.linalg.norm(queries, axis=1, keepdims=True) + 1e-9)
         self.lengths = np.array([len(w) for w in benchmark.words])
-        self.has = np.zeros((len(self.lengths), benchmark.other + 2), dtype=bool)
-        for item, words in enumerate(benchmark.words):
-            self.has[item, words] = True
         self.masks = [_masks(w) for w in benchmark.words]
         self.answer_masks = [_masks(w) for w in benchmark.answers]
         # A stretch of so many blocks holds the item wherever it starts in the first.
         self.spans = -(-self.lengths // BLOCK_WORDS) + 1
+        # Whether an item has a word, for the items of each span.
+        self.has = {}
+        for span in np.unique(self.spans):
+            items = np.flatnonzero(self.spans == span)
+            self.has[span] = np.zeros((benchmark.other + 2, len(items)), dtype=np.int8)
+            for column, item in enumerate(items):
+                self.has[span][benchmark.words[item], column] = 1
+        self.limits = np.array([self._limit(*x) for x in zip(benchmark.words, self.queries, self.spans, strict=True)])
+
+    def _limit(self, words: np.ndarray, query: np.ndarray, span: int) -> float:
+        """Cosine with the item that a stretch keeps when only ``PARAPHRASE_SHARE`` of its words are left.
+
+        Which words are left is taken as random. All others in the stretch are
+        foreign: each adds a vector of length 1 in a random direction.
+        """
+        vectors = self.vectors[words]
+        share = np.ceil(PARAPHRASE_SHARE * len(words)) / len(words)
+        foreign = span * BLOCK_WORDS - share * len(words)
+        along = vectors @ query
+        chance = share * (1 - share)
+        spread = np.sqrt(chance * (along ** 2).sum() + foreign / max(1, len(query)))
+        length = np.sqrt(((share * vectors.sum(axis=0)) ** 2).sum() + chance * (vectors ** 2).sum() + foreign)
+        return float((share * along.sum() - SPREAD * spread) / length)
 
     def candidates(self, blocks: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         """First blocks, items and number of blocks of stretches that are close to an item.
 
         ``ends`` has the end of each block's text. Stretches whose words cannot
-        hold half of the item are left out.
+        hold ``PARAPHRASE_SHARE`` of the item are left out.
         """
         sums = np.cumsum(np.vstack([np.zeros(self.vectors.shape[1]), _block_sums(blocks, self.vectors)]),
                          axis=0, dtype=np.float64)
@@ -223,20 +246,21 @@ class Matcher:
             stop = np.minimum(np.arange(len(blocks)) + span, ends)
             found = (sums[stop] - sums[:-1]).astype(np.float32)
             length = np.sqrt((found ** 2).sum(axis=1) + others[stop] - others[:-1]) + 1e-9
-            near = found @ self.queries[items].T > MIN_COSINE * length[:, None]
+            near = found @ self.queries[items].T > self.limits[items] * length[:, None]
+            has, held = self.has[span], np.zeros((len(blocks) + 1, len(items)), dtype=np.int32)
+            for j in range(BLOCK_WORDS):
+                held[1:] += has[blocks[:, j]]
+            np.cumsum(held, axis=0, out=held)
+            near &= held[stop] - held[:-1] >= PARAPHRASE_SHARE * self.lengths[items]
             at, item = np.nonzero(near)
-            item = items[item]
-            held = np.zeros(len(at), dtype=np.int64)
-            for j in range(span):
-                inside = at + j < stop[at]
-                held[inside] += self.has[item[inside, None], blocks[at[inside] + j]].sum(axis=1)
-            enough = held >= PARAPHRASE_SHARE * self.lengths[item]
-            yield at[enough], item[enough], int(span)
+            yield at, items[item], int(span)
 
     def share(self, words: list[int], item: int) -> float:
         """Share of the item that the words hold in order; 0 if that does not count as a leak."""
-        length = int(self.lengths[item])
-        share = common_subsequence(self.masks[item], length, words) / length
+        length, masks = int(self.lengths[item]), self.masks[item]
+        if sum(masks[word].bit_count() for word in masks.keys() & words) < PARAPHRASE_SHARE * length:
+            return 0.0  # the item's words are not there, in whatever order
+        share = common_subsequence(masks, length, words) / length
         if share < VERBATIM_SHARE:
             answer = len(self.benchmark.answers[item])
             held = common_subsequence(self.answer_masks[item], answer, words)

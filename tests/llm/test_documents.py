@@ -3,6 +3,9 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+
 from littoral.llm import chat_format, decontamination, html_wrappers, near_duplicates
 
 RNG = random.Random(8)
@@ -98,6 +101,23 @@ def test_items_in_other_case_and_punctuation_are_found(spark):
     assert {(r.doc_id, r.item_id, r.share) for r in found} == {(0, 0, 1.0), (1, 1, 1.0)}
 
 
+def test_no_short_paraphrase_is_lost():
+    """Of made-up items of 16 to 20 words, half is replaced outside the answer; all count as leaks."""
+    rng = np.random.default_rng(4)
+    items = [words(RNG.randint(12, 16)) + words(4) for _ in range(200)]
+    bench = decontamination.Benchmark.of([(i, " ".join(w), " ".join(w[-4:])) for i, w in enumerate(items)])
+    vectors = rng.standard_normal((bench.other, decontamination.RANK))
+    vectors *= rng.gamma(1.0, 1.0, (bench.other, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    texts = []
+    for item in items:
+        changed = list(item)
+        for place in RNG.sample(range(len(item) - 4), len(item) // 2):
+            changed[place] = "changed"
+        texts.append(" ".join(words(RNG.randint(20, 40)) + changed + words(30)))
+    found = decontamination.Matcher(bench, vectors).matches(pa.array(texts))
+    assert set(found) == {(i, i) for i in range(200)}
+
+
 def test_common_subsequence():
     masks = {1: 0b0001, 2: 0b1010, 3: 0b0100}
     assert decontamination.common_subsequence(masks, 4, [2, 9, 3, 1, 2]) == 3
