@@ -36,8 +36,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def drop_rule_breakers(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop short, repetitive and boilerplate documents."""
-    return without(docs, quality_rules.judge_quality(docs).filter("not kept"))
+    """Drop short, repetitive and boilerplate documents, and the boilerplate lines of all others."""
+    return quality_rules.clean_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

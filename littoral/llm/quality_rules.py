@@ -25,6 +25,8 @@ LINE_SHARE = 0.02
 # A document is depleted when boilerplate lines held more than this share of its characters.
 MAX_REMOVED_SHARE = 0.7
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
 _SPACE = "[\\x20\\x09-\\x0D]"
 _SPACES = " \t\n\x0b\x0c\r"
 _SYMBOLS = "#*$%&|<>"
@@ -57,23 +59,32 @@ def _covered(places: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(places, lambda p: F.array(p, p + 1, p + 2)))))
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.md5(text))
+
+
+def _line_key(line: Column) -> Column:
+    """Hash of a normalised line; null without a letter or digit, as brackets and rules are no boilerplate."""
+    return F.when(line.rlike("[\\p{L}\\p{N}]"), F.xxhash64(F.lower(F.trim(line))))
+
+
 def text_measures(docs: DataFrame) -> DataFrame:
-    """id, host, digest of the text, the counts of the rules, and the lines, from id, host and text."""
+    """host, digest of the text, the counts of the rules, and the lines, from host and text."""
     text = F.coalesce("text", F.lit(""))
     parts = docs.select(
-        "id", F.coalesce("host", F.lit("")).alias("host"), text.alias("text"),
+        "host", text.alias("text"),
         F.array_remove(F.split(text, f"{_SPACE}+"), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE[1:]}")).alias("lines"))
     runs = parts.select(
-        "id", "host", F.unhex(F.md5("text")).alias("digest"), F.size("words").cast("bigint").alias("n_words"),
+        "host", _digest(F.col("text")).alias("digest"), F.size("words").cast("bigint").alias("n_words"),
         F.translate("text", _SPACES, "").alias("solid"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.transform("lines", lambda line: F.struct(
-            F.xxhash64(F.lower(F.trim(line))).alias("line"), F.length(line).alias("chars"))).alias("lines"),
+            _line_key(line).alias("line"), F.length(line).alias("chars"))).alias("lines"),
         F.when(F.size("words") > 2, F.slice(_run_hashes(F.col("words")), F.lit(1), F.size("words") - 2))
         .otherwise(F.array().cast("array<bigint>")).alias("runs"))
     return runs.select(
-        "id", "host", "digest", "n_words", F.length("solid").cast("bigint").alias("word_chars"),
+        "host", "digest", "n_words", F.length("solid").cast("bigint").alias("word_chars"),
         (F.length("solid") - F.length(F.translate("solid", _SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
         "n_dup_lines",
         F.when(F.size(F.array_distinct("runs")) == F.size("runs"), 0)
@@ -82,7 +93,9 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 def removed_characters(measured: DataFrame) -> DataFrame:
-    """host, digest, chars and removed: characters of each distinct text and of its boilerplate lines.
+    """host, digest, chars, removed and boilerplate of each distinct text that has lines.
+
+    These are its characters, those of its boilerplate lines, and the keys of these lines.
 
     Equal texts of a host are one document, so copies do not make their own
     lines common. One document keeps each boilerplate line: of many near copies
@@ -95,32 +108,61 @@ def removed_characters(measured: DataFrame) -> DataFrame:
     common = (lines.groupBy("host", "line").agg(F.count("*").alias("n"), F.min("digest").alias("keeper"))
               .filter(F.col("n") >= LINE_DOCUMENTS).join(sizes, "host")
               .filter(F.col("n") >= LINE_SHARE * F.col("documents")).select("host", "line", "keeper"))
+    goes = F.col("digest") != F.col("keeper")
     return (lines.join(common, ["host", "line"], "left").groupBy("host", "digest")
-            .agg(F.sum("chars").alias("chars"),
-                 F.sum(F.when(F.col("digest") != F.col("keeper"), F.col("chars")).otherwise(0)).alias("removed")))
+            .agg(F.sum("chars").alias("chars"), F.sum(F.when(goes, F.col("chars")).otherwise(0)).alias("removed"),
+                 F.collect_list(F.when(goes, F.col("line"))).alias("boilerplate")))
 
 
-def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  host_col: str = "source") -> DataFrame:
-    """Counts and verdict of each document, one row per input row.
+def without_lines(text: Column, removed: Column) -> Column:
+    """The text without the lines whose keys are in ``removed``, an array or null."""
+    rest = F.filter(F.split(text, "\n"), lambda line: F.coalesce(~F.array_contains(removed, _line_key(line)), F.lit(True)))
+    return F.when(F.size(removed) > 0, F.array_join(rest, "\n")).otherwise(text)
 
-    Returns ``id_col``, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, removed_share and kept. A null text counts as
-    empty and fails; a null host is a host of its own. Other columns are not read.
+
+def _judged(docs: DataFrame, columns: list[str], text_col: str, host_col: str) -> DataFrame:
+    """``columns`` of each row as the struct ``row``, its text without boilerplate lines, counts and verdict.
+
+    All counts follow from host and text, so copies share one row of counts.
     """
     work = Workspace(docs.sparkSession, "quality_rules")
-    measured = work.save(text_measures(docs.select(
-        F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
-        F.col(host_col).cast("string").alias("host"))))
+    rows = docs.select(F.struct(*columns).alias("row"), F.col(text_col).cast("string").alias("text"),
+                       F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"))
+    measured = work.save(text_measures(rows))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     share = F.coalesce(F.col("removed") / F.col("chars"), F.lit(0.0))
-    return (measured.drop("lines").join(removed_characters(measured), ["host", "digest"], "left")
-            .select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                    "n_repeat_words", failed.alias("base_failed"), share.alias("removed_share"),
-                    (~failed & (share <= MAX_REMOVED_SHARE)).alias("kept")))
+    verdicts = work.save(
+        measured.drop("lines").dropDuplicates(["host", "digest"])
+        .join(removed_characters(measured), ["host", "digest"], "left")
+        .select("host", "digest", *COUNTS, failed.alias("base_failed"), share.alias("removed_share"),
+                (~failed & (share <= MAX_REMOVED_SHARE)).alias("kept"), "boilerplate"))
+    return (rows.withColumn("digest", _digest(F.coalesce("text", F.lit(""))))
+            .join(verdicts, ["host", "digest"], "left")
+            .withColumn("text", without_lines(F.col("text"), F.col("boilerplate"))))
+
+
+def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  host_col: str = "source") -> DataFrame:
+    """Counts, verdict and cleaned text of each document, one row per input row.
+
+    Returns ``id_col``, n_words, word_chars, n_symbols, n_dup_lines,
+    n_repeat_words, base_failed, removed_share, kept and ``text_col`` without its
+    boilerplate lines; the counts are those of the whole text. A null text counts as
+    empty and fails; a null host is a host of its own. Other columns are not read.
+    """
+    return _judged(docs, [id_col], text_col, host_col).select(
+        F.col("row")[id_col].alias(id_col), *COUNTS, "base_failed", "removed_share", "kept",
+        F.col("text").alias(text_col))
+
+
+def clean_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """The documents that pass the rules, with all their columns and without boilerplate lines."""
+    others = [c for c in docs.columns if c != text_col]
+    return _judged(docs, others, text_col, host_col).filter("kept").select(
+        *[F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def judge_quality_query(spark: SparkSession, tables: str) -> DataFrame:
-    """Counts and verdict of every document; its source is its host."""
+    """Counts, verdict and cleaned text of every document; its source is its host."""
     return judge_quality(read_table(spark, tables, "documents"))

@@ -50,6 +50,19 @@ def test_boilerplate_documents_go_and_copies_stay(spark):
     assert len(kept & set(range(20))) == 1, "one document keeps the common line"
 
 
+def test_texts_lose_their_boilerplate_lines(spark):
+    own = [words(60) for _ in range(12)]
+    rows = [(i, "s", f"{{\n{text}\n\n  All Rights reserved\n}}\n", "x") for i, text in enumerate(own)]
+    docs = spark.createDataFrame([*rows, (None, "s", rows[0][2], "y"), (50, "s", None, "z")], SCHEMA)
+    judged = quality_rules.judge_quality(docs).collect()
+    cleaned = {f"{{\n{text}\n\n}}\n" for text in own}
+    assert len(judged) == 14 and sum("Rights" in (r.text or "") for r in judged) in (1, 2), "one text keeps the line"
+    assert len({r.text for r in judged} & cleaned) == 11
+    passed = quality_rules.clean_documents(docs)
+    assert passed.columns == docs.columns and passed.count() == 13
+    assert {r.text for r in passed.collect()} == {r.text for r in judged if r.kept}
+
+
 def test_languages(spark):
     rows = [(i, ("one", "two")[i % 2], words(30, "abcdefg" if i % 2 else "tuvwxyz"), "x") for i in range(80)]
     docs = spark.createDataFrame([*rows, (100, None, None, None), (101, None, "12 %", None)], SCHEMA)
