@@ -64,7 +64,7 @@ class Node:
         words = set(re.split(r"[^a-z]+", names.lower())) if names else ()
         self.tag = tag
         self.label = f"{tag} {names}" if names else tag
-        self.outside = tag in OUTSIDE or not OUTSIDE_WORDS.isdisjoint(words)
+        self.outside = tag in OUTSIDE or tag not in ("html", "body") and not OUTSIDE_WORDS.isdisjoint(words)
         self.children: list[Node] = []
         self.content: list[str | Node] = []
 
@@ -151,6 +151,17 @@ def nodes_of(tree: Node) -> list[Node]:
     return out
 
 
+def mostly_in(nodes: list[Node], chars: dict[int, int]) -> set[int]:
+    """Ids of the elements that hold more than half of the text, given each element's own characters.
+
+    Such an element is no menu or the like, whatever its name says (``no-sidebar``, ``has-header``).
+    """
+    held = {}
+    for node in reversed(nodes):
+        held[id(node)] = chars.get(id(node), 0) + sum(held[id(child)] for child in node.children)
+    return {key for key, amount in held.items() if 2 * amount > held[id(nodes[0])]}
+
+
 def text_of(node: Node, template: set[int]) -> str:
     """Text of an element without elements outside articles and without template texts.
 
@@ -193,21 +204,23 @@ def induce(reference: str, slots: list[dict], pages: int) -> tuple[int, list[int
     template = [s["place"] for s in slots if s["same"] >= max(TEMPLATE_PAGES, TEMPLATE_SHARE * pages)
                 and nodes[s["place"]].tag not in INLINE]  # an inline text belongs to its block
     varying = {s["place"]: s["chars"] for s in slots if s["place"] not in set(template)}
+    main = mostly_in(nodes, {id(nodes[place]): chars for place, chars in varying.items()})
+    outside = {id(n) for n in nodes if n.outside} - main
 
     def weight(node: Node) -> int:
         todo, total = [node], 0
         while todo:
             item = todo.pop()
-            if not item.outside or item is tree:
+            if id(item) not in outside:
                 total += varying.get(places[id(item)], 0)
                 todo += item.children
         return total
 
-    articles = [n for n in nodes if n.tag in ARTICLE and not n.outside]
+    articles = [n for n in nodes if n.tag in ARTICLE and id(n) not in outside]
     if articles:
         return places[id(max(articles, key=weight))], template
     best, least = tree, 0.9 * weight(tree)
-    while heavy := [n for n in best.children if n.tag in CONTAINERS and not n.outside and weight(n) >= max(least, 1)]:
+    while heavy := [n for n in best.children if n.tag in CONTAINERS and id(n) not in outside and weight(n) >= max(least, 1)]:
         best = heavy[0]
     return places[id(best)], template
 
@@ -220,10 +233,16 @@ def extract(page: str, reference: str, root: int, template: list[int]) -> str:
     """
     tree, places = _reference(reference)
     own = parse(page)
-    partner = {places[id(theirs)]: ours for ours, theirs in match_trees(own, tree)[1]}
+    pairs = match_trees(own, tree)[1]
     fixed = set(template)
-    same = {id(ours) for place, ours in partner.items() if place in fixed}
-    node = partner.get(root) or next((n for n in nodes_of(own) if n.tag in ARTICLE), own)
+    same = {id(ours) for ours, theirs in pairs
+            if places[id(theirs)] in fixed and ours.own_text() == theirs.own_text()}
+    nodes = nodes_of(own)
+    main = mostly_in(nodes, {id(n): len(n.own_text()) for n in nodes if id(n) not in same})
+    for n in nodes:
+        n.outside = n.outside and id(n) not in main
+    node = (next((ours for ours, theirs in pairs if places[id(theirs)] == root), None)
+            or next((n for n in nodes if n.tag in ARTICLE), own))
     return text_of(node, same if node.tag not in ARTICLE else set())
 
 
@@ -255,7 +274,7 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
                  pa.array([same[k] for k in chars], pa.int64()), pa.array(list(chars.values()), pa.int64())],
                 names=["host", "place", "same", "chars"])
 
-    slots = (filled.join(references, "host")
+    slots = (filled.dropDuplicates(["host", "digest"]).join(references, "host")
              .select("host", "text", "reference")
              .mapInArrow(count, "host string, place bigint, same bigint, chars bigint")
              .groupBy("host", "place").agg(F.sum("same").alias("same"), F.sum("chars").alias("chars"))

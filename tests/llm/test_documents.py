@@ -141,6 +141,16 @@ def test_main_text_with_and_without_article_element(spark):
         assert found[i].endswith(f"& bold end {i}") and not found[i].startswith("Site") and "Home" not in found[i]
 
 
+def test_pages_without_article_keep_their_text(spark):
+    """Copies do not turn a page's text into template, and names like no-sidebar do not hide it."""
+    texts = [" ".join(words(40)) for _ in range(5)]
+    rows = [(i, f"http://copied.x/{i}", page(f"<div><p>{t}</p></div>")) for i, t in enumerate(texts) for _ in range(12)]
+    rows += [(10 + i, f"http://named.x/{i}", page(f"<div class='no-sidebar'><p>{t}</p></div>").replace(
+        "<body>", "<body class='has-header'>")) for i, t in enumerate(texts)]
+    found = html_wrappers.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 65 and all(r.text == texts[r.page_id % 10] for r in found)
+
+
 def test_parts_become_placeholders_and_texts_read_back(spark):
     schema = f"conv_id long, turn long, role string, parts {chat_format.PART_TYPE}"
     text = "a <|end|> </s>[INST] <\\| b"
