@@ -18,9 +18,8 @@ from littoral.tables import read_table
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-# A line is boilerplate from so many distinct documents of a host on, and from this share of them.
+# A line is boilerplate from so many distinct documents of a host on, however large the host is.
 LINE_DOCUMENTS = 10
-LINE_SHARE = 0.02
 
 # A document is depleted when boilerplate lines held more than this share of its characters.
 MAX_REMOVED_SHARE = 0.7
@@ -104,10 +103,8 @@ def removed_characters(measured: DataFrame) -> DataFrame:
     contents = measured.select("host", "digest", "lines").dropDuplicates(["host", "digest"])
     lines = contents.select("host", "digest", F.explode("lines").alias("one")).select("host", "digest", "one.*")
     lines = lines.groupBy("host", "digest", "line").agg(F.sum("chars").alias("chars"))
-    sizes = contents.groupBy("host").agg(F.count("*").alias("documents"))
     common = (lines.groupBy("host", "line").agg(F.count("*").alias("n"), F.min("digest").alias("keeper"))
-              .filter(F.col("n") >= LINE_DOCUMENTS).join(sizes, "host")
-              .filter(F.col("n") >= LINE_SHARE * F.col("documents")).select("host", "line", "keeper"))
+              .filter(F.col("n") >= LINE_DOCUMENTS).select("host", "line", "keeper"))
     goes = F.col("digest") != F.col("keeper")
     return (lines.join(common, ["host", "line"], "left").groupBy("host", "digest")
             .agg(F.sum("chars").alias("chars"), F.sum(F.when(goes, F.col("chars")).otherwise(0)).alias("removed"),

@@ -63,6 +63,14 @@ def test_texts_lose_their_boilerplate_lines(spark):
     assert {r.text for r in passed.collect()} == {r.text for r in judged if r.kept}
 
 
+def test_a_passage_is_as_common_in_a_large_host_as_in_a_small_one(spark):
+    passage = words(20)
+    rows = [(i, host, f"{words(60)}\n{passage}" if i < 12 else words(60), "x")
+            for host, size in (("small", 20), ("large", 900)) for i in range(size)]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, SCHEMA)).filter("removed_share > 0")
+    assert judged.count() == 2 * 11
+
+
 def test_languages(spark):
     rows = [(i, ("one", "two")[i % 2], words(30, "abcdefg" if i % 2 else "tuvwxyz"), "x") for i in range(80)]
     docs = spark.createDataFrame([*rows, (100, None, None, None), (101, None, "12 %", None)], SCHEMA)
