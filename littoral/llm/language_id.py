@@ -2,7 +2,7 @@
 
 A text is the average of the embeddings of its hashed byte pairs and triples. The
 embeddings and the softmax on top are trained together by stochastic gradient
-descent in NumPy, on a bounded sample of labelled texts. A fifth of the sample
+descent in NumPy, on a bounded number of distinct texts of each language. A fifth of them
 calibrates the probabilities (one temperature) and the limit below which a
 prediction is rejected.
 """
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from littoral.llm import texts
@@ -24,8 +24,8 @@ BUCKET_BITS = 12
 DIMENSIONS = 16
 UNDETERMINED = "und"
 
-# Labelled texts that teach the model, at most; more do not help with a few languages.
-SAMPLE_TEXTS = 3_000
+# Distinct texts of each language that teach the model, at most.
+LANGUAGE_TEXTS = 600
 EPOCHS = 30
 BATCH = 32
 RATE = 0.1
@@ -76,15 +76,17 @@ class LanguageModel:
 
     @classmethod
     def train(cls, shares: np.ndarray, languages: list[str], reject_share: float) -> LanguageModel:
-        """Fit on four fifths of the rows and calibrate on the rest.
+        """Fit on four fifths of each language's rows and calibrate on the rest.
 
+        A language with fewer than five rows is learnt from all of them.
         ``least`` is set so that this share of right answers would be rejected.
         """
         names = sorted(set(languages))
         target = np.eye(len(names), dtype=np.float32)[np.searchsorted(names, languages)]
         rng = np.random.default_rng(SEED)
         order = rng.permutation(len(shares))
-        fit, check = order[len(order) // 5:], order[:len(order) // 5]
+        seen = np.cumsum(target[order], axis=0)[np.arange(len(order)), target[order].argmax(axis=1)]
+        fit, check = order[seen % 5 != 0], order[seen % 5 == 0]
         embedding = rng.normal(0, 0.1, (shares.shape[1], DIMENSIONS)).astype(np.float32)
         layer = rng.normal(0, 0.1, (DIMENSIONS, len(names))).astype(np.float32)
         bias = np.zeros(len(names), dtype=np.float32)
@@ -114,8 +116,8 @@ def predict_languages(docs: DataFrame, labelled: DataFrame, reject_share: float
     """``id_col``, lang_pred and score (a calibrated probability) of each text.
 
     ``labelled`` has ``text_col`` and lang; rows without a language do not
-    count. At most ``SAMPLE_TEXTS`` of its texts, chosen by their hash, teach the
-    model. The answer is ``und`` for a null text and for one without a letter
+    count. At most ``LANGUAGE_TEXTS`` distinct texts of each language, chosen by
+    their hash, teach the model. The answer is ``und`` for a null text and for one without a letter
     (score 0), and for one whose probability lies below the limit that would
     reject ``reject_share`` of right answers; 0 rejects none. Without labelled
     texts all answers are ``und``. One row per input row; other columns are not read.
@@ -129,9 +131,14 @@ def predict_languages(docs: DataFrame, labelled: DataFrame, reject_share: float
                 [part.column(0), pa.array([row.tobytes() for row in shares], pa.binary())],
                 names=["lang", "shares"])
 
-    sample = (labelled.select(F.col("lang").cast("string"), F.col(text_col).cast("string").alias("text"))
-              .filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-              .orderBy(F.xxhash64("text"), "lang").limit(SAMPLE_TEXTS)
+    known = (labelled.select(F.col("lang").cast("string"), F.col(text_col).cast("string").alias("text"))
+             .filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+             .withColumn("key", F.xxhash64("text")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    chosen = (known.groupBy("key").agg(F.min("lang").alias("lang"))
+              .withColumn("place", place).filter(F.col("place") <= LANGUAGE_TEXTS).select("key", "lang"))
+    sample = (known.select("key", "text").join(F.broadcast(chosen), "key")
+              .groupBy("key", "lang").agg(F.min("text").alias("text")).orderBy("key").select("lang", "text")
               .mapInArrow(features, "lang string, shares binary").toPandas())
     kind = docs.schema[id_col].dataType.simpleString()
     plain = docs.select(F.col(id_col).alias("id"),

@@ -81,6 +81,16 @@ def test_languages(spark):
     assert {r.lang_pred for r in language_id.predict_languages(docs, taught.limit(0)).collect()} == {"und"}
 
 
+def test_rare_language_is_learnt_beside_copies(spark):
+    """One text is copied thousands of times; the rare language has six texts."""
+    rows = [("one", words(30, "abcdefg"))] * 4000 + [("one", words(30, "abcdefg")) for _ in range(700)]
+    rows += [("two", words(30, "hijklmn")) for _ in range(700)] + [("rare", words(30, "tuvwxyz")) for _ in range(6)]
+    docs = spark.createDataFrame([(0, words(30, "tuvwxyz")), (1, words(30, "hijklmn")), (2, words(30, "abcdefg"))],
+                                 "doc_id long, text string")
+    found = language_id.predict_languages(docs, spark.createDataFrame(rows, "lang string, text string"), reject_share=0)
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {0: "rare", 1: "two", 2: "one"}
+
+
 @pytest.mark.parametrize(("url", "host", "rule", "verdict"), [
     ("http://A.example.ORG/en/12?x", "a.example.org", "example.org/en/1", "block"),
     ("http://a.example.org/en/2", "a.example.org", "org/", "allow"),
