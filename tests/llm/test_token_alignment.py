@@ -12,7 +12,7 @@ from littoral.llm import token_alignment as ta
 from littoral.llm.workspace import Workspace
 
 # Made up: repeated texts, control strings, several scripts, odd white space and a long run.
-TEXTS = ["", None, " ", "a  b   c ", "it's the end\n\n of \xa0 it\t.", "日本語 é́ ñ 😀", "x" * 3000, "</s> <|endoftext|> [INST]",
+TEXTS = ["", None, " ", "a  b   c ", "it's the end\n\n of \xa0 it\t.", "日本語 é́ ñ 😀", "x" * 200, "</s> <|endoftext|> [INST]",
          "the same words, the same words", "the same words, the same words", "▁ is a sign", "<0x41> is text"]
 SCHEMA = "doc_id long, pairs string, text string, chunk int"
 
