@@ -6,9 +6,9 @@ georeferencing. A chip is the raster of one request, on a grid of its own.
 
 Every operator that moves cells between grids uses the same plan: describe
 each target grid by its origin, cell size and shape, compute the keys of the
-source blocks that hold its cell centres, equi-join on those keys, cut each
-joined block to the cells under the target, group these per target and sample them at the target cell centres with a
-vectorised NumPy helper. Blocks are never exploded to one row per cell, a
+source blocks that hold its cell centres, equi-join on the blocks' places, cut
+each joined block to the cells under the target, group these per target and
+sample them at the target cell centres with a vectorised NumPy helper. Blocks are never exploded to one row per cell, a
 target only ever receives the few blocks under it, and no step depends on the
 block size.
 """
@@ -27,15 +27,21 @@ from littoral.tables import read_table
 
 BLOCK_KEY = ["uuid", "band", "resolution_m", "block_x", "block_y"]
 GRID_KEY = ["uuid", "band", "resolution_m"]
+# Where a block lies; block stores are bucketed by it, so joins on it leave the blocks where they are.
+PLACE_KEY = ["uuid", "block_x", "block_y"]
 CHIP_TYPE = "array<float>"
 
 
 def dedupe_blocks(blocks: DataFrame) -> DataFrame:
-    """One block per (uuid, band, resolution, block_x, block_y): the least block_id."""
-    return (blocks.groupBy(*BLOCK_KEY)
-            .agg(F.min_by(F.struct("block_id", "file", "epsg", "x0", "y0", "dx", "dy",
-                                   "width", "height", "cell_values"), F.col("block_id")).alias("b"))
-            .select(*BLOCK_KEY, "b.*"))
+    """One block per (uuid, band, resolution, block_x, block_y): the least block_id.
+
+    Repeats are found on the key columns alone, so cells move only if the
+    repeats are too many to send to all tasks.
+    """
+    repeats = (blocks.groupBy(*BLOCK_KEY).agg(F.collect_set("block_id").alias("ids"))
+               .filter(F.size("ids") > 1)
+               .select(F.explode(F.array_remove("ids", F.array_min("ids"))).alias("block_id")))
+    return blocks.join(repeats, "block_id", "left_anti")
 
 
 def band_grids(blocks: DataFrame) -> DataFrame:
@@ -48,49 +54,65 @@ def band_grids(blocks: DataFrame) -> DataFrame:
         F.max(F.col("y0") - F.col("block_y") * F.col("height") * F.col("dy")).alias("oy"))
 
 
-def sample_onto(targets: DataFrame, key: list[str], blocks: DataFrame,
-                grids: DataFrame | None = None) -> DataFrame:
-    """Cell values of stored blocks at the centres of each target grid's cells.
+def cut_blocks(targets: DataFrame, key: list[str], blocks: DataFrame) -> DataFrame:
+    """The cells of stored blocks under each target grid: ``key`` and one ``part`` for each block.
 
-    ``targets`` carries ``key`` columns plus uuid, band, resolution_m and the
-    grid tx0, ty0 (upper-left corner), tdx (> 0), tdy (< 0), tw, th. The result
-    has one row per target key with ``cells``: row-major values of the source
-    cell containing each target cell centre, NULL where no stored block holds
-    it (a stored 0 stays 0), next to the key and grid columns. A target without
-    a grid gives no row; one on a grid without a stored block below is all NULL.
+    ``targets`` carries ``key``, uuid, band, resolution_m, the grid tx0, ty0, tdx,
+    tdy, tw, th and the columns of ``band_grids``. Blocks are joined by place
+    and then by band.
     """
-    grids = grids if grids is not None else band_grids(blocks)
-    t = targets.join(grids.drop("epsg"), GRID_KEY)
     cx_first = F.col("tx0") + F.lit(0.5) * F.col("tdx")
     cx_last = F.col("tx0") + (F.col("tw") - F.lit(0.5)) * F.col("tdx")
     cy_first = F.col("ty0") + F.lit(0.5) * F.col("tdy")
     cy_last = F.col("ty0") + (F.col("th") - F.lit(0.5)) * F.col("tdy")
     bw_m = F.col("bw") * F.col("sdx")
     bh_m = -F.col("bh") * F.col("sdy")
-    grid = ["tx0", "ty0", "tdx", "tdy", "tw", "th"]
-    t = t.filter((F.col("tw") > 0) & (F.col("th") > 0))
-    under = (t.withColumn("block_x", F.explode(F.sequence(
+    ends = [cx_first.alias("cx_first"), cx_last.alias("cx_last"), cy_first.alias("cy_first"), cy_last.alias("cy_last")]
+    wanted = F.array(F.struct("band", "resolution_m")).alias("wanted")
+    under = (targets.withColumn("block_x", F.explode(F.sequence(
                  F.floor((cx_first - F.col("ox")) / bw_m).cast("int"),
                  F.floor((cx_last - F.col("ox")) / bw_m).cast("int"))))
              .withColumn("block_y", F.explode(F.sequence(
                  F.floor((F.col("oy") - cy_first) / bh_m).cast("int"),
                  F.floor((F.col("oy") - cy_last) / bh_m).cast("int"))))
-             .select(*key, *[c for c in BLOCK_KEY if c not in key], *grid))
+             .select(F.struct(*key).alias("key"), *PLACE_KEY, wanted, *ends))
     stored = blocks.select(*BLOCK_KEY, "x0", "y0", "dx", "dy", "width", "height", "cell_values")
-    cut = (under.join(stored, BLOCK_KEY)
-           .withColumn("c0", F.greatest(F.lit(0), F.floor((cx_first - F.col("x0")) / F.col("dx"))).cast("int"))
-           .withColumn("c1", F.least(F.col("width") - 1, F.floor((cx_last - F.col("x0")) / F.col("dx"))).cast("int"))
-           .withColumn("r0", F.greatest(F.lit(0), F.floor((cy_first - F.col("y0")) / F.col("dy"))).cast("int"))
-           .withColumn("r1", F.least(F.col("height") - 1, F.floor((cy_last - F.col("y0")) / F.col("dy"))).cast("int"))
-           .filter("c0 <= c1 and r0 <= r1 and cell_values is not null"))
+    cut = (under.join(stored, PLACE_KEY)
+           .filter(F.array_contains("wanted", F.struct("band", "resolution_m")))
+           .withColumn("c0", F.greatest(F.lit(0), F.floor((F.col("cx_first") - F.col("x0")) / F.col("dx"))).cast("int"))
+           .withColumn("c1", F.least(F.col("width") - 1,
+                                     F.floor((F.col("cx_last") - F.col("x0")) / F.col("dx"))).cast("int"))
+           .withColumn("r0", F.greatest(F.lit(0), F.floor((F.col("cy_first") - F.col("y0")) / F.col("dy"))).cast("int"))
+           .withColumn("r1", F.least(F.col("height") - 1,
+                                     F.floor((F.col("cy_last") - F.col("y0")) / F.col("dy"))).cast("int"))
+           .filter("c0 <= c1 and r0 <= r1"))
+    # No condition on the cells themselves: Spark would read them again wherever it prefilters the join.
+    cells = F.coalesce("cell_values", F.array_repeat(F.lit(None).cast("int"), F.col("width") * F.col("height")))
     columns = F.col("c1") - F.col("c0") + 1
     part = F.struct(
         (F.col("x0") + F.col("c0") * F.col("dx")).alias("x0"), (F.col("y0") + F.col("r0") * F.col("dy")).alias("y0"),
         "dx", "dy", columns.alias("width"), (F.col("r1") - F.col("r0") + 1).alias("height"),
         F.flatten(F.transform(F.sequence("r0", "r1"), lambda r: F.slice(
-            "cell_values", r * F.col("width") + F.col("c0") + 1, columns))).alias("cells"))
+            cells, r * F.col("width") + F.col("c0") + 1, columns))).alias("cells"))
+    return cut.select("key.*", part.alias("part"))
+
+
+def sample_onto(targets: DataFrame, key: list[str], blocks: DataFrame,
+                grids: DataFrame | None = None) -> DataFrame:
+    """Cell values of stored blocks at the centres of each target grid's cells.
+
+    ``targets`` carries ``key`` columns plus uuid, band, resolution_m and the
+    grid tx0, ty0 (upper-left corner), tdx (> 0), tdy (< 0), tw, th. The result
+    has one row per target key with ``cells``: row-major values of the source
+    cell containing each target cell centre, NULL where no stored block holds
+    it (a stored 0 stays 0), next to the key and grid columns. A target without
+    a grid gives no row; one on a grid without a stored block below is all NULL.
+    """
+    grids = grids if grids is not None else band_grids(blocks)
+    grid = ["tx0", "ty0", "tdx", "tdy", "tw", "th"]
+    t = targets.join(grids.drop("epsg"), GRID_KEY).filter((F.col("tw") > 0) & (F.col("th") > 0))
+    parts = cut_blocks(t, [*key, *grid], blocks)
     # Every target also comes once without a part, so that it has a row in any case.
-    parts = cut.select(*key, *grid, part.alias("part"))
     parts = parts.unionByName(t.select(*key, *grid), allowMissingColumns=True)
     return (parts.groupBy(*key, *grid).agg(F.collect_list("part").alias("parts"))
             .select(*key, *grid, _sampled("parts", *grid).alias("cells")))
@@ -141,13 +163,14 @@ def utm_hull(box_cols: dict, epsg) -> dict[str, F.Column]:
 
 
 def chip_targets(pairs: DataFrame, key: list[str], grids: DataFrame,
-                 cell_m: float | None = None) -> DataFrame:
+                 cell_m: float | None = None, margin: int = 0) -> DataFrame:
     """Chip grid of each (request, scene, band): cells whose centres lie in the box's UTM hull.
 
     ``pairs`` carries ``key``, scene_id, band, read_m and the lon/lat box. The
     band is read from its grid at read_m, or from its finest stored grid when
     none is stored at read_m; the chip lies on the lattice of that grid, or
-    on a lattice of ``cell_m`` metres anchored at the same origin.
+    on a lattice of ``cell_m`` metres anchored at the same origin. ``margin``
+    adds that many cells on each side.
     """
     stored = grids.groupBy("uuid", "band").agg(F.array_sort(F.collect_set("resolution_m")).alias("_res"))
     read = F.col("read_m").cast("int")
@@ -161,10 +184,10 @@ def chip_targets(pairs: DataFrame, key: list[str], grids: DataFrame,
     t = t.select("*", *[v.alias(k) for k, v in h.items()])
     h = {k: F.col(k) for k in h}
     step = F.col("sdx") if cell_m is None else F.lit(float(cell_m))
-    c0 = F.ceil((h["hx0"] - F.col("ox")) / step - F.lit(0.5))
-    c1 = F.floor((h["hx1"] - F.col("ox")) / step - F.lit(0.5))
-    r0 = F.ceil((F.col("oy") - h["hy1"]) / step - F.lit(0.5))
-    r1 = F.floor((F.col("oy") - h["hy0"]) / step - F.lit(0.5))
+    c0 = F.ceil((h["hx0"] - F.col("ox")) / step - F.lit(0.5)) - margin
+    c1 = F.floor((h["hx1"] - F.col("ox")) / step - F.lit(0.5)) + margin
+    r0 = F.ceil((F.col("oy") - h["hy1"]) / step - F.lit(0.5)) - margin
+    r1 = F.floor((F.col("oy") - h["hy0"]) / step - F.lit(0.5)) + margin
     return t.select(
         *key, *[c for c in GRID_KEY if c not in key], "epsg",
         (F.col("ox") + c0 * step).alias("tx0"), (F.col("oy") - r0 * step).alias("ty0"),
@@ -322,51 +345,83 @@ def border_clean(tci: DataFrame, dark_max: int = 15) -> DataFrame:
                         keep("green").alias("green"), keep("blue").alias("blue"))
 
 
-def warp_cells(values: np.ndarray, epsg: int, x0: float, y0: float, dx: float, width: int, height: int,
-               mx0: float, my1: float, cell: float, mw: int, mh: int) -> np.ndarray:
-    """Row-major values of a UTM chip at the cell centres of a Web Mercator grid; NaN outside."""
-    lon = geo.mercator_lon(mx0 + (np.arange(mw) + 0.5) * cell, np)
-    lat = geo.mercator_lat(my1 - (np.arange(mh) + 0.5) * cell, np)
-    east, north = geo.utm_forward(lon[None, :], lat[:, None], epsg, np)
-    j, i = np.floor((east - x0) / dx).astype(np.int64), np.floor((y0 - north) / dx).astype(np.int64)
-    inside = (j >= 0) & (j < width) & (i >= 0) & (i < height)
-    out = np.full((mh, mw), np.nan, dtype=np.float32)
-    out[inside] = values[i[inside] * width + j[inside]]
-    return out.ravel()
+def mercator_grid(resolution_m: float = 10.0) -> list[Column]:
+    """Web Mercator grid over the lon/lat box of a row: mx0, my1 (upper-left corner), mcs (cell), mw, mh.
 
+    A cell is ``resolution_m / cos(latitude)`` Mercator metres wide, so a site
+    keeps one grid across scenes, bands and dates.
+    """
+    x0, x1 = geo.mercator_x(F.col("xmin")), geo.mercator_x(F.col("xmax"))
+    y0, y1 = geo.mercator_y(F.col("ymin")), geo.mercator_y(F.col("ymax"))
+    cell = F.lit(float(resolution_m)) / F.cos(F.radians((F.col("ymin") + F.col("ymax")) / 2))
+    return [x0.alias("mx0"), y1.alias("my1"), cell.alias("mcs"),
+            F.ceil((x1 - x0) / cell).cast("int").alias("mw"), F.ceil((y1 - y0) / cell).cast("int").alias("mh")]
 
-@F.arrow_udf(T.ArrayType(T.FloatType()))
-def _warped(values: pa.Array, epsg: pa.Array, x0: pa.Array, y0: pa.Array, dx: pa.Array, width: pa.Array,
-            height: pa.Array, mx0: pa.Array, my1: pa.Array, cell: pa.Array, mw: pa.Array, mh: pa.Array) -> pa.Array:
-    grids = zip(*(c.to_pylist() for c in (epsg, x0, y0, dx, width, height, mx0, my1, cell, mw, mh)), strict=True)
-    return _list_column([warp_cells(v.values.to_numpy(zero_copy_only=False), *g)
-                         for v, g in zip(values, grids, strict=True)], pa.float32(), np.isnan)
 
+MERCATOR_GRID = ["mx0", "my1", "mcs", "mw", "mh"]
+
+
+class MercatorGrid:
+    """Cell centres of a Web Mercator grid in the UTM zones of the parts sampled onto it."""
+
+    def __init__(self, mx0: float, my1: float, cell: float, width: int, height: int):
+        self.shape = height, width
+        self.lon = geo.mercator_lon(mx0 + (np.arange(width) + 0.5) * cell, np)[None, :]
+        self.lat = geo.mercator_lat(my1 - (np.arange(height) + 0.5) * cell, np)[:, None]
+        self.centres: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def put(self, out: np.ndarray, part) -> None:
+        """Write the values of a part, other than no data (0 or NULL), to the cells whose centres it holds."""
+        epsg, x0, y0, dx, dy, width, height = (
+            part[c].as_py() for c in ("epsg", "x0", "y0", "dx", "dy", "width", "height"))
+        if epsg not in self.centres:
+            self.centres[epsg] = geo.utm_forward(self.lon, self.lat, epsg, np)
+        east, north = self.centres[epsg]
+        j, i = np.floor((east - x0) / dx).astype(np.int64), np.floor((north - y0) / dy).astype(np.int64)
+        inside = (j >= 0) & (j < width) & (i >= 0) & (i < height)
+        found = pc.fill_null(part["cells"].values, 0).to_numpy()[i[inside] * width + j[inside]]
+        out[inside] = np.where(found != 0, found, out[inside])
 
-def raster_reproject(chips: DataFrame, boxes: DataFrame, resolution_m: float = 10.0) -> DataFrame:
-    """Warp UTM chips onto a Web Mercator grid covering each request's search box.
 
-    The target cell is ``resolution_m / cos(latitude)`` Mercator metres, so a
-    site keeps one grid across bands and dates; each target cell takes the
-    chip cell containing its centre (nearest neighbour), NULL outside the chip.
+@F.arrow_udf(T.ArrayType(T.FloatType()))
+def _filled(parts: pa.Array, mx0: pa.Array, my1: pa.Array, mcs: pa.Array, mw: pa.Array, mh: pa.Array) -> pa.Array:
+    rows = []
+    for stack, *grid in zip(parts, *(c.to_pylist() for c in (mx0, my1, mcs, mw, mh)), strict=True):
+        target = MercatorGrid(*grid)
+        out = np.zeros(target.shape, dtype=np.float32)
+        for one in stack.values:
+            target.put(out, one)
+        rows.append(out.ravel())
+    return _list_column(rows, pa.float32(), lambda cells: cells == 0)
+
+
+def raster_reproject(pairs: DataFrame, blocks: DataFrame, grids: DataFrame | None = None,
+                     resolution_m: float = 10.0, order: str = "last") -> DataFrame:
+    """One Web Mercator chip per (site_code, date, band), filled from scenes of any UTM zone.
+
+    ``pairs`` holds the selected scenes as for ``raster_crop``, with pick_order.
+    Each cell takes the stored cell containing its centre (nearest neighbour);
+    of several scenes with a value there the last pick wins, or the first if
+    ``order`` is 'first'. Cells without a value are NULL.
     """
-    b = boxes.select("site_code", "xmin", "ymin", "xmax", "ymax").distinct()
-    j = chips.join(b, "site_code")
-    mx0 = geo.mercator_x(F.col("xmin"))
-    mx1 = geo.mercator_x(F.col("xmax"))
-    my0 = geo.mercator_y(F.col("ymin"))
-    my1 = geo.mercator_y(F.col("ymax"))
-    cs = F.lit(float(resolution_m)) / F.cos(F.radians((F.col("ymin") + F.col("ymax")) / 2))
-    j = j.select("*", mx0.alias("mx0"), my1.alias("my1"), cs.alias("mcs"),
-                 F.ceil((mx1 - mx0) / cs).cast("int").alias("mw"),
-                 F.ceil((my1 - my0) / cs).cast("int").alias("mh"))
-
-    j = j.withColumn("_values", _warped("values", "epsg", "x0", "y0", "dx", "width", "height",
-                                        "mx0", "my1", "mcs", "mw", "mh"))
-    return j.select(
-        "site_code", "date", F.lit(3857).alias("epsg"), F.col("mx0").alias("x0"),
-        F.col("my1").alias("y0"), F.col("mcs").alias("dx"), F.col("mw").alias("width"),
-        F.col("mh").alias("height"), F.col("_values").alias("values"))
+    if order not in ("last", "first"):
+        raise ValueError(f"unknown mosaic order {order!r}")
+    grids = grids if grids is not None else band_grids(blocks)
+    key = ["site_code", "date", "band"]
+    whole = [*key, *MERCATOR_GRID]
+    gridded = pairs.select("*", *mercator_grid(resolution_m)).filter("mw > 0 and mh > 0")
+    targets = (chip_targets(gridded, [*whole, "pick_order", "scene_id"], grids, margin=2)
+               .join(grids.drop("epsg"), GRID_KEY))
+    parts = cut_blocks(targets, [*whole, "pick_order", "scene_id", "epsg"], blocks)
+    placed = F.struct("pick_order", "scene_id", "epsg", "part.*")
+    stacked = (parts.select(*whole, placed.alias("part"))
+               .unionByName(targets.select(*whole), allowMissingColumns=True)
+               .groupBy(*whole).agg(F.collect_list("part").alias("parts")))
+    later = F.when(F.lit(order == "last"), 1).otherwise(-1)
+    ranked = F.array_sort("parts", lambda a, b: later * F.signum(a["pick_order"] - b["pick_order"]).cast("int"))
+    return stacked.select(
+        *key, F.lit(3857).alias("epsg"), F.col("mx0").alias("x0"), F.col("my1").alias("y0"), F.col("mcs").alias("dx"),
+        F.col("mw").alias("width"), F.col("mh").alias("height"), _filled(ranked, *MERCATOR_GRID).alias("values"))
 
 
 def read_blocks(spark: SparkSession, root: str) -> DataFrame:

@@ -197,6 +197,12 @@ def sensing_span(catalog: DataFrame, step: int) -> tuple[dt.date | None, dt.date
     return tuple(catalog.agg(F.date_add(F.min(day), 1), F.date_add(F.max(day), step)).first())
 
 
+# Tables that a selection reads: of all sites, and of those beside the border of two UTM zones.
+TABLES = {name: name for name in ("site_sheet", "scene_catalog", "manifests", "band_blocks")}
+BORDER_TABLES = {"site_sheet": "border_sites", "scene_catalog": "border_scenes",
+                 "manifests": "border_manifests", "band_blocks": "border_blocks"}
+
+
 class Selection:
     """Requests, scenes and their selection over the raw tables, built once per job.
 
@@ -208,21 +214,23 @@ class Selection:
     def __init__(self, spark: SparkSession, root: str, date_from=None,
                  date_to=None, step: int = 5, countries=None,
                  cloud_min: float = 0.0, cloud_max: float = 80.0, prefer_clear: bool = False,
-                 processed: DataFrame | None = None):
+                 processed: DataFrame | None = None, tables: dict[str, str] = TABLES):
         self.spark = spark
         self.root = root
+        self.tables = tables
+        catalog = self.table("scene_catalog")
         if date_from is None or date_to is None:
-            first, last = sensing_span(read_table(spark, root, "scene_catalog"), step)
+            first, last = sensing_span(catalog, step)
             date_from, date_to = date_from or first, date_to or last
         # The request and selection tables are read by many later steps of a job and
         # are small next to the rasters, so each is kept once. The catalogue is
         # re-read instead, so every step's filters and columns reach the scan.
-        self.sites = site_rows(spark, root, countries).persist()
+        self.sites = site_rows(spark, root, countries, tables["site_sheet"]).persist()
         requests = site_requests(self.sites, date_from, date_to, step)
         if processed is not None:
             requests = skip_processed(requests, processed)
         self.requests = requests.persist()
-        self.scenes = scenes_with_rings(read_table(spark, root, "scene_catalog"))
+        self.scenes = scenes_with_rings(catalog)
         self.matched = scene_match(self.requests, self.scenes, cloud_min, cloud_max)
         self.ranked = scene_rank(self.matched, self.scenes, prefer_clear)
         self.cover = scene_cover(self.ranked, self.scenes, self.requests).persist()
@@ -232,10 +240,11 @@ class Selection:
                              REQUEST_KEY)
                        .persist())
 
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.root, self.tables[name])
+
     def assets(self, bands, resolution: int = 10) -> DataFrame:
-        return asset_lookup(self.cover, self.scenes,
-                            manifest_scan(read_table(self.spark, self.root, "manifests")),
-                            bands, resolution)
+        return asset_lookup(self.cover, self.scenes, manifest_scan(self.table("manifests")), bands, resolution)
 
 
 def catalog_filter_job(spark: SparkSession, root: str) -> DataFrame:

@@ -153,9 +153,9 @@ def web_mercator(areas: DataFrame) -> DataFrame:
         r(geo.mercator_x(F.col("xmax"))).alias("xmax"), r(geo.mercator_y(F.col("ymax"))).alias("ymax"))
 
 
-def site_rows(spark: SparkSession, root: str, countries=None) -> DataFrame:
+def site_rows(spark: SparkSession, root: str, countries=None, table: str = "site_sheet") -> DataFrame:
     """Site rows with the cleaned name, one per distinct sheet row."""
-    sites = site_scan(read_table(spark, root, "site_sheet"), countries)
+    sites = site_scan(read_table(spark, root, table), countries)
     return sites.withColumn("locationName", clean_site_name(F.col("locationName")))
 
 

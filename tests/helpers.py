@@ -4,7 +4,7 @@ import os
 import duckdb
 
 TABLES = ("site_sheet", "seed_lines", "scene_catalog", "manifests", "band_blocks", "mask_messages",
-          "observation_docs", "observation_requests", "processed_files")
+          "observation_docs", "observation_requests", "processed_files", "run_blocks", "border_blocks")
 
 
 def duck(sf_dir, sql, columns):

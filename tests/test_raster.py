@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,9 +151,11 @@ def test_utm_of_known_points(spark):
     assert tuple(point) == pytest.approx(geo.utm_forward(10.5, 55.2, 32632, np), abs=1e-6)
 
 
-def test_warp_takes_the_chip_cell_under_each_centre():
+def test_mercator_cells_take_the_part_cell_under_each_centre():
     # Kilometre cells on both sides of the central meridian, seen in half-kilometre Mercator cells.
     middle = geo.EARTH_RADIUS_M * np.radians(9.0)
-    cells = R.warp_cells(np.array([1, 2, 3, 4], np.float32), 32632, 499000.0, 2000.0, 1000.0, 2, 2,
-                         middle - 1500, 1000.0, 500.0, 6, 1)
-    np.testing.assert_array_equal(cells, [np.nan, 3, 3, 4, 4, np.nan])
+    part = pa.scalar({"epsg": 32632, "x0": 499000.0, "y0": 2000.0, "dx": 1000.0, "dy": -1000.0,
+                      "width": 2, "height": 2, "cells": [1, 2, 3, 4]})
+    cells = np.zeros((1, 6))
+    R.MercatorGrid(middle - 1500, 1000.0, 500.0, 6, 1).put(cells, part)
+    assert cells.tolist() == [[0, 3, 3, 4, 4, 0]]
