@@ -64,7 +64,7 @@ _HISTOGRAM_TYPE = T.StructType([
     T.StructField("error", T.StringType())])
 
 
-def _b64(text: str | None) -> bytes | str | None:
+def image_bytes_of(text: str | None) -> bytes | str | None:
     """Strict base64 decoding; 'bad_base64' for anything else, None for no text."""
     if text is None:
         return None
@@ -84,7 +84,7 @@ def _summary(rgba) -> dict:
 
 def decode_histograms(texts: list[str | None]) -> list[dict]:
     """Width, height and per-colour pixel counts of base64 PNGs, or an error each."""
-    raw = [_b64(t) for t in texts]
+    raw = [image_bytes_of(t) for t in texts]
     blobs = [r if isinstance(r, bytes) else None for r in raw]
     out = []
     for r, img in zip(raw, decode_many(blobs)):
@@ -116,6 +116,10 @@ def _histogram_udf(b64: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["width", "height", "colors", "error"])
 
 
+# Spark repeats a deterministic function in every filter on its result; images are decoded once.
+_histogram_udf = _histogram_udf.asNondeterministic()
+
+
 def spread(records: DataFrame) -> DataFrame:
     """Records over at least as many partitions as the cluster has cores.
 
@@ -155,17 +159,9 @@ def measures(h: Column, pixel_area: int = DEFAULT_PIXEL_AREA) -> list[Column]:
 
 def color_histogram(parsed: DataFrame) -> DataFrame:
     """One row per record and distinct RGBA colour; an undecodable image gives one error row."""
-    h = histogram(parsed)
-    ok = h.filter(F.col("h.error").isNull()).select(
-        *RECORD_KEY, F.col("h.width").alias("width"), F.col("h.height").alias("height"),
-        F.explode("h.colors").alias("c")).select(
-        *RECORD_KEY, "width", "height", F.col("c.color").alias("color"),
-        F.col("c.pixels").alias("pixels"), F.lit(None).cast("string").alias("error"))
-    bad = h.filter(F.col("h.error").isNotNull()).select(
-        *RECORD_KEY, F.lit(None).cast("int").alias("width"), F.lit(None).cast("int").alias("height"),
-        F.lit(None).cast("array<int>").alias("color"), F.lit(0).cast("long").alias("pixels"),
-        F.col("h.error").alias("error"))
-    return ok.unionByName(bad)
+    rows = histogram(parsed).select(*RECORD_KEY, "h.width", "h.height", "h.error", F.explode_outer("h.colors").alias("c"))
+    return rows.select(*RECORD_KEY, "width", "height", F.col("c.color").alias("color"),
+                       F.coalesce(F.col("c.pixels"), F.lit(0).cast("long")).alias("pixels"), "error")
 
 
 def _decoded(parsed: DataFrame) -> DataFrame:

@@ -112,8 +112,10 @@ def clear_composite(boxes: DataFrame, scenes: DataFrame, blocks: DataFrame) -> D
     site = [*SITE_KEY, "year", *MERCATOR_GRID]
     targets = chip_targets(pairs, [*site, "scene_id", "band"], grids, margin=2).join(grids.drop("epsg"), GRID_KEY)
     parts = cut_blocks(targets, [*site, "scene_id", "band", "epsg"], blocks)
+    # Marked so, the function runs once and not again for the filter on its result.
+    clear_cells = _clear_index.asNondeterministic()("parts", *MERCATOR_GRID)
     seen = (parts.groupBy(*site, "scene_id").agg(F.collect_list(F.struct("band", "epsg", "part.*")).alias("parts"))
-            .select(*site, _clear_index("parts", *MERCATOR_GRID).alias("cells"))
+            .select(*site, clear_cells.alias("cells"))
             .filter(F.exists("cells", lambda v: v.isNotNull())))
     strip_cells = F.col("mw") * STRIP_ROWS
     strips = (seen.withColumn("strip", F.explode(F.sequence(F.lit(0), F.floor((F.col("mh") - 1) / STRIP_ROWS).cast("int"))))
