@@ -33,6 +33,7 @@ from sentencepiece import SentencePieceProcessor
 
 from littoral.llm import texts
 from littoral.llm.byte_bpe import SPLIT_PATTERN
+from littoral.llm.byte_level import byte_level_tokens
 from littoral.llm.workspace import Workspace
 from littoral.tables import read_table
 
@@ -124,20 +125,6 @@ class Alignment:
         return out[0], out[1]
 
 
-def byte_level_tokens(definition: dict) -> dict[bytes, int]:
-    """Bytes and id of each token of a byte-level BPE, without its added tokens.
-
-    Such files write printable Latin-1 bytes as themselves and the others, in
-    order, as the characters from number 256 on.
-    """
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    added = {token["content"] for token in definition["added_tokens"]}
-    return {bytes(byte_of[c] for c in token): number
-            for token, number in definition["model"]["vocab"].items() if token not in added}
-
-
 def piece_bytes(piece: str) -> bytes:
     """Bytes a piece stands for: its text with U+2581 as a space, or the byte of a <0xHH> piece."""
     if len(piece) == 6 and piece.startswith("<0x"):

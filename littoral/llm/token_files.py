@@ -10,7 +10,9 @@ reader fetch the tokens of a few documents, or the numbers without any tokens.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,11 +20,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from littoral.llm import texts
+from littoral.llm.byte_level import byte_level_tokens
 from littoral.session import fresh_dir
 from littoral.tables import read_table
 
@@ -38,6 +43,49 @@ PAGE_BYTES = 256 << 10
 PAGE_ROWS = 1_000
 
 
+# Words of these characters alone are lower-cased and split the same way by all libraries.
+LATIN_WORD = re.compile("[!-~\u00a1-\u024f]*")
+WORD_END = "</w>"
+
+
+class LatinWords:
+    """Encodes many Latin words at once, by the ranks of a byte-level BPE that marks ends of words.
+
+    The mark becomes a byte of its own behind each piece of a word. Its merges
+    with single bytes have the lowest ranks, so it joins the last byte first.
+    """
+
+    def __init__(self, definition: dict):
+        mark = "\x01"
+        ranks = {}
+        for token, number in byte_level_tokens(definition, WORD_END).items():
+            ranks[token.removesuffix(WORD_END.encode()) + mark.encode() if token.endswith(WORD_END.encode()) else token] = number
+        self.encoding = tiktoken.Encoding("words", pat_str=f"[^{mark}\n]+{mark}|\n", mergeable_ranks=ranks, special_tokens={})
+        self.line_end = ranks[b"\n"]
+        split, _ = definition["pre_tokenizer"]["pretokenizers"]
+        self.pieces, self.marked = regex.compile(split["pattern"]["Regex"]), rf"\g<0>{mark}"
+
+    @classmethod
+    def of(cls, definition: str) -> LatinWords | None:
+        """None if the tokenizer does more than lower-case, split and encode, or ranks its merges otherwise."""
+        parsed = json.loads(definition)
+        steps = [s["type"] for kind, part in (("normalizers", "normalizer"), ("pretokenizers", "pre_tokenizer"))
+                 for s in (parsed[part] or {}).get(kind, [])]
+        model = parsed["model"]
+        merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in model.get("merges", [])]
+        in_order = [model["vocab"][token] for token in merged]
+        known = (steps == ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"] and in_order == sorted(in_order)
+                 and model.get("end_of_word_suffix") == WORD_END)
+        return cls(parsed) if known else None
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        lines = self.pieces.sub(self.marked, "\n".join([*words, ""]).lower())
+        ids = self.encoding.encode_to_numpy(lines, disallowed_special=()).astype("<u4")
+        ends = 4 * np.flatnonzero(ids == self.line_end)
+        raw = ids.tobytes()
+        return [raw[start:end] for start, end in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist(), strict=True)]
+
+
 class WordTokenizer:
     """Encodes texts with a tokenizer that drops white space and never joins words across it.
 
@@ -48,21 +96,29 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already fills the cores
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.latin = LatinWords.of(definition)
         self.ids: dict[str, bytes] = {}
 
+    def learn(self, words: set[str]) -> None:
+        """Keep the ids of new words."""
+        plain = [word for word in words if LATIN_WORD.fullmatch(word)] if self.latin else []
+        if plain:
+            self.ids.update(zip(plain, self.latin.encode(plain), strict=True))
+        others = list(words.difference(plain))
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.ids.update((word, np.array(one.ids, "<u4").tobytes()) for word, one in zip(others, found, strict=True))
+
     def encode(self, batch: list[str]) -> list[bytes]:
         """Ids of each text as packed little-endian 32-bit integers."""
         words = [text.replace("\n", " ").split(" ") for text in batch]
-        seen = set(chain.from_iterable(words))
-        new = seen - self.ids.keys()
+        found = [list(map(self.ids.get, parts)) for parts in words]
+        new = {word for parts, ids in zip(words, found, strict=True) if None in ids
+               for word, known in zip(parts, ids, strict=True) if known is None}
         if len(self.ids) + len(new) > CACHED_WORDS:
             self.ids.clear()
-            new = seen
-        new = list(new)
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.ids.update((word, np.array(one.ids, "<u4").tobytes())
-                        for word, one in zip(new, found, strict=True))
-        return [b"".join(map(self.ids.__getitem__, parts)) for parts in words]
+        self.learn(new)
+        return [b"".join([self.ids[word] if known is None else known for word, known in zip(parts, ids, strict=True)]
+                         if None in ids else ids) for parts, ids in zip(words, found, strict=True)]
 
 
 @lru_cache(maxsize=2)
