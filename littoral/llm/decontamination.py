@@ -47,6 +47,8 @@ ANSWER_SHARE = 0.75
 SPREAD = 4.0
 
 _BLOCKS_AT_ONCE = 40_000
+_PAIRS_AT_ONCE = 20_000
+_ITEMS_AT_ONCE = 256
 
 
 @dataclass
@@ -195,6 +197,45 @@ def _masks(words: np.ndarray) -> dict[int, int]:
     return out
 
 
+class ItemGroup:
+    """Items of one span in blocks, with how often each holds each word of the group."""
+
+    def __init__(self, benchmark: Benchmark, items: np.ndarray, span: int):
+        self.items, self.span = items, span
+        words = np.unique(np.concatenate([benchmark.words[item] for item in items]))
+        # Place of each word in the group's table; row 0 stands for all others.
+        self.number = np.zeros(benchmark.other + 2, dtype=np.int32)
+        self.number[words] = np.arange(1, len(words) + 1)
+        lengths = np.array([len(benchmark.words[item]) for item in items])
+        self.least = np.ceil(PARAPHRASE_SHARE * lengths)
+        # Sums over a stretch fit this type; sums over all blocks may overflow, and their differences still hold.
+        kind = np.min_scalar_type(max(span * BLOCK_WORDS, int(lengths.max())))
+        self.counts = np.zeros((len(words) + 1, len(items)), dtype=kind)
+        for column, item in enumerate(items):
+            np.add.at(self.counts[:, column], self.number[benchmark.words[item]], 1)
+        self.has = np.minimum(self.counts, 1)
+
+    def full_stretches(self, blocks: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First blocks and columns of stretches that hold enough words of an item, in whatever order."""
+        local = self.number[blocks]
+        held = np.zeros((len(blocks) + 1, len(self.items)), dtype=self.has.dtype)
+        for j in range(BLOCK_WORDS):
+            held[1:] += self.has[local[:, j]]
+        np.cumsum(held, axis=0, dtype=held.dtype, out=held)
+        at, column = np.nonzero(held[stop] - held[:-1] >= self.least.astype(held.dtype))
+        kept = []
+        for i in range(0, len(at), _PAIRS_AT_ONCE):
+            first, item = at[i:i + _PAIRS_AT_ONCE], column[i:i + _PAIRS_AT_ONCE]
+            place = first[:, None] + np.arange(self.span)
+            words = np.where((place < stop[first][:, None])[:, :, None], local[np.minimum(place, len(local) - 1)], 0)
+            words = np.sort(words.reshape(len(first), -1), axis=1)
+            covered = self.counts[words, item[:, None]].astype(np.int64)
+            covered[:, 1:][words[:, 1:] == words[:, :-1]] = 0  # a repeated word covers no more of the item
+            kept.append(covered.sum(axis=1) >= self.least[item])
+        kept = np.concatenate([np.zeros(0, dtype=bool), *kept])
+        return at[kept], column[kept]
+
+
 class Matcher:
     """Finds items in blocks of words."""
 
@@ -208,13 +249,8 @@ class Matcher:
         self.answer_masks = [_masks(w) for w in benchmark.answers]
         # A stretch of so many blocks holds the item wherever it starts in the first.
         self.spans = -(-self.lengths // BLOCK_WORDS) + 1
-        # Whether an item has a word, for the items of each span.
-        self.has = {}
-        for span in np.unique(self.spans):
-            items = np.flatnonzero(self.spans == span)
-            self.has[span] = np.zeros((benchmark.other + 2, len(items)), dtype=np.int8)
-            for column, item in enumerate(items):
-                self.has[span][benchmark.words[item], column] = 1
+        self.groups = [ItemGroup(benchmark, items[i:i + _ITEMS_AT_ONCE], int(span)) for span in np.unique(self.spans)
+                       for items in [np.flatnonzero(self.spans == span)] for i in range(0, len(items), _ITEMS_AT_ONCE)]
         self.limits = np.array([self._limit(*x) for x in zip(benchmark.words, self.queries, self.spans, strict=True)])
 
     def _limit(self, words: np.ndarray, query: np.ndarray, span: int) -> float:
@@ -241,19 +277,14 @@ class Matcher:
         sums = np.cumsum(np.vstack([np.zeros(self.vectors.shape[1]), _block_sums(blocks, self.vectors)]),
                          axis=0, dtype=np.float64)
         others = np.concatenate([[0], np.cumsum((blocks == self.benchmark.other).sum(axis=1))])
-        for span in np.unique(self.spans):
-            items = np.flatnonzero(self.spans == span)
-            stop = np.minimum(np.arange(len(blocks)) + span, ends)
-            found = (sums[stop] - sums[:-1]).astype(np.float32)
-            length = np.sqrt((found ** 2).sum(axis=1) + others[stop] - others[:-1]) + 1e-9
-            near = found @ self.queries[items].T > self.limits[items] * length[:, None]
-            has, held = self.has[span], np.zeros((len(blocks) + 1, len(items)), dtype=np.int32)
-            for j in range(BLOCK_WORDS):
-                held[1:] += has[blocks[:, j]]
-            np.cumsum(held, axis=0, out=held)
-            near &= held[stop] - held[:-1] >= PARAPHRASE_SHARE * self.lengths[items]
-            at, item = np.nonzero(near)
-            yield at, items[item], int(span)
+        for group in self.groups:
+            stop = np.minimum(np.arange(len(blocks)) + group.span, ends)
+            at, column = group.full_stretches(blocks, stop)
+            item = group.items[column]
+            found = (sums[stop[at]] - sums[at]).astype(np.float32)
+            length = np.sqrt((found ** 2).sum(axis=1) + others[stop[at]] - others[at]) + 1e-9
+            near = (found * self.queries[item]).sum(axis=1) > self.limits[item] * length
+            yield at[near], item[near], group.span
 
     def share(self, words: list[int], item: int) -> float:
         """Share of the item that the words hold in order; 0 if that does not count as a leak."""
