@@ -15,7 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -36,11 +36,17 @@ INLINE = frozenset("a abbr b bdi bdo cite code del dfn em font i ins kbd label m
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 "
                            "h5 h6 header hr main menu nav ol p pre section table ul".split())
 
-# Elements, and words in class, id and role, that hold no part of an article.
+# Elements, and words that name such elements in class, id and role, that hold no part of an article.
 OUTSIDE = frozenset(("nav", "header", "footer", "aside", "form", "button", "select", "head", *RAW))
 OUTSIDE_WORDS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie "
                           "cookies footer header menu nav navbar navigation newsletter notice popup promo promotion "
                           "related share sidebar social sponsor sponsored widget".split())
+# Words that may follow one of these in a name (``comment-list``, but not ``share-price``), and words that
+# say something about the page before them (``no-sidebar``).
+PARTS = frozenset("area bar block body bottom box button buttons container content form frame group heading icons inner "
+                  "item items left link links list outer panel posts right section slot thread title top unit wrap "
+                  "wrapper".split())
+ABOUT = frozenset("has hide is no show with without".split())
 ARTICLE = frozenset(("article", "main"))
 CONTAINERS = frozenset(("html", "body", "div", "section", "table", "tbody", "tr", "td", "center"))
 
@@ -51,20 +57,34 @@ TEMPLATE_SHARE = 0.9
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
                     re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_WORDS = re.compile(r"[a-z]+")
 _RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in RAW}
 
 
+@lru_cache(maxsize=10_000)
+def names_outside(names: str) -> bool:
+    """Whether a class, id or role names a menu, footer or the like, by its last or its first word."""
+    for name in names.lower().split():
+        words = _WORDS.findall(name)
+        if words and words[0] not in ABOUT and (
+                words[-1] in OUTSIDE_WORDS or words[0] in OUTSIDE_WORDS and PARTS.issuperset(words[1:])):
+            return True
+    return False
+
+
 class Node:
-    """An element: its label, its children, and texts and children in page order."""
+    """An element: its label, its children, and texts and children in page order.
 
-    __slots__ = ("tag", "label", "outside", "children", "content")
+    Elements of equal shape have the same labels in the same tree.
+    """
+
+    __slots__ = ("tag", "label", "outside", "children", "content", "shape")
 
     def __init__(self, tag: str, attributes: str = ""):
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
-        words = set(re.split(r"[^a-z]+", names.lower())) if names else ()
         self.tag = tag
         self.label = f"{tag} {names}" if names else tag
-        self.outside = tag in OUTSIDE or tag not in ("html", "body") and not OUTSIDE_WORDS.isdisjoint(words)
+        self.outside = tag in OUTSIDE or tag not in ("html", "body") and names_outside(names)
         self.children: list[Node] = []
         self.content: list[str | Node] = []
 
@@ -107,16 +127,41 @@ def parse(page: str) -> Node:
             at = end.end() if end else len(page)
         elif tag not in VOID and not match[3].endswith("/"):
             stack.append(node)
+    for node in reversed(nodes_of(root)):
+        node.shape = hash((node.label, *(child.shape for child in node.children)))
     return root
 
 
 def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     """Size and pairs of the largest match of two trees with equal root labels (simple tree matching)."""
+    # Each match asks for those of its children; a stack of them allows trees of any depth.
+    stack, answer = [_match(a, b)], None
+    while stack:
+        try:
+            stack.append(_match(*stack[-1].send(answer)))
+            answer = None
+        except StopIteration as done:
+            stack.pop()
+            answer = done.value
+    return answer
+
+
+def _match(a: Node, b: Node) -> Generator[tuple[Node, Node], tuple, tuple[int, list[tuple[Node, Node]]]]:
     if a.label != b.label:
         return 0, []
+    if a.shape == b.shape:
+        pairs = list(zip(nodes_of(a), nodes_of(b), strict=True))
+        return len(pairs), pairs
     if not a.children or not b.children:
         return 1, [(a, b)]
-    left, right = a.children, b.children
+    # Leading and trailing children of equal shape match as a whole, and no other match of them is larger.
+    left, right, alike = a.children, b.children, min(len(a.children), len(b.children))
+    first = next((i for i in range(alike) if left[i].shape != right[i].shape), alike)
+    last = next((i for i in range(alike - first) if left[-1 - i].shape != right[-1 - i].shape), alike - first)
+    whole = [*zip(left[:first], right[:first], strict=True),
+             *zip(left[len(left) - last:], right[len(right) - last:], strict=True)]
+    pairs = [(a, b), *(pair for x, y in whole for pair in zip(nodes_of(x), nodes_of(y), strict=True))]
+    left, right = left[first:len(left) - last], right[first:len(right) - last]
     best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
     found = {}
     for i, x in enumerate(left, 1):
@@ -124,12 +169,12 @@ def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
         for j, y in enumerate(right, 1):
             most = max(above[j], row[j - 1])
             if x.label == y.label:
-                size, pairs = (1, [(x, y)]) if not (x.children and y.children) else match_trees(x, y)
+                size, inner = (1, [(x, y)]) if not (x.children and y.children) else (yield x, y)
                 if above[j - 1] + size > most:
                     most = above[j - 1] + size
-                    found[i, j] = pairs
+                    found[i, j] = inner
             row[j] = most
-    pairs, i, j = [(a, b)], len(left), len(right)
+    i, j = len(left), len(right)
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
@@ -138,7 +183,7 @@ def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
         else:
             pairs += found[i, j]
             i, j = i - 1, j - 1
-    return best[-1][-1] + 1, pairs
+    return len(pairs), pairs
 
 
 def nodes_of(tree: Node) -> list[Node]:
@@ -151,17 +196,6 @@ def nodes_of(tree: Node) -> list[Node]:
     return out
 
 
-def mostly_in(nodes: list[Node], chars: dict[int, int]) -> set[int]:
-    """Ids of the elements that hold more than half of the text, given each element's own characters.
-
-    Such an element is no menu or the like, whatever its name says (``no-sidebar``, ``has-header``).
-    """
-    held = {}
-    for node in reversed(nodes):
-        held[id(node)] = chars.get(id(node), 0) + sum(held[id(child)] for child in node.children)
-    return {key for key, amount in held.items() if 2 * amount > held[id(nodes[0])]}
-
-
 def text_of(node: Node, template: set[int]) -> str:
     """Text of an element without elements outside articles and without template texts.
 
@@ -204,23 +238,19 @@ def induce(reference: str, slots: list[dict], pages: int) -> tuple[int, list[int
     template = [s["place"] for s in slots if s["same"] >= max(TEMPLATE_PAGES, TEMPLATE_SHARE * pages)
                 and nodes[s["place"]].tag not in INLINE]  # an inline text belongs to its block
     varying = {s["place"]: s["chars"] for s in slots if s["place"] not in set(template)}
-    main = mostly_in(nodes, {id(nodes[place]): chars for place, chars in varying.items()})
-    outside = {id(n) for n in nodes if n.outside} - main
+    # Varying characters in each element, without those in menus and the like.
+    weights: dict[int, int] = {}
+    for n in reversed(nodes):
+        weights[id(n)] = 0 if n.outside else varying.get(places[id(n)], 0) + sum(weights[id(c)] for c in n.children)
 
     def weight(node: Node) -> int:
-        todo, total = [node], 0
-        while todo:
-            item = todo.pop()
-            if id(item) not in outside:
-                total += varying.get(places[id(item)], 0)
-                todo += item.children
-        return total
-
-    articles = [n for n in nodes if n.tag in ARTICLE and id(n) not in outside]
+        return weights[id(node)]
+
+    articles = [n for n in nodes if n.tag in ARTICLE and not n.outside]
     if articles:
         return places[id(max(articles, key=weight))], template
     best, least = tree, 0.9 * weight(tree)
-    while heavy := [n for n in best.children if n.tag in CONTAINERS and id(n) not in outside and weight(n) >= max(least, 1)]:
+    while heavy := [n for n in best.children if n.tag in CONTAINERS and not n.outside and weight(n) >= max(least, 1)]:
         best = heavy[0]
     return places[id(best)], template
 
@@ -237,12 +267,8 @@ def extract(page: str, reference: str, root: int, template: list[int]) -> str:
     fixed = set(template)
     same = {id(ours) for ours, theirs in pairs
             if places[id(theirs)] in fixed and ours.own_text() == theirs.own_text()}
-    nodes = nodes_of(own)
-    main = mostly_in(nodes, {id(n): len(n.own_text()) for n in nodes if id(n) not in same})
-    for n in nodes:
-        n.outside = n.outside and id(n) not in main
     node = (next((ours for ours, theirs in pairs if places[id(theirs)] == root), None)
-            or next((n for n in nodes if n.tag in ARTICLE), own))
+            or next((n for n in nodes_of(own) if n.tag in ARTICLE), own))
     return text_of(node, same if node.tag not in ARTICLE else set())
 
 

@@ -151,6 +151,61 @@ def test_pages_without_article_keep_their_text(spark):
     assert len(found) == 65 and all(r.text == texts[r.page_id % 10] for r in found)
 
 
+def extracted(*bodies):
+    """Main text of each made-up page body, aligned with the first."""
+    pages = [f"<html><body>{body}</body></html>" for body in bodies]
+    slots = {}
+    for page in set(pages):
+        for place, same, chars in html_wrappers.slot_counts(page, pages[0]):
+            old = slots.setdefault(place, {"place": place, "same": 0, "chars": 0})
+            slots[place] = {"place": place, "same": old["same"] + same, "chars": old["chars"] + chars}
+    wrapper = html_wrappers.induce(pages[0], list(slots.values()), len(set(pages)))
+    return [html_wrappers.extract(page, pages[0], *wrapper) for page in pages]
+
+
+def test_long_comments_and_footers_stay_outside():
+    long = "<p>word after word</p>" * 200
+    for around in (f"<div class='comments'>{long}</div>", f"<footer>{long}</footer>", f"<ul id='comment-list'>{long}</ul>"):
+        for article in ("article", "div"):
+            assert extracted(f"<{article}><p>Short story.</p></{article}>{around}") == ["Short story."]
+
+
+def test_names_about_the_page_and_other_nouns_stay_inside():
+    body = "<div class='no-sidebar has-header'><article><p class='share-price'>Shares fell</p><p>today.</p></article></div>"
+    assert extracted(body) == ["Shares fell today."]
+
+
+def test_deep_trees_and_many_siblings():
+    deep = ["<div>" * 5_000 + f"<p>{text}</p>" + "<b>" * extra for text, extra in (("one", 0), ("two", 3))]
+    assert extracted(*deep) == ["one", "two"]
+    wide = ["<article><ul>" + "".join(f"<li><a>{i}</a></li>" for i in range(n)) + "</ul></article>" for n in (20_000, 19_990)]
+    assert [len(text.split()) for text in extracted(*wide)] == [20_000, 19_990]
+
+
+def test_match_is_the_largest():
+    """Against every one-to-one match of small random trees that keeps labels, order and parents."""
+    def tree(pick, depth):
+        tag = pick.choice("uvw")
+        inner = "".join(tree(pick, depth - 1) for _ in range(pick.randrange(4))) if depth else ""
+        return f"<{tag}>{inner}</{tag}>"
+
+    def largest(a, b):
+        if a.label != b.label:
+            return 0
+        def rows(x, y):
+            if not x or not y:
+                return 0
+            return max(rows(x[1:], y), rows(x, y[1:]), largest(x[0], y[0]) + rows(x[1:], y[1:]) if x[0].label == y[0].label else 0)
+        return 1 + rows(a.children, b.children)
+
+    pick = random.Random(8)
+    for _ in range(200):
+        a, b = (html_wrappers.parse(tree(pick, 2) + tree(pick, 2)) for _ in range(2))
+        size, pairs = html_wrappers.match_trees(a, b)
+        assert size == len(pairs) == largest(a, b)
+        assert len({id(x) for x, _ in pairs}) == len({id(y) for _, y in pairs}) == size
+
+
 def test_parts_become_placeholders_and_texts_read_back(spark):
     schema = f"conv_id long, turn long, role string, parts {chat_format.PART_TYPE}"
     text = "a <|end|> </s>[INST] <\\| b"
