@@ -181,8 +181,8 @@ def result_id(country: Column, name: Column, date_text: Column) -> Column:
     return F.substring(F.md5(F.concat_ws(":", country, name, date_text)), 1, 24)
 
 
-def new_results(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Measured results, as documents, whose derived id is not stored yet."""
+def result_documents(results: DataFrame) -> DataFrame:
+    """Measured results as documents with a derived id; of equal ids the first by (partition, offset)."""
     date_text = iso_date_text(F.col("date"))
     keyed = results.select(
         result_id(F.col("countryCode"), F.col("locationName"), date_text).alias("_id"),
@@ -190,11 +190,15 @@ def new_results(docs: DataFrame, results: DataFrame) -> DataFrame:
         F.struct("countryCode", "locationName", "geoPosition", date_text.alias("date"),
                  "land_squareMeters", "land_percentage", "water_squareMeters",
                  "water_percentage", F.lit(None).cast("string").alias("Name")).alias("doc"))
-    first = keyed.groupBy("_id").agg(F.min_by("doc", "_pos").alias("doc"))
-    return (first.join(docs.select("_id"), "_id", "left_anti")
+    return (keyed.groupBy("_id").agg(F.min_by("doc", "_pos").alias("doc"))
             .select(*_doc_row(F.col("_id"), F.col("doc"))))
 
 
+def new_results(docs: DataFrame, results: DataFrame) -> DataFrame:
+    """Measured results, as documents, whose derived id is not stored yet."""
+    return result_documents(results).join(docs.select("_id"), "_id", "left_anti").select(*DOC_COLUMNS)
+
+
 def insert_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Stored table plus the results whose derived id is new; replays add nothing."""
     return docs.select(*DOC_COLUMNS).unionByName(new_results(docs, results))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from littoral.functions.dates import utc_date
 from littoral.operators import messages as msg
-from littoral.operators.store import insert_results, read_docs
+from littoral.operators.store import DOC_COLUMNS, read_docs, result_documents
 from littoral.session import fresh_dir
 
 MASK_TOPIC = "ndwi_images"
@@ -108,6 +108,56 @@ OBSERVATION_SCHEMA = ("partition int, offset bigint, countryCode string, locatio
 REJECT_SCHEMA = "partition int, offset bigint, reason string, value string"
 
 
+DOCUMENT_SCHEMA = ("_id string, countryCode string, locationName string, geoPosition struct<lon:double,lat:double>, "
+                   "date string, land_squareMeters bigint, land_percentage double, water_squareMeters bigint, "
+                   "water_percentage double, Name string, bucket int")
+
+
+class ResultTable:
+    """The observation table as a folder of key buckets, to which a stream adds results batch by batch.
+
+    A batch reads the ids of the buckets that it touches and appends what is new
+    to them, one file a bucket; no stored file is ever rewritten. A batch that is
+    repeated after a failure finds its own rows and adds only those missing. So
+    of results with equal ids, the first batch wins, and the first by position
+    within it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 64):
+        self.spark, self.folder, self.buckets = spark, folder, buckets
+
+    def _keyed(self, docs: DataFrame) -> DataFrame:
+        return docs.select(*DOC_COLUMNS, F.pmod(F.xxhash64("_id"), F.lit(self.buckets)).cast("int").alias("bucket"))
+
+    def _append(self, keyed: DataFrame) -> None:
+        keyed.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(self.folder)
+
+    def create(self, docs: DataFrame) -> None:
+        """Write the stored documents to the new folder."""
+        self._append(self._keyed(docs))
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(DOCUMENT_SCHEMA).parquet(self.folder)
+
+    def add(self, results: DataFrame, batch_id: int = 0) -> None:
+        """Add the documents of measured results whose id is not stored yet."""
+        keyed = self._keyed(result_documents(results)).persist()
+        try:
+            touched = [row.bucket for row in keyed.select("bucket").distinct().collect()]  # at most ``buckets``
+            stored = self.read().filter(F.col("bucket").isin(touched)).select("bucket", "_id")
+            self._append(keyed.join(stored, ["bucket", "_id"], "left_anti").select(*keyed.columns))
+        finally:
+            keyed.unpersist()
+
+    def follow(self, measured: str, checkpoint: str, max_files_per_trigger: int | None = None):
+        """Start adding the observations that the measuring job has written below ``measured``."""
+        reader = self.spark.readStream.schema(OBSERVATION_SCHEMA)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return (reader.parquet(f"{measured}/observations/batch=*").writeStream.foreachBatch(self.add)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
 def stream_dedup(observations: DataFrame) -> DataFrame:
     """Each (countryCode, locationName, date) once; state lives in the checkpoint, no watermark."""
     return observations.dropDuplicates(["countryCode", "locationName", "date"])
@@ -183,8 +233,7 @@ def archive_replay_job(spark: SparkSession, root: str) -> DataFrame:
 
 def result_table_sink_job(spark: SparkSession, root: str) -> DataFrame:
     out = _measured(spark, root)
-    results = read_output(spark, out, "observations", OBSERVATION_SCHEMA)
-    table = insert_results(read_docs(spark, root), results)
-    table.write.parquet(f"{out}/observation_table")
-    return spark.read.parquet(f"{out}/observation_table")
-
+    table = ResultTable(spark, f"{out}/observation_table")
+    table.create(read_docs(spark, root))
+    run_until_caught_up(table.follow(out, f"{out}/_checkpoint_table"))
+    return table.read().drop("bucket")

@@ -3,6 +3,8 @@ import datetime as dt
 import json
 
 import numpy as np
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from littoral.functions import png
 from littoral.operators import messages as M
@@ -62,3 +64,37 @@ def test_result_values_parse_back(spark):
     values = [json.loads(r.value) for r in S.result_json(obs).collect()]
     assert values[0]["date"] == "2021-05-01" and values[0]["water_squareMeters"] == 20
     assert "partition" not in values[0]
+
+
+def test_result_table_resumes_and_leaves_stored_files_alone(spark, tmp_path):
+    inbox, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for run, rows in enumerate(([record(0, "a", "2021-05-01"), record(1, "b", "2021-05-01")],
+                                [record(2, "a", "2021-05-01"), record(3, "c", "2021-05-01")])):
+        spark.createDataFrame(rows, SCHEMA).write.parquet(f"{inbox}/run={run}")
+        S.run_until_caught_up(S.analyze_stream(spark, S.mask_stream(spark, inbox), out, f"{out}/_checkpoint"))
+    docs = spark.createDataFrame([("old", "DK", "z", (1.0, 2.0), "2020-01-01", 1, 0.5, 1, 0.5, None)],
+                                 S.DOCUMENT_SCHEMA.rsplit(",", 1)[0])
+
+    class Stopping(S.ResultTable):
+        """Fails after it has stored its first batch, before the stream notes that."""
+
+        def add(self, results, batch_id=0):
+            super().add(results, batch_id)
+            raise RuntimeError("stopped")
+
+    tables = []
+    for name, first in (("whole", S.ResultTable), ("stopped", Stopping)):
+        table = first(spark, str(tmp_path / name), 8)
+        table.create(docs)
+        before = {f: f.stat().st_mtime_ns for f in (tmp_path / name).rglob("*.parquet")}
+        query = table.follow(out, str(tmp_path / f"{name}_checkpoint"), 1)
+        if first is Stopping:
+            with pytest.raises(StreamingQueryException):
+                query.awaitTermination()
+            table = S.ResultTable(spark, table.folder, 8)
+            query = table.follow(out, str(tmp_path / f"{name}_checkpoint"), 1)
+        S.run_until_caught_up(query)
+        assert all(f.stat().st_mtime_ns == at for f, at in before.items())
+        tables.append(sorted(tuple(r) for r in table.read().select("_id", "locationName", "date").collect()))
+    assert tables[0] == tables[1]
+    assert [name for _, name, _ in sorted(tables[0], key=lambda r: r[1])] == ["a", "b", "c", "z"]
