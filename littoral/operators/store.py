@@ -24,6 +24,12 @@ DOC_FIELDS = ("countryCode string, locationName string, "
 DOC_COLUMNS = ["_id", "countryCode", "locationName", "geoPosition", "date", "land_squareMeters",
                "land_percentage", "water_squareMeters", "water_percentage", "Name"]
 _OBJECT_CHECK = "_id string, _corrupt string"
+# Log positions that one task judges at most for one id.
+LOG_STRETCH = 100_000
+# Sides of the square cells, in degrees, by which boxes find positions; wider boxes use one cell for all.
+CELL_SIDES = tuple(0.01 * 4 ** k for k in range(8))
+# Parts into which the positions of one cell are split.
+CELL_PARTS = 8
 
 
 def read_docs(spark: SparkSession, root: str) -> DataFrame:
@@ -122,58 +128,58 @@ def observation_delete(docs: DataFrame, requests: DataFrame) -> tuple[DataFrame,
             d.select("request_id", "target_id", "outcome"))
 
 
-def apply_requests(docs: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(final table, outcomes) of a request log applied one by one in request_id order.
+def request_outcomes(docs: DataFrame, requests: DataFrame, stretch: int = LOG_STRETCH) -> DataFrame:
+    """What each POST, PUT and DELETE of a log does when they are applied in request_id order.
 
-    Every request touches one id, so the log is folded per id: the stored
-    document (if any) is the start state and that id's requests are applied in
-    order. Ids never meet each other, so the fold spreads over all tasks.
+    One row per request: request_id, _id, outcome and, where a document is
+    inserted or replaced, its new ``doc``.
+
+    The outcome depends only on whether the document exists at that moment,
+    which the latest POST or DELETE of its id before has settled. So each
+    ``stretch`` of log positions is first summed up by its last POST or DELETE
+    of each id; these sums tell the next stretches what they start from, and
+    all stretches are then judged apart. No task needs all requests of one id.
     """
     parsed = parse_body(requests.filter(F.col("method").isin("POST", "PUT", "DELETE")))
-    key = (F.when(F.col("method") == "POST",
-                  F.when(F.col("body_ok"), F.coalesce(F.col("body_id"),
-                                                      generated_id(F.col("received_at"),
-                                                                   F.col("request_id")))))
-           .otherwise(F.col("target_id")))
-    doc_struct = F.struct(*[F.col(f"doc.{c}").alias(c) for c in DOC_COLUMNS[1:]])
-    events = (parsed.withColumn("key", key)
-              .select("request_id", "method", "body_ok", "key", doc_struct.alias("doc")))
-    bad_posts = events.filter(F.col("key").isNull()).select(
-        "request_id", F.lit(None).cast("string").alias("_id"),
-        F.when(F.col("method") == "POST", F.lit("bad_body")).otherwise(F.lit("not_found"))
-        .alias("outcome"))
-    grouped = (events.filter(F.col("key").isNotNull()).groupBy("key")
-               .agg(F.array_sort(F.collect_list(F.struct("request_id", "method", "body_ok", "doc")))
-                    .alias("evs")))
-    stored = docs.select(F.col("_id").alias("key"),
-                         F.struct(*[F.col(c) for c in DOC_COLUMNS[1:]]).alias("doc0"))
-    j = stored.join(grouped, "key", "full")
-    none = F.array().cast("array<struct<request_id:bigint,outcome:string>>")
-    init = F.struct(F.col("doc0").isNotNull().alias("exists"), F.col("doc0").alias("doc"),
-                    none.alias("outcomes"))
-
-    def step(s, e):
-        def out(name):
-            return F.concat(s["outcomes"], F.array(F.struct(
-                e["request_id"].alias("request_id"), F.lit(name).alias("outcome"))))
-
-        def state(exists, doc, outcome):
-            return F.struct(exists.alias("exists"), doc.alias("doc"), out(outcome).alias("outcomes"))
-        m = e["method"]
-        return (F.when((m == "POST") & s["exists"], state(s["exists"], s["doc"], "duplicate"))
-                .when(m == "POST", state(F.lit(True), e["doc"], "inserted"))
-                .when((m == "PUT") & ~e["body_ok"], state(s["exists"], s["doc"], "bad_body"))
-                .when((m == "PUT") & s["exists"], state(F.lit(True), e["doc"], "replaced"))
-                .when(m == "PUT", state(s["exists"], s["doc"], "not_found"))
-                .when(s["exists"], state(F.lit(False), s["doc"], "deleted"))
-                .otherwise(state(s["exists"], s["doc"], "not_found")))
-
-    folded = j.select("key", F.aggregate(F.coalesce(F.col("evs"), F.array().cast(
-        grouped.schema["evs"].dataType)), init, step).alias("s")).persist()
-    final = folded.filter("s.exists").select(*_doc_row(F.col("key"), F.col("s.doc")))
-    outcomes = folded.select(F.col("key").alias("_id"), F.explode("s.outcomes").alias("o")).select(
-        "o.request_id", "_id", "o.outcome").unionByName(bad_posts)
-    return final, outcomes
+    post, put = F.col("method") == "POST", F.col("method") == "PUT"
+    new_id = F.coalesce(F.col("body_id"), generated_id(F.col("received_at"), F.col("request_id")))
+    doc = F.struct(*[F.col(f"doc.{c}").alias(c) for c in DOC_COLUMNS[1:]])
+    events = parsed.select(
+        "request_id", "method", "body_ok", F.when(~post, F.col("target_id")).when(F.col("body_ok"), new_id).alias("_id"),
+        F.floor(F.col("request_id") / stretch).alias("stretch"), F.when(~put, post).alias("leaves"), doc.alias("doc"))
+    nameless = events.filter("_id is null").withColumn("there", F.lit(False))
+    events = events.filter("_id is not null")
+
+    settled = F.when(F.col("leaves").isNotNull(), F.col("request_id"))
+    stored = docs.select("_id", F.lit(None).cast("bigint").alias("stretch"), F.lit(True).alias("leaves"))
+    sums = (events.groupBy("_id", "stretch").agg(F.max_by("leaves", settled).alias("leaves"))
+            .unionByName(stored.join(events.select("_id"), "_id", "left_semi")))
+
+    def left_before(order: str, *part: str) -> Column:
+        earlier = (Window.partitionBy(*part).orderBy(F.col(order).asc_nulls_first())
+                   .rowsBetween(Window.unboundedPreceding, -1))
+        return F.last("leaves", ignorenulls=True).over(earlier)
+
+    starts = sums.select("_id", "stretch", left_before("stretch", "_id").alias("leaves")).filter("stretch is not null")
+    judged = (events.unionByName(starts, allowMissingColumns=True)
+              .withColumn("there", F.coalesce(left_before("request_id", "_id", "stretch"), F.lit(False)))
+              .filter("request_id is not null").unionByName(nameless))
+    there = F.col("there")
+    outcome = (F.when((post | put) & ~F.col("body_ok"), "bad_body")
+               .when(post, F.when(there, "duplicate").otherwise("inserted"))
+               .when(~there, "not_found")
+               .when(put, "replaced").otherwise("deleted"))
+    return (judged.withColumn("outcome", outcome)
+            .select("request_id", "_id", "outcome",
+                    F.when(F.col("outcome").isin("inserted", "replaced"), F.col("doc")).alias("doc")))
+
+
+def changed_table(docs: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The table after the changes that ``request_outcomes`` lists: the last change of each id counts."""
+    last = (outcomes.filter(F.col("outcome").isin("inserted", "replaced", "deleted"))
+            .groupBy("_id").agg(F.max_by(F.struct("outcome", "doc"), "request_id").alias("last")))
+    return (docs.select(*DOC_COLUMNS).join(last.select("_id"), "_id", "left_anti")
+            .unionByName(last.filter("last.outcome != 'deleted'").select(*_doc_row(F.col("_id"), F.col("last.doc")))))
 
 
 def result_id(country: Column, name: Column, date_text: Column) -> Column:
@@ -211,22 +217,36 @@ def observation_dedup(docs: DataFrame) -> DataFrame:
         "_id", "countryCode", "locationName", "date", "copies")
 
 
-def observations_in_area(docs: DataFrame, boxes: DataFrame, cell_deg: float = 0.1) -> DataFrame:
+def observations_in_area(docs: DataFrame, boxes: DataFrame) -> DataFrame:
     """(box, document) pairs with the document's position inside the box.
 
-    Boxes are spread over grid cells of ``cell_deg`` degrees and each point
-    falls in one cell, so the pairing is an equi-join on the cell.
+    Each box looks in cells about as wide as itself, at most 3 x 3 of them
+    whatever its size, and the pairing is an equi-join on the cell. Positions
+    are spread only over the cell widths that occur among the boxes. The
+    positions of a cell are split into ``CELL_PARTS``, as many may share one
+    place. A box with a null side, or whose sides are the wrong way round, holds nothing.
     """
+    side = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
+    level = F.lit(len(CELL_SIDES))
+    for k in reversed(range(len(CELL_SIDES))):
+        level = F.when(side <= 2 * CELL_SIDES[k], k).otherwise(level)
+    levelled = (boxes.select("box_id", "xmin", "ymin", "xmax", "ymax")
+                .filter("xmin <= xmax and ymin <= ymax").withColumn("level", level))
+    levels = [r.level for r in levelled.select("level").distinct().collect()]  # at most one per cell width
+
+    def cell(degrees: str) -> Column:
+        width = F.try_element_at(F.array(*map(F.lit, CELL_SIDES)), F.col("level") + 1)
+        return F.coalesce(F.floor(F.col(degrees) / width), F.lit(0))
+
     pts = (docs.select("_id", F.col("geoPosition.lon").alias("lon"), F.col("geoPosition.lat").alias("lat"))
            .filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-           .withColumn("cx", F.floor(F.col("lon") / cell_deg))
-           .withColumn("cy", F.floor(F.col("lat") / cell_deg)))
-    b = (boxes.select("box_id", "xmin", "ymin", "xmax", "ymax")
-         .withColumn("cx", F.explode(F.sequence(F.floor(F.col("xmin") / cell_deg),
-                                                F.floor(F.col("xmax") / cell_deg))))
-         .withColumn("cy", F.explode(F.sequence(F.floor(F.col("ymin") / cell_deg),
-                                                F.floor(F.col("ymax") / cell_deg)))))
-    return (pts.join(b, ["cx", "cy"])
+           .withColumn("part", F.pmod(F.xxhash64("_id"), F.lit(CELL_PARTS)))
+           .withColumn("level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")))
+           .withColumn("cx", cell("lon")).withColumn("cy", cell("lat")))
+    b = (levelled.withColumn("cx", F.explode(F.sequence(cell("xmin"), cell("xmax"))))
+         .withColumn("cy", F.explode(F.sequence(cell("ymin"), cell("ymax"))))
+         .withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(CELL_PARTS - 1).cast("bigint")))))
+    return (pts.join(b, ["level", "cx", "cy", "part"])
             .filter(F.col("lon").between(F.col("xmin"), F.col("xmax"))
                     & F.col("lat").between(F.col("ymin"), F.col("ymax")))
             .select("box_id", "_id", "lon", "lat"))
@@ -286,10 +306,10 @@ def observation_delete_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def observation_requests_apply_job(spark: SparkSession, root: str) -> DataFrame:
-    table, outcomes = apply_requests(read_docs(spark, root), _requests(spark, root))
+    docs = read_docs(spark, root)
     out = fresh_dir(spark, "observation_requests_apply")
-    table.write.parquet(f"{out}/observation_table")
-    outcomes.write.parquet(f"{out}/outcomes")
+    request_outcomes(docs, _requests(spark, root)).write.parquet(f"{out}/outcomes")
+    changed_table(docs, spark.read.parquet(f"{out}/outcomes")).write.parquet(f"{out}/observation_table")
     return spark.read.parquet(f"{out}/observation_table").select(
         "_id", "countryCode", "locationName", "date", "water_squareMeters", "water_percentage")
 

@@ -1,6 +1,9 @@
 import datetime as dt
 import json
 import os
+import random
+
+from pyspark.sql import functions as F
 
 from helpers import duck, rows_of
 from littoral.operators import series as SE
@@ -49,42 +52,91 @@ def test_insert_duplicates_and_bad_bodies(spark):
 
 
 def brute_force_apply(stored: dict, log):
-    table = dict(stored)
-    for rid, method, target, text in sorted(log):
+    """Table and outcomes after applying the log request by request."""
+    table, outcomes = dict(stored), {}
+    for rid, method, target, text in sorted(log, key=lambda r: r[0]):
         try:
             doc = json.loads(text) if text else None
-            ok = isinstance(doc, dict)
         except ValueError:
-            ok = False
-        if method == "POST":
-            if not ok:
-                continue
-            key = doc.get("_id") or ST_generated(rid)
-            if key not in table:
-                table[key] = doc.get("water_squareMeters")
+            doc = None
+        if method in ("POST", "PUT") and not isinstance(doc, dict):
+            outcomes[rid] = "bad_body"
+        elif method == "POST":
+            key = doc.get("_id") or new_id(rid)
+            outcomes[rid] = "duplicate" if key in table else "inserted"
+            table.setdefault(key, doc["water_squareMeters"])
+        elif method in ("PUT", "DELETE") and target not in table:
+            outcomes[rid] = "not_found"
         elif method == "PUT":
-            if ok and target in table:
-                table[target] = doc.get("water_squareMeters")
+            outcomes[rid] = "replaced"
+            table[target] = doc["water_squareMeters"]
         elif method == "DELETE":
-            table.pop(target, None)
-    return table
+            outcomes[rid] = "deleted"
+            del table[target]
+    return table, outcomes
 
 
-def ST_generated(rid):
+def new_id(rid):
     return f"{int((T0 + dt.timedelta(minutes=rid)).replace(tzinfo=dt.timezone.utc).timestamp()):08x}{rid:016x}"
 
 
-def test_request_log_fold_matches_sequential_application(spark):
-    ids = [f"{i:024x}" for i in range(1, 6)]
-    log = [(1, "DELETE", ids[0], None), (2, "POST", None, body(_id=ids[0], water_squareMeters=7)),
-           (3, "PUT", ids[0], body(water_squareMeters=8)), (4, "PUT", ids[1], "{bad"),
-           (5, "DELETE", ids[2], None), (6, "DELETE", ids[2], None), (7, "PUT", ids[2], body()),
-           (8, "POST", None, body(water_squareMeters=9)), (9, "GET", ids[3], None),
-           (10, "PUT", ids[4], body(water_squareMeters=11)), (11, "PUT", ids[4], body(water_squareMeters=12))]
-    table, outcomes = ST.apply_requests(docs(spark, ids), reqs(spark, log))
-    got = {r._id: r.water_squareMeters for r in table.collect()}
-    assert got == brute_force_apply({i: 10 for i in ids}, log)
-    assert outcomes.count() == len([x for x in log if x[1] != "GET"])
+def apply(stored, requests, stretch):
+    outcomes = ST.request_outcomes(stored, requests, stretch).persist()
+    table = ST.changed_table(stored, outcomes)
+    got = ({r._id: r.water_squareMeters for r in table.collect()}, {r.request_id: r.outcome for r in outcomes.collect()})
+    outcomes.unpersist()
+    return got
+
+
+def test_request_log_equals_one_by_one_application(spark):
+    ids = [f"{i:024x}" for i in range(1, 8)]
+    pick = random.Random(5)
+    log = []
+    for rid in range(300):
+        method = pick.choice(["POST", "PUT", "PUT", "DELETE", "GET"])
+        one = pick.choice([*ids, *ids[:1] * 9])
+        text = pick.choice(["{cut", None, "[]"]) if pick.random() < 0.2 else body(
+            water_squareMeters=rid, **({"_id": one} if pick.random() < 0.8 else {}))
+        target = None if method == "POST" or pick.random() < 0.05 else one
+        log.append((rid, method, target, None if method in ("DELETE", "GET") else text))
+    expected = brute_force_apply({i: 10 for i in ids[:4]}, log)
+    for stretch in (1, 7, 1000):
+        assert apply(docs(spark, ids[:4]), reqs(spark, log), stretch) == expected
+    assert apply(docs(spark, ids), reqs(spark, log[:0]), 7) == ({i: 10 for i in ids}, {})
+
+
+def test_many_requests_of_one_id(spark):
+    """100,000 requests of one document: inserted, replaced and deleted in turn."""
+    one = "a" * 24
+    n = F.col("id")
+    log = spark.range(100_000).select(
+        n.alias("request_id"), F.lit(T0).alias("received_at"),
+        F.when(n % 4 == 0, "POST").when(n % 4 == 3, "DELETE").otherwise("PUT").alias("method"),
+        F.when(n % 4 != 0, one).alias("target_id"),
+        F.when(n % 4 != 3, F.format_string(f'{{"_id": "{one}", "water_squareMeters": %d}}', n)).alias("body"))
+    outcomes = ST.request_outcomes(docs(spark, []), log, stretch=1000)
+    assert {r.outcome: r["count"] for r in outcomes.groupBy("outcome").count().collect()} == {
+        "inserted": 25_000, "replaced": 50_000, "deleted": 25_000}
+    table = ST.changed_table(docs(spark, []), ST.request_outcomes(docs(spark, []), log.filter("request_id < 99999"), 1000))
+    assert [(r._id, r.water_squareMeters) for r in table.collect()] == [(one, 99_998)]
+
+
+def test_boxes_of_any_size_find_the_positions_inside(spark):
+    pick = random.Random(3)
+    places = [(pick.uniform(-180, 180), pick.uniform(-90, 90)) for _ in range(300)] + [(9.5, 55.0)] * 50 + [(999.0, -500.0)]
+    stored = docs(spark, []).sparkSession.createDataFrame(
+        [(f"{i:024x}", {"lon": x, "lat": y}) for i, (x, y) in enumerate(places)] + [("f" * 24, {"lon": None, "lat": 1.0})],
+        "_id string, geoPosition struct<lon:double,lat:double>")
+    boxes = [("world", -180.0, -90.0, 180.0, 90.0), ("place", 9.5, 55.0, 9.5, 55.0), ("turned", 20.0, 0.0, -20.0, 10.0),
+             ("all", float("-inf"), float("-inf"), float("inf"), float("inf"))]
+    for i in range(40):
+        x, y, w = pick.uniform(-180, 180), pick.uniform(-90, 90), 10 ** pick.uniform(-3, 2.5)
+        boxes.append((f"b{i}", x, y, x + w, y + w * pick.random()))
+    found = ST.observations_in_area(stored, spark.createDataFrame(
+        [*boxes, ("open", None, 0.0, 1.0, 1.0)], "box_id string, xmin double, ymin double, xmax double, ymax double"))
+    expected = sorted((b, f"{i:024x}") for b, x0, y0, x1, y1 in boxes for i, (x, y) in enumerate(places)
+                      if x0 <= x <= x1 and y0 <= y <= y1)
+    assert sorted((r.box_id, r._id) for r in found.collect()) == expected
 
 
 def test_result_insert_is_idempotent(spark):
