@@ -90,6 +90,21 @@ def convex_parts(poly: Poly) -> list[Poly]:
     return parts
 
 
+def ring_fault(poly: Poly) -> str | None:
+    """Why a polygon cannot be used for clipping: 'no_area', 'crosses_itself' or None."""
+    if len(poly) < 3:
+        return "no_area"
+    edges = list(zip(poly, poly[1:] + poly[:1]))
+    for i, (a, b) in enumerate(edges):
+        for c, d in edges[i + 2:]:
+            if _cross(a, b, c) * _cross(a, b, d) < 0 and _cross(c, d, a) * _cross(c, d, b) < 0:
+                return "crosses_itself"
+    try:
+        return None if area(poly) > 0 and convex_parts(poly) else "no_area"
+    except ValueError:
+        return "crosses_itself"
+
+
 def clip_half_plane(poly: Poly, a: Point, b: Point, keep_left: bool = True) -> Poly:
     """Part of a convex polygon on the left (or right) of the directed line a->b."""
     out: Poly = []

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from littoral.functions import geo
 from littoral.functions.dates import utc_date
-from littoral.functions.polygons import cover_walk, open_ring
+from littoral.functions.polygons import Poly, cover_walk, open_ring, ring_fault
 from littoral.operators.sites import band_resolution, site_requests, site_rows, skip_processed
 from littoral.sources.catalog import catalog_scan, scenes_with_rings
 from littoral.sources.manifests import manifest_scan
@@ -44,13 +44,18 @@ def scene_match(requests: DataFrame, scenes: DataFrame, cloud_min: float = 0.0,
     request window over its days, so the pairing is an equi-join on
     (level, cell, day); a pair spanning several cells is kept only in the cell
     holding the lower-left corner of the two boxes' overlap. The exact ring
-    test runs on the surviving pairs.
+    test runs on the surviving pairs. Scenes near 180 degrees of longitude are
+    looked for on both sides of it.
     """
+    turned = F.filter(F.array(*map(F.lit, (-360.0, 0.0, 360.0))),
+                      lambda t: (F.col("xmax") + t >= -181) & (F.col("xmin") + t <= 181))
     s = (scenes.filter((F.col("platform") == platform) & (F.size("ring") > 0)
                        & F.col("cloud_pct").between(cloud_min, cloud_max))
-         .select("scene_id", "level", "ring",
-                 F.col("xmin").alias("s_xmin"), F.col("ymin").alias("s_ymin"),
-                 F.col("xmax").alias("s_xmax"), F.col("ymax").alias("s_ymax"),
+         .withColumn("turn", F.explode(turned))
+         .select("scene_id", "level",
+                 F.transform("ring", lambda p: geo.point(p["lon"] + F.col("turn"), p["lat"])).alias("ring"),
+                 (F.col("xmin") + F.col("turn")).alias("s_xmin"), F.col("ymin").alias("s_ymin"),
+                 (F.col("xmax") + F.col("turn")).alias("s_xmax"), F.col("ymax").alias("s_ymax"),
                  utc_date(F.col("sensing_ts")).alias("day"))
          .withColumn("cx", F.explode(_cells(F.col("s_xmin"), F.col("s_xmax"), cell_deg)))
          .withColumn("cy", F.explode(_cells(F.col("s_ymin"), F.col("s_ymax"), cell_deg))))
@@ -89,6 +94,15 @@ _COVER_TYPE = T.StructType([
     T.StructField("complete", T.BooleanType())])
 
 
+def _footprint(ring, lon: float) -> Poly:
+    """Footprint polygon on the turn of longitudes closest to ``lon``; empty if it has a fault."""
+    if any(p["lon"] is None or p["lat"] is None for p in ring):
+        return []
+    turn = 360.0 * round((lon - ring[0]["lon"]) / 360.0)
+    poly = open_ring([(p["lon"] + turn, p["lat"]) for p in ring])
+    return [] if ring_fault(poly) else poly
+
+
 @F.pandas_udf(_COVER_TYPE)
 def _cover_udf(candidates: pd.Series, xmin: pd.Series, ymin: pd.Series,
                xmax: pd.Series, ymax: pd.Series) -> pd.DataFrame:
@@ -96,7 +110,7 @@ def _cover_udf(candidates: pd.Series, xmin: pd.Series, ymin: pd.Series,
     for cands, x0, y0, x1, y1 in zip(candidates, xmin, ymin, xmax, ymax):
         box = [(x0, y0), (x1, y0), (x1, y1), (x0, y1)]
         cands = list(cands)
-        polys = [open_ring([(p["lon"], p["lat"]) for p in c["ring"]]) for c in cands]
+        polys = [_footprint(c["ring"], x0) for c in cands]
         chosen, complete = cover_walk(box, polys)
         picked_col.append([{"scene_id": cands[i]["scene_id"],
                             "pick_order": int(cands[i]["pick_order"])} for i in chosen])
@@ -105,7 +119,10 @@ def _cover_udf(candidates: pd.Series, xmin: pd.Series, ymin: pd.Series,
 
 
 def scene_cover(ranked: DataFrame, scenes: DataFrame, requests: DataFrame) -> DataFrame:
-    """Scenes selected per request in pick order until the box is covered."""
+    """Scenes selected per request in pick order until the box is covered.
+
+    A scene whose footprint crosses itself covers nothing (see ``footprint_errors``).
+    """
     cands = (ranked.join(scenes.select("scene_id", "ring"), "scene_id")
              .groupBy(*REQUEST_KEY)
              .agg(F.array_sort(F.collect_list(F.struct("pick_order", "scene_id", "ring")))

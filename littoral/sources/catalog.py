@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from littoral.functions import geo
+from littoral.functions.polygons import open_ring, ring_fault
 from littoral.tables import read_table
 
 PRODUCT_LEVELS = {"S2MSI1C": "1C", "S2MSI2A": "2A", "S2MSI2Ap": "2Ap"}
@@ -54,14 +57,38 @@ def parse_coordinates(text) -> F.Column:
                             (F.split(p, ",").getItem(0)).try_cast("double")))
 
 
+def footprint_columns(gml) -> list[F.Column]:
+    """``ring`` and ``ring_count`` of a GML footprint; anything but a single ring gives an empty ring."""
+    rings = gml_rings(gml)
+    count = F.when(gml.isNull(), F.lit(0)).otherwise(F.coalesce(F.size(rings), F.lit(0)))
+    ring = F.when(count == 1, parse_coordinates(rings.getItem(0))).otherwise(F.array().cast(RING_TYPE))
+    return [ring.alias("ring"), count.cast("int").alias("ring_count")]
+
+
 def scene_footprints(scenes: DataFrame) -> DataFrame:
     """Footprint ring per scene; anything but a single ring gives an empty ring."""
-    rings = gml_rings(F.col("gmlfootprint"))
-    count = F.coalesce(F.size(rings), F.lit(0))
-    count = F.when(F.col("gmlfootprint").isNull(), F.lit(0)).otherwise(count)
-    ring = F.when(count == 1, parse_coordinates(rings.getItem(0))
-                  ).otherwise(F.array().cast(RING_TYPE))
-    return scenes.select("scene_id", ring.alias("ring"), count.cast("int").alias("ring_count"))
+    return scenes.select("scene_id", *footprint_columns(F.col("gmlfootprint")))
+
+
+@F.pandas_udf(T.StringType())
+def _ring_fault(rings: pd.Series) -> pd.Series:
+    return pd.Series([ring_fault(open_ring([(p["lon"], p["lat"]) for p in ring])) for ring in rings], dtype=object)
+
+
+def footprint_errors(scenes: DataFrame) -> DataFrame:
+    """Scenes that no request can use for want of a usable footprint, with the reason.
+
+    ``error`` is no_ring, several_rings, bad_coordinates (a corner that is not a
+    pair of numbers), no_area or crosses_itself.
+    """
+    rings = scenes.select("scene_id", "title", *footprint_columns(F.col("gmlfootprint")))
+    bad_corner = F.exists("ring", lambda p: p["lon"].isNull() | p["lat"].isNull())
+    fault = (F.when(F.col("ring_count") == 0, "no_ring").when(F.col("ring_count") > 1, "several_rings")
+             .when(bad_corner, "bad_coordinates"))
+    known = rings.withColumn("fault", fault)
+    shape = F.when(F.col("fault").isNull(), F.col("ring")).otherwise(F.array().cast(RING_TYPE))
+    return (known.select("scene_id", "title", F.coalesce("fault", _ring_fault(unwrapped(shape))).alias("error"))
+            .filter("error is not null"))
 
 
 def ring_bounds(ring) -> dict[str, F.Column]:
@@ -86,14 +113,23 @@ def area_envelope(footprints: DataFrame) -> DataFrame:
     return boxed.withColumn("wkt", wkt)
 
 
+def unwrapped(ring) -> F.Column:
+    """A ring that crosses 180 degrees of longitude, with its western part beyond +180.
+
+    No footprint is half as wide as the globe, so a ring that seems to be
+    crosses that line.
+    """
+    b = ring_bounds(ring)
+    east = F.transform(ring, lambda p: geo.point(F.when(p["lon"] < 0, p["lon"] + 360).otherwise(p["lon"]), p["lat"]))
+    return F.when(b["xmax"] - b["xmin"] > 180, east).otherwise(ring)
+
+
 def scenes_with_rings(catalog: DataFrame) -> DataFrame:
-    """Catalogue rows with their footprint ring and its bounding box."""
+    """Catalogue rows with their footprint ring and its bounding box; longitudes run on beyond 180."""
     scenes = catalog_scan(catalog)
-    rings = scene_footprints(scenes)
-    b = ring_bounds(F.col("ring"))
-    return (scenes.drop("gmlfootprint")
-            .join(rings, "scene_id")
-            .select("*", *[v.alias(k) for k, v in b.items()]))
+    rings = scenes.select("*", *footprint_columns(F.col("gmlfootprint"))).drop("gmlfootprint")
+    whole = rings.withColumn("ring", unwrapped(F.col("ring")))
+    return whole.select("*", *[v.alias(k) for k, v in ring_bounds(F.col("ring")).items()])
 
 
 def catalog_scan_job(spark: SparkSession, root: str) -> DataFrame:
@@ -108,6 +144,10 @@ def area_envelope_job(spark: SparkSession, root: str) -> DataFrame:
     return area_envelope(scene_footprints(catalog_scan(read_table(spark, root, "scene_catalog"))))
 
 
+def footprint_errors_job(spark: SparkSession, root: str) -> DataFrame:
+    return footprint_errors(catalog_scan(read_table(spark, root, "scene_catalog")))
+
+
 # Result of catalog_scan_job stated in SQL (DuckDB dialect).
 CATALOG_SCAN_SQL = r"""
 SELECT DISTINCT uuid AS scene_id, title, platformname AS platform, producttype AS product_type,

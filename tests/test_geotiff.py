@@ -1,7 +1,9 @@
+import os
 import struct
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from littoral.functions import geotiff
 from littoral.sources import rasters
@@ -46,3 +48,37 @@ def test_row_differences_are_undone():
     unknown = blob.replace(planar, struct.pack("<HHIHH", 317, 3, 1, 3, 0))
     with pytest.raises(geotiff.TiffError):
         geotiff.decode(unknown)
+
+
+def index_rasters(spark, n):
+    return spark.range(n).select(
+        F.lit("u").alias("uuid"), F.col("id").cast("int").alias("block_x"), F.lit(0).alias("block_y"), F.lit(32632).alias("epsg"),
+        (F.col("id") * 20.0).alias("x0"), F.lit(900.0).alias("y0"), F.lit(10.0).alias("dx"), F.lit(-10.0).alias("dy"),
+        F.lit(2).alias("width"), F.lit(1).alias("height"),
+        F.array(F.col("id").cast("float") / 3, F.lit(None).cast("float")).cast("array<float>").alias("index_values"))
+
+
+def test_written_folder_is_listed_and_reads_back(spark, tmp_path):
+    folder = f"{tmp_path}/out"
+    listed = rasters.write_index_tiffs(index_rasters(spark, 9), folder).collect()
+    assert sorted((r.block_x, r.valid_cells) for r in listed) == [(i, 1) for i in range(9)]
+    assert all(os.path.getsize(r.path) == r.length for r in listed)
+    assert not [name for name in os.listdir(folder) if name.startswith("_")]
+    back = {r.x0: r["values"] for r in rasters.raster_scan(spark, folder).collect()}
+    assert back[20.0] == [float(np.float32(1 / 3)), None] and len(back) == 9
+    assert rasters.write_index_tiffs(index_rasters(spark, 9).limit(0), f"{tmp_path}/empty").count() == 0
+    assert rasters.write_index_tiffs(index_rasters(spark, 2), f"file:{folder}").count() == 11
+
+
+def test_a_failed_task_leaves_no_file(spark, tmp_path):
+    """One raster has fewer cells than its grid, so its task fails after others have written files."""
+    folder = f"{tmp_path}/out"
+    broken = index_rasters(spark, 40).withColumn("height", F.when(F.col("block_x") == 39, 2).otherwise(1))
+    with pytest.raises(Exception, match="reshape"):
+        rasters.write_index_tiffs(broken, folder)
+    assert not [name for _, _, names in os.walk(folder) for name in names]
+
+
+def test_unknown_storage_is_an_error(spark):
+    with pytest.raises(ValueError, match="nowhere"):
+        rasters.write_index_tiffs(index_rasters(spark, 1), "nowhere://bucket/out")

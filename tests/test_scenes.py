@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from littoral.functions import geo
 from littoral.functions.polygons import convex_parts, cover_walk, open_ring
 from littoral.operators import scenes as SC
+from littoral.sources.catalog import catalog_scan, footprint_errors, scenes_with_rings
 
 
 def rect(x0, x1, y0=0.0, y1=1.0):
@@ -86,3 +87,54 @@ def test_asset_lookup_first_match_and_missing(spark):
     assert rows[("s1", "B08")] == (10, None, "missing")
     assert rows[("s2", "B08")] == (10, "B08_file", "ok")
     assert rows[("s2", "B11")] == (10, None, "missing")
+
+
+GML = "<gml:coordinates>{}</gml:coordinates>"
+
+
+def catalogue(spark, rings):
+    """Catalogue rows of made-up scenes with the given (lon, lat) corners."""
+    day = dt.datetime(2020, 1, 3, 10)
+    return spark.createDataFrame(
+        [(name, name, "Sentinel-2", "S2MSI2A", day, day, 1.0, None, "ONLINE",
+          GML.format(" ".join(f"{lat},{lon}" for lon, lat in [*ring, ring[0]]))) for name, ring in rings.items()],
+        "uuid string, title string, platformname string, producttype string, beginposition timestamp, "
+        "ingestiondate timestamp, cloudcoverpercentage double, tileid string, status string, gmlfootprint string")
+
+
+def requests_at(spark, lons):
+    day = dt.date(2020, 1, 5)
+    return spark.createDataFrame(
+        [(name, day, "2A", dt.date(2019, 12, 31), day, lon - 0.02, -17.01, lon + 0.02, -16.99) for name, lon in lons.items()],
+        "site_code string, date date, level string, window_from date, window_to date, "
+        "xmin double, ymin double, xmax double, ymax double")
+
+
+def test_footprints_across_180_degrees(spark):
+    scenes = scenes_with_rings(catalogue(spark, {
+        "across": [(179.0, -18.0), (-179.0, -18.0), (-179.0, -16.0), (179.0, -16.0)],
+        "east": [(178.0, -18.0), (180.0, -18.0), (180.0, -16.0), (178.0, -16.0)],
+        "far": [(0.0, -18.0), (2.0, -18.0), (2.0, -16.0), (0.0, -16.0)]}))
+    requests = requests_at(spark, {"a": 179.5, "b": -179.5, "on the line": -179.99, "c": 178.5, "d": -178.5, "e": 1.0})
+    matched = SC.scene_match(requests, scenes)
+    assert sorted((r.site_code, r.scene_id) for r in matched.collect()) == [
+        ("a", "across"), ("a", "east"), ("b", "across"), ("c", "east"), ("e", "far"),
+        ("on the line", "across"), ("on the line", "east")]
+    cover = SC.scene_cover(SC.scene_rank(matched, scenes), scenes, requests)
+    assert {r.site_code: (r.scene_id, r.complete) for r in cover.collect()} == {
+        "a": ("across", True), "b": ("across", True), "c": ("east", True), "e": ("far", True),
+        "on the line": ("across", True)}
+
+
+def test_a_crossed_footprint_leaves_out_its_scene_only(spark):
+    table = catalogue(spark, {"crossed": [(0.0, -18.0), (2.0, -16.0), (2.0, -18.0), (0.0, -15.0)],
+                              "line": [(0.0, -17.0), (1.0, -17.0), (2.0, -17.0)],
+                              "good": [(0.0, -18.0), (2.0, -18.0), (2.0, -16.0), (0.0, -16.0)]})
+    scenes, requests = scenes_with_rings(table), requests_at(spark, {"a": 1.0, "b": 0.5})
+    pairs = requests.select("site_code", "date", F.explode(F.array(*map(F.lit, ("crossed", "good", "line")))).alias("scene_id"))
+    cover = SC.scene_cover(SC.scene_rank(pairs, scenes), scenes, requests)
+    assert {(r.site_code, r.scene_id, r.complete) for r in cover.collect()} == {("a", "good", True), ("b", "good", True)}
+    odd = catalog_scan(table.unionByName(catalogue(spark, {"text": [("x", 1.0), (2.0, 2.0), (3.0, 1.0)]})).unionByName(
+        catalogue(spark, {"none": [(0.0, 0.0)]}).withColumn("gmlfootprint", F.lit(None).cast("string"))))
+    assert {r.scene_id: r.error for r in footprint_errors(odd).collect()} == {
+        "crossed": "crosses_itself", "line": "no_area", "text": "bad_coordinates", "none": "no_ring"}
