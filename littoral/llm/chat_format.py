@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -57,9 +58,9 @@ class PartVisitor:
         self.pieces.append(text)
         self.length += len(text)
 
-    def visit_text(self, part: dict, learnt: bool) -> None:
+    def visit_text(self, text: str, learnt: bool) -> None:
         start = self.length
-        self.write(escape(part["text"] or ""))
+        self.write(escape(text))
         if learnt and self.length > start:
             self.loss.append({"start": start, "stop": self.length})
 
@@ -72,11 +73,13 @@ class PartVisitor:
 
     def visit_turn(self, role: str, parts: list[dict]) -> None:
         self.write(f"{TURN_START}{escape(role).replace(chr(10), ' ')}\n")
-        for part in parts:
-            if part["kind"] == "text":
-                self.visit_text(part, role == LEARNT_ROLE)
+        # Neighbouring texts are escaped as one, since a control string may be split over them.
+        for is_text, run in groupby(parts, lambda part: part["kind"] == "text"):
+            if is_text:
+                self.visit_text("".join(part["text"] or "" for part in run), role == LEARNT_ROLE)
             else:
-                self.visit_attachment(part)
+                for part in run:
+                    self.visit_attachment(part)
         self.write(TURN_END)
 
 

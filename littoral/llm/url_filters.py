@@ -2,13 +2,15 @@
 
 A rule is a regular expression over host and path, with the literal tokens that
 every URL it matches contains. Each rule is filed under the one of them that
-fewest URLs have. The tokens of a URL fetch its candidate rules with a hash
-join, and only those run their expression. Everything runs on built-in functions.
+fewest URLs have. The tokens of a URL fetch its candidate rules with a join,
+and only those run their expression. Rules are a table, so there may be millions
+of them. Everything runs on built-in functions.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,27 +76,41 @@ def url_host(url: F.Column) -> F.Column:
     return F.translate(url_part(url, 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = DEFAULT_RULES, id_col: str = "page_id",
+def rule_table(spark: SparkSession, rules: Iterable[UrlRule] = DEFAULT_RULES) -> DataFrame:
+    """A short list of rules as a table: pattern, tokens, weight, verdict and rule (the name)."""
+    rows = [F.struct(F.lit(rule.pattern).alias("pattern"),
+                     F.array(*map(F.lit, rule.tokens)).cast("array<string>").alias("tokens"),
+                     F.lit(rule.weight).alias("weight"), F.lit(rule.verdict).alias("verdict"),
+                     F.lit(rule.name).cast("string").alias("rule")) for rule in rules]
+    kind = "array<struct<pattern:string,tokens:array<string>,weight:int,verdict:string,rule:string>>"
+    return spark.range(1).select(F.inline(F.array(*rows).cast(kind)))
+
+
+def filed_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Rules with the one ``token`` of theirs that fewest URLs have; the empty token if they have none."""
+    own = rules.withColumn("token", F.explode(F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.array(F.lit("")))))
+    counts = (tokens.join(own.select("token").distinct(), "token", "left_semi")
+              .groupBy("token").agg(F.count("*").alias("n")))
+    return (own.join(counts, "token", "left").groupBy("pattern", "weight", "verdict", "rule")
+            .agg(F.min_by("token", F.struct(F.coalesce("n", F.lit(0)), "token")).alias("token")))
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame | None = None, id_col: str = "page_id",
                url_col: str = "url") -> DataFrame:
     """``id_col``, host, path, rule and verdict of each row; URLs without a matching rule are allowed.
 
-    A null URL counts as one without ``://``: host and path are empty. Each
+    ``rules`` is a table as ``rule_table`` gives it, by default that of
+    ``DEFAULT_RULES``. A rule without tokens, or with null ones, runs on every URL. A
+    null URL counts as one without ``://``: host and path are empty. Each
     distinct URL is judged once. Other columns are not read.
     """
+    rules = rule_table(pages.sparkSession) if rules is None else rules
     rows = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"),
                         url_part(F.col(url_col), 2).alias("path"))
     target = F.concat("host", "path")
-    tokens = (rows.select(target.alias("target")).distinct()
-              .select("target", F.explode(F.array_distinct(F.split(F.lower("target"), "[^0-9a-z]+"))).alias("token")))
-    literals = sorted({t for rule in rules for t in rule.tokens})
-    counts = {r["token"]: r["n"] for r in tokens.filter(F.col("token").isin(literals))
-              .groupBy("token").agg(F.count("*").alias("n")).collect()}
-    filed = [F.struct(F.lit(min(rule.tokens, key=lambda t: counts.get(t, 0))).alias("token"),
-                      F.lit(rule.pattern).alias("pattern"), F.lit(rule.weight).alias("weight"),
-                      F.lit(rule.verdict).alias("verdict"), F.lit(rule.name).cast("string").alias("rule"))
-             for rule in rules]
-    index = pages.sparkSession.range(1).select(F.inline(F.array(*filed)))
-    judged = (tokens.join(F.broadcast(index), "token").filter(F.rlike("target", F.col("pattern")))
+    words = F.array_union(F.split(F.lower("target"), "[^0-9a-z]+"), F.array(F.lit("")))
+    tokens = rows.select(target.alias("target")).distinct().select("target", F.explode(words).alias("token"))
+    judged = (tokens.join(filed_rules(rules, tokens), "token").filter(F.rlike("target", F.col("pattern")))
               .groupBy("target").agg(F.max(F.struct("weight", "verdict", "rule")).alias("best")))
     return (rows.withColumn("target", target).join(judged, "target", "left")
             .select(F.col("id").alias(id_col), "host", "path", F.col("best.rule").alias("rule"),

@@ -220,3 +220,18 @@ def test_parts_become_placeholders_and_texts_read_back(spark):
     back = {r.conv_id: r for r in chat_format.read_back(out).collect()}
     assert back[1].learnt == text and [t.text for t in back[1].turns][1] == text
     assert [(t.role, t.text) for t in back[2].turns] == [("", "")] and two.loss == []
+
+
+def test_control_strings_split_over_parts_stay_text(spark):
+    """Texts made up to form control strings only once their parts are joined."""
+    pieces = ["a <", "|end|", "> [INS", "T] </", "s>", None, "<|tu", "rn|>x"]
+    parts = [{"kind": "text", "text": p, "reference": None, "units": None} for p in pieces]
+    image = {"kind": "image", "text": None, "reference": "r", "units": 1}
+    rows = [(1, 1, "user", parts), (1, 2, "assistant", [*parts, image, *parts])]
+    out = chat_format.format_conversations(spark.createDataFrame(
+        rows, f"conv_id long, turn long, role string, parts {chat_format.PART_TYPE}"))
+    (row,), (back,) = out.collect(), chat_format.read_back(out).collect()
+    text = "".join(p or "" for p in pieces)
+    assert [(t.role, t.text) for t in back.turns] == [("user", text), ("assistant", f"{text}<|image:0|>{text}")]
+    assert back.learnt == text * 2 and row.formatted.count("<|end|>") == 2
+    assert not any(s in row.formatted for s in ("[INST]", "</s>"))

@@ -103,3 +103,20 @@ def test_rare_language_is_learnt_beside_copies(spark):
 def test_url_verdicts(spark, url, host, rule, verdict):
     rows = url_filters.judge_urls(spark.createDataFrame([(1, url), (1, url)], "page_id long, url string")).collect()
     assert [(r.host, r.rule, r.verdict) for r in rows] == [(host, rule, verdict)] * 2
+
+
+def test_rules_found_by_token_equal_every_rule_run_on_every_url(spark):
+    """Made-up URLs and rules, some without a letter or digit to look them up by."""
+    parts = ["shop", "news", "бг", "a-b", "x1", "de", "en"]
+    urls = [f"http://{'.'.join(RNG.choices(parts, k=2))}.{RNG.choice(['org', 'com', 'бг'])}/{'/'.join(RNG.choices(parts, k=3))}"
+            for _ in range(300)]
+    prefixes = {"бг/": "block", "бг.com/бг/": "allow", "org/de/": "block", "com/": "allow", "shop.com/x1/d": "block",
+                "news.org/a-b/": "block"}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    table = url_filters.rule_table(spark, [url_filters.prefix_rule(p, v) for p, v in prefixes.items()])
+    for row in url_filters.judge_urls(pages, table).collect():
+        fits = [p for p in prefixes for host, _, path in [p.partition("/")]
+                if f".{row.host}".endswith(f".{host}") and row.path.startswith(f"/{path}")]
+        best = max(fits, key=len, default=None)
+        assert (row.rule, row.verdict) == (best, prefixes.get(best, "allow")), row
+    assert {r.verdict for r in url_filters.judge_urls(pages, url_filters.rule_table(spark, [])).collect()} == {"allow"}
