@@ -20,6 +20,12 @@ from littoral.session import fresh_dir
 
 MASK_TOPIC = "ndwi_images"
 RESULT_TOPIC = "ndwi_results"
+# Session settings with which a starting stream keeps its state on disk.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 
 
@@ -163,6 +169,24 @@ def stream_dedup(observations: DataFrame) -> DataFrame:
     return observations.dropDuplicates(["countryCode", "locationName", "date"])
 
 
+def keep_distinct(observations: DataFrame, path: str, checkpoint: str):
+    """Start appending to ``path`` the observations that ``stream_dedup`` lets pass.
+
+    Old dates may come at any time, so the keys seen are kept for ever. RocksDB
+    holds them on the executors' disks, and each batch adds only its changes to
+    the checkpoint. A checkpoint begun with another state store goes on with that.
+    """
+    conf = observations.sparkSession.conf
+    before = {name: conf.get(name, None) for name in DISK_STATE}
+    try:
+        for name, value in DISK_STATE.items():
+            conf.set(name, value)
+        return copy_stream(stream_dedup(observations), path, checkpoint)
+    finally:
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
+
+
 def archive_records(records: DataFrame, archive: str, checkpoint: str):
     """Append raw records, unparsed, to a Parquet archive partitioned by arrival date."""
     rows = records.select(*RECORD_COLUMNS, utc_date(F.col("timestamp")).alias("arrival_date"))
@@ -216,9 +240,8 @@ def mask_stream_source_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "stream_dedup")
     obs = msg.observations(msg.analyze(_source(spark, root)))
-    deduped = stream_dedup(obs).select("countryCode", "locationName", "date", "land_squareMeters",
-                                       "water_squareMeters", "water_percentage")
-    run_until_caught_up(copy_stream(deduped, f"{out}/sites", f"{out}/_checkpoint"))
+    columns = ["countryCode", "locationName", "date", "land_squareMeters", "water_squareMeters", "water_percentage"]
+    run_until_caught_up(keep_distinct(obs.select(*columns), f"{out}/sites", f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/sites")
 
 

@@ -98,3 +98,21 @@ def test_result_table_resumes_and_leaves_stored_files_alone(spark, tmp_path):
         tables.append(sorted(tuple(r) for r in table.read().select("_id", "locationName", "date").collect()))
     assert tables[0] == tables[1]
     assert [name for _, name, _ in sorted(tables[0], key=lambda r: r[1])] == ["a", "b", "c", "z"]
+
+
+def test_keys_seen_are_on_disk_and_outlive_a_restart(spark, tmp_path):
+    inbox, out, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    seen = []
+    for run, rows in enumerate(([record(0, "a", "2021-05-01"), record(1, "b", "2021-05-01")],
+                                [record(2, "a", "2021-05-01"), record(3, "a", "2019-05-01")])):
+        spark.createDataFrame(rows, SCHEMA).write.parquet(f"{inbox}/run={run}")
+        S.run_until_caught_up(S.keep_distinct(M.observations(M.analyze(S.mask_stream(spark, inbox))), out, checkpoint))
+        keys = spark.read.format("statestore").load(checkpoint).select("key.locationName", "key.date").collect()
+        seen.append(sorted((name, str(date)) for name, date in keys))
+    assert seen == [[("a", "2021-05-01"), ("b", "2021-05-01")],
+                    [("a", "2019-05-01"), ("a", "2021-05-01"), ("b", "2021-05-01")]]
+    assert sorted(r.offset for r in spark.read.parquet(out).collect()) == [0, 1, 3]
+    assert spark.conf.get(provider) == before
+    assert any("changelog" in path.name for path in (tmp_path / "checkpoint" / "state").rglob("*"))
