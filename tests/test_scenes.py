@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from littoral.functions import geo
@@ -138,3 +139,20 @@ def test_a_crossed_footprint_leaves_out_its_scene_only(spark):
         catalogue(spark, {"none": [(0.0, 0.0)]}).withColumn("gmlfootprint", F.lit(None).cast("string"))))
     assert {r.scene_id: r.error for r in footprint_errors(odd).collect()} == {
         "crossed": "crosses_itself", "line": "no_area", "text": "bad_coordinates", "none": "no_ring"}
+
+
+def test_status_of_dates_and_coverage_of_sites(spark):
+    days = [dt.date(2020, 1, d) for d in (1, 6, 11)]
+    requests = spark.createDataFrame([(s, d) for s in "ab" for d in days], "site_code string, date date")
+    cover = spark.createDataFrame(
+        [("a", days[0], "s1", 1, True), ("a", days[0], "s2", 2, True), ("a", days[1], "s1", 1, False), ("b", days[2], "s3", 1, True)],
+        "site_code string, date date, scene_id string, pick_order int, complete boolean")
+    marked = SC.missing_dates(requests, cover, mode="mark")
+    assert {(r.site_code, r.date.day): (r.status, r.scenes) for r in marked.collect()} == {
+        ("a", 1): ("ok", 2), ("a", 6): ("partial", 1), ("a", 11): ("no_scene", 0),
+        ("b", 1): ("no_scene", 0), ("b", 6): ("no_scene", 0), ("b", 11): ("ok", 1)}
+    assert sorted((r.site_code, r.date.day) for r in SC.missing_dates(requests, cover).collect()) == [("a", 1), ("b", 11)]
+    with pytest.raises(Exception, match="request without full scene cover"):
+        SC.missing_dates(requests, cover, mode="strict").collect()
+    report = {r.site_code: tuple(r)[1:] for r in SC.site_coverage_report(marked).collect()}
+    assert report == {"a": (1, 1, 1, 1 / 3), "b": (1, 0, 2, 1 / 3)}
