@@ -249,7 +249,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY,
     """``id_col``, class_id and representative, one row per input row.
 
     Documents of one class are joined by a chain of links; class_id is the least
-    id of the class, and its first row is the representative. Equal texts,
+    id of the class, and the row with that id is the representative (each of
+    them, if the id is repeated). Equal texts,
     empty and null ones included, are always in one class and are compared as
     one text. A row without an id only joins equal texts. Other columns are not
     read.
