@@ -116,3 +116,22 @@ def test_keys_seen_are_on_disk_and_outlive_a_restart(spark, tmp_path):
     assert sorted(r.offset for r in spark.read.parquet(out).collect()) == [0, 1, 3]
     assert spark.conf.get(provider) == before
     assert any("changelog" in path.name for path in (tmp_path / "checkpoint" / "state").rglob("*"))
+
+
+@pytest.fixture(scope="module")
+def folder_table(spark, tmp_path_factory):
+    """Tables of which the messages are a folder of two files, and the only stored document; all made up."""
+    root = str(tmp_path_factory.mktemp("tables"))
+    rows = [record(0, "a", "2021-05-01"), record(1, "b", "2021-05-01"), record(2, "a", "2021-05-01"),
+            (*record(3, "c", "2021-05-01")[:5], b"no json")]
+    spark.createDataFrame(rows, SCHEMA).repartition(2).write.parquet(f"{root}/mask_messages.parquet")
+    spark.createDataFrame([("old", "DK", "z", (1.0, 2.0), "2020-01-01", 1, 0.5, 1, 0.5, None)],
+                          S.DOCUMENT_SCHEMA.rsplit(",", 1)[0]).write.parquet(f"{root}/observation_docs.parquet")
+    return root
+
+
+@pytest.mark.parametrize(("job", "column", "expected"), [
+    (S.analyze_stream_job, "offset", [0, 1, 2]),
+])
+def test_jobs_stream_a_table_of_several_files(spark, folder_table, job, column, expected):
+    assert sorted(r[0] for r in job(spark, folder_table).selectExpr(column).collect()) == expected
