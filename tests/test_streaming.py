@@ -134,6 +134,7 @@ def folder_table(spark, tmp_path_factory):
     (S.analyze_stream_job, "offset", [0, 1, 2]),
     (S.mask_stream_source_job, "offset", [0, 1, 2, 3]),
     (S.archive_replay_job, "offset", [0, 1, 2, 3]),
+    (S.message_rejects_stream_job, "offset", [3]),
 ])
 def test_jobs_stream_a_table_of_several_files(spark, folder_table, job, column, expected):
     assert sorted(r[0] for r in job(spark, folder_table).selectExpr(column).collect()) == expected
