@@ -137,6 +137,7 @@ def folder_table(spark, tmp_path_factory):
     (S.message_rejects_stream_job, "offset", [3]),
     (S.result_stream_sink_job, "get_json_object(value, '$.locationName')", ["a", "a", "b"]),
     (S.result_table_sink_job, "locationName", ["a", "b", "z"]),
+    (S.stream_dedup_job, "locationName", ["a", "b"]),
 ])
 def test_jobs_stream_a_table_of_several_files(spark, folder_table, job, column, expected):
     assert sorted(r[0] for r in job(spark, folder_table).selectExpr(column).collect()) == expected
