@@ -23,6 +23,19 @@ def test_repeated_refresh_adds_nothing(spark, data_root):
     assert run() == first
 
 
+def test_refresh_streams_a_message_table_of_several_files(spark, data_root, tmp_path):
+    root = os.path.join(data_root, "sf0.01")
+    for name in os.listdir(root):
+        if name != "mask_messages.parquet":
+            (tmp_path / name).symlink_to(os.path.join(root, name))
+    received = read_table(spark, root, "mask_messages")
+    received.repartition(3).write.parquet(str(tmp_path / "mask_messages.parquet"))
+    state, day = fresh_dir(spark, "refresh_folder_test"), dt.date(2019, 1, 1)
+    batch.refresh(spark, str(tmp_path), state, as_of=day, days=0)
+    measured = [spark.read.parquet(f"{state}/measured/{kind}").count() for kind in ("observations", "rejects")]
+    assert sum(measured) == received.count() + spark.read.parquet(f"{state}/inbox").count()
+
+
 def test_finished_requests_leave_before_scenes_are_matched(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     span = dt.date(2019, 1, 1), dt.date(2019, 1, 6)
