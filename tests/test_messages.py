@@ -1,6 +1,7 @@
 import base64
 import json
 import struct
+import time
 import zlib
 
 import numpy as np
@@ -170,3 +171,17 @@ def test_shares_add_up_for_random_masks(spark):
         assert land == int((kind == 0).sum()) and water == int((kind == 1).sum())
         assert sum(counts.values()) == w * h
     check()
+
+
+def test_large_filtered_image_is_decoded_in_seconds():
+    pixels = np.random.default_rng(5).integers(0, 256, (1200, 1200, 4))
+    known = np.pad(pixels, ((1, 0), (1, 0), (0, 0)))
+    left, up, corner = known[1:, :-1], known[:-1, 1:], known[:-1, :-1]
+    to_left, to_up, to_corner = (np.abs(left + up - corner - p) for p in (left, up, corner))
+    nearest = np.where((to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner))
+    rows = np.full((1200, 4801), 4, dtype=np.uint8)
+    rows[:, 1:] = ((pixels - nearest) & 0xFF).reshape(1200, -1)
+    start = time.process_time()
+    decoded, = png.unfilter_many([{"width": 1200, "height": 1200, "bpp": 4, "rows": rows}])
+    assert time.process_time() - start < 5
+    assert np.array_equal(decoded, pixels.reshape(1200, -1))
