@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from littoral.functions.dates import utc_date
 from littoral.operators.indices import DEFAULT_NIR, VISIBLE_CLASSES, index_bands
 from littoral.operators.raster import (GRID_KEY, MERCATOR_GRID, MercatorGrid, band_grids, chip_targets, cut_blocks,
-                                       mercator_grid, utm_hull)
+                                       mercator_grid, utm_corners, utm_hull)
 from littoral.operators.sites import search_area, site_rows
 from littoral.sources.blocks import all_blocks
 from littoral.sources.catalog import catalog_scan
@@ -44,7 +44,7 @@ def scenes_near(boxes: DataFrame, blocks: DataFrame) -> DataFrame:
 
     zone = F.floor((F.col("xmin") + 180) / 6).cast("int") + 32601
     near = boxes.withColumn("epsg", F.explode(F.array(zone - 1, zone, zone + 1))).filter("epsg between 32601 and 32660")
-    near = near.select("*", *[v.alias(k) for k, v in utm_hull({k: F.col(k) for k in BOX}, F.col("epsg")).items()])
+    near = near.select("*", *[v.alias(k) for k, v in utm_hull(utm_corners({k: F.col(k) for k in BOX}, F.col("epsg"))).items()])
     near = (near.withColumn("sx", F.explode(squares(F.col("hx0"), F.col("hx1"))))
             .withColumn("sy", F.explode(squares(F.col("hy0"), F.col("hy1")))))
     right, low = F.col("x0") + F.col("width") * F.col("dx"), F.col("y0") + F.col("height") * F.col("dy")
