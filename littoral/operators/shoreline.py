@@ -9,6 +9,7 @@ matched by column and row from there.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from littoral.functions.lists import list_column, pieces
 from littoral.functions.png import PngError, decode_many
 from littoral.operators.messages import (DEFAULT_PIXEL_AREA, IMAGES_AT_ONCE, LAND_RGBA, RECORD_KEY, WATER_RGBA,
                                          image_bytes_of, message_parse, read_messages, reject_reason, spread)
@@ -80,20 +82,25 @@ def dated_masks(records: DataFrame) -> DataFrame:
             .select(*SITE_KEY, "date", "m.*"))
 
 
-@F.arrow_udf(_VOTE_TYPE)
-def _votes(strips: pa.Array) -> pa.Array:
+def count_votes(stack: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Masks with water and masks with a known value in each cell of a strip, as wide as its widest mask."""
-    out = []
-    for stack in strips:
-        cells = [np.frombuffer(zlib.decompress(s["cells"].as_py()), np.uint8).reshape(-1, s["width"].as_py())
-                 for s in stack.values]
-        water = np.zeros((max(map(len, cells)), max(c.shape[1] for c in cells)), dtype=np.int32)
-        known = np.zeros_like(water)
-        for mask in cells:
-            water[:mask.shape[0], :mask.shape[1]] += mask == WATER
-            known[:mask.shape[0], :mask.shape[1]] += mask != UNKNOWN
-        out.append({"width": water.shape[1], "water": water.ravel(), "known": known.ravel()})
-    return pa.array(out, pa.struct([("width", pa.int32()), ("water", pa.list_(pa.int32())), ("known", pa.list_(pa.int32()))]))
+    cells = [np.frombuffer(zlib.decompress(s["cells"].as_py()), np.uint8).reshape(-1, s["width"].as_py()) for s in stack]
+    water = np.zeros((max(map(len, cells)), max(c.shape[1] for c in cells)), dtype=np.int32)
+    known = np.zeros_like(water)
+    for mask in cells:
+        water[:mask.shape[0], :mask.shape[1]] += mask == WATER
+        known[:mask.shape[0], :mask.shape[1]] += mask != UNKNOWN
+    return water, known
+
+
+@F.arrow_udf(_VOTE_TYPE)
+def _votes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    counted = (count_votes(stack.values) for strips in batches for stack in strips)
+    for rows in pieces(counted, lambda votes: 2 * votes[0].size):
+        yield pa.StructArray.from_arrays(
+            [pa.array([water.shape[1] for water, _ in rows], pa.int32()),
+             *(list_column([grid.ravel() for grid in grids], pa.int32()) for grids in zip(*rows, strict=True))],
+            ["width", "water", "known"])
 
 
 def yearly_votes(masks: DataFrame) -> DataFrame:
