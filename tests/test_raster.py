@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -117,6 +119,10 @@ def test_gap_interpolation_worked_case(spark):
                                   "site_code string, date date, width int, height int, values array<float>")
     got = {r.date: r["values"][0] for r in gap_interpolate(chips, status).collect()}
     assert got == {days[2]: pytest.approx(2.0), days[3]: pytest.approx(3.0)}
+    plan = gap_interpolate(chips, status)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    windows = re.findall(r"\) Window\nInput \[\d+\]: \[(.*?)\]", plan)
+    assert windows and not any("values#" in columns for columns in windows)
 
 
 def test_crop_beside_the_stored_blocks_is_all_null(spark):
