@@ -29,3 +29,13 @@ def test_block_indices_stay_in_the_jvm(spark, data_root):
     for job in (indices.index_ndvi_job, indices.index_ndwi_mcfeeters_job, indices.index_evi_job):
         plan = plan_of(job(spark, root))
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_merged_chips_are_neither_kept_in_memory_nor_crowded(spark, data_root):
+    rc = region.RegionChips(scenes.Selection(spark, os.path.join(data_root, "sf0.01")))
+    merged = [rc.band_chips(["B08"]), rc.index_chips("NDWI_MacFeeters")]
+    rc.across_zones = True
+    for chips in (*merged, rc.index_chips("NDWI_MacFeeters")):
+        assert not chips.storageLevel.useMemory
+        last_move = next(line for line in plan_of(chips).splitlines() if "Exchange" in line)
+        assert re.search(r"hashpartitioning\(site_code#\d+, date#\d+, \d+\), REPARTITION_BY_NUM", last_move)
