@@ -43,6 +43,8 @@ PIECE_FILE = "piece_bpe_32k.model"
 # Texts aligned at a time, and texts whose links share one list of distinct id pairs.
 SLICE_BYTES = 1_000_000
 CHUNK_BYTES = 8_000_000
+# Chunks are rows of megabytes, and tasks hold those of a file in memory.
+CHUNKS_PER_FILE = 8
 
 
 @dataclass
@@ -292,7 +294,8 @@ def alignment_statistics(docs: DataFrame, byte_bpe_path: str, piece_path: str, w
     chunks = work.save(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
         .mapInArrow(align, f"chunk bigint, ids array<{kind}>, n_a array<int>, n_b array<int>, n_links array<int>, "
-                           "groups_sha256 array<string>, links array<int>, pairs array<bigint>, counts array<bigint>"))
+                           "groups_sha256 array<string>, links array<int>, pairs array<bigint>, counts array<bigint>"),
+        CHUNKS_PER_FILE)
     used = (chunks.select("chunk", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "p"))
             .select("chunk", "place", F.col("p.pairs").alias("pair"), F.col("p.counts").alias("n")))
     piece = F.col("pair").bitwiseAND(F.lit((1 << 32) - 1))

@@ -19,9 +19,13 @@ class Workspace:
         self.folder = fresh_dir(spark, job)
         self._tables = 0
 
-    def save(self, table: DataFrame) -> DataFrame:
-        """Write ``table`` to a new place and return it as read from there."""
+    def save(self, table: DataFrame, rows_per_file: int = 0) -> DataFrame:
+        """Write ``table`` to a new place and return it as read from there.
+
+        Spark writes at least 100 rows of a file, and reads up to 4,096, at a time.
+        Tables with rows of megabytes need ``rows_per_file``, the most that a file holds (0 for no limit).
+        """
         self._tables += 1
         path = f"{self.folder}/{self._tables}"
-        table.write.parquet(path)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         return self.spark.read.schema(table.schema).parquet(path)

@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -100,6 +101,17 @@ def test_statistics_equal_plain_counts(spark, paths, plain, monkeypatch):
         assert row.groups_sha256 == (hashlib.sha256(groups[i].encode()).hexdigest() if groups[i] else "")
 
 
+def test_files_hold_few_chunks(spark, paths, monkeypatch):
+    monkeypatch.setattr(ta, "CHUNK_BYTES", 10)
+    monkeypatch.setattr(ta, "CHUNKS_PER_FILE", 2)
+    monkeypatch.setattr(ta, "SLICE_BYTES", 10)
+    docs = spark.createDataFrame([(i, "clash", "some words", 1) for i in range(7)], SCHEMA).coalesce(1)
+    work = Workspace(spark, "test")
+    assert ta.alignment_statistics(docs, *paths, work).count() == 7
+    files = spark.read.parquet(f"{work.folder}/1").groupBy(F.input_file_name()).count()
+    assert sorted(row["count"] for row in files.collect()) == [1, 2, 2, 2]
+
+
 def test_no_documents(spark, paths):
     docs = spark.createDataFrame([], SCHEMA)
     assert ta.alignment_statistics(docs, *paths, Workspace(spark, "test")).count() == 0
