@@ -1,6 +1,10 @@
+import base64
 import datetime as dt
 import os
 
+import pyarrow as pa
+
+from littoral.functions.png import decode_rgba
 from littoral.operators.scenes import Selection, sensing_span
 from littoral.plans import batch
 from littoral.session import fresh_dir
@@ -44,3 +48,11 @@ def test_finished_requests_leave_before_scenes_are_matched(spark, data_root):
     done = spark.createDataFrame([(path,), (path,), (None,)], "path string")
     left = {(r.site_code, str(r.date)) for r in Selection(spark, root, *span, processed=done).requests.collect()}
     assert (site.site_code, "2019-01-01") not in left and (site.site_code, "2019-01-06") in left
+
+
+def test_masks_become_images_without_a_python_object_a_cell():
+    masks = pa.array([[1, 0, None, 1], [0, 0]], pa.list_(pa.int32()))
+    first, second = batch._png_udf.func(masks, pa.array([2, 1]), pa.array([2, 2])).to_pylist()
+    water, land, clear = (list(p) for p in (batch.WATER_PIXEL, batch.LAND_PIXEL, batch.EMPTY_PIXEL))
+    assert decode_rgba(base64.b64decode(first)).tolist() == [[water, land], [clear, water]]
+    assert decode_rgba(base64.b64decode(second)).tolist() == [[land], [land]]
