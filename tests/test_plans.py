@@ -39,3 +39,9 @@ def test_merged_chips_are_neither_kept_in_memory_nor_crowded(spark, data_root):
         assert not chips.storageLevel.useMemory
         last_move = next(line for line in plan_of(chips).splitlines() if "Exchange" in line)
         assert re.search(r"hashpartitioning\(site_code#\d+, date#\d+, \d+\), REPARTITION_BY_NUM", last_move)
+
+
+def test_merged_chips_reach_python_one_request_at_a_time(spark, data_root):
+    rc = region.RegionChips(scenes.Selection(spark, os.path.join(data_root, "sf0.01")))
+    for chips in (rc.band_chips(["B08"]), rc.index_chips("NDWI_MacFeeters")):
+        assert "FlatMapGroupsInArrow" in plan_of(chips)
