@@ -56,9 +56,9 @@ def mask_cells(rgba: np.ndarray) -> np.ndarray:
 @F.arrow_udf(_MASK_TYPE)
 def _mask_strips(images: pa.Array) -> pa.Array:
     """Size and compressed strips of each base64 PNG; NULL if it cannot be decoded."""
-    out, texts = [], images.to_pylist()
-    for at in range(0, len(texts), IMAGES_AT_ONCE):
-        blobs = [image_bytes_of(text) for text in texts[at:at + IMAGES_AT_ONCE]]
+    out = []
+    for at in range(0, len(images), IMAGES_AT_ONCE):
+        blobs = [image_bytes_of(text) for text in images.slice(at, IMAGES_AT_ONCE).to_pylist()]
         for rgba in decode_many([b if isinstance(b, bytes) else None for b in blobs]):
             if rgba is None or isinstance(rgba, PngError):
                 out.append(None)
@@ -145,10 +145,15 @@ def _grid(cells: pa.Scalar, width: int) -> np.ndarray:
     return cells.values.fill_null(UNKNOWN).to_numpy().reshape(-1, width)
 
 
+def _rows(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[tuple]:
+    return (row for columns in batches for row in zip(*columns, strict=True))
+
+
 @F.arrow_udf(_CELLS)
-def _median(strips: pa.Array, width: pa.Array, height: pa.Array) -> pa.Array:
-    return _cell_lists([median_cells(*joined_votes(s.values, w.as_py(), h.as_py()))
-                        for s, w, h in zip(strips, width, height, strict=True)])
+def _median(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    medians = (median_cells(*joined_votes(s.values, w.as_py(), h.as_py())) for s, w, h in _rows(batches))
+    for rows in pieces(medians, np.size):
+        yield _cell_lists(rows)
 
 
 def shoreline_median(votes: DataFrame) -> DataFrame:
@@ -213,20 +218,22 @@ def forecast_cells(years: dict[int, tuple[np.ndarray, np.ndarray]], year: int) -
     return np.where(n < 2, UNKNOWN, np.where(value > 0.5 + SHARE_MARGIN, WATER, LAND)).astype(np.int32)
 
 
+def site_forecast(strips: pa.Array, width: int, height: int, ahead: int) -> tuple[np.ndarray, int, int]:
+    """Cells of a site ``ahead`` years after its latest, with the numbers of those lost and gained until then."""
+    numbers = strips.field("year").to_numpy()
+    years = {int(y): joined_votes(strips.filter(pa.array(numbers == y)), width, height) for y in np.unique(numbers)}
+    latest = max(years)
+    now, then = median_cells(*years[latest]), forecast_cells(years, latest + ahead)
+    return then, np.count_nonzero((now == LAND) & (then == WATER)), np.count_nonzero((now == WATER) & (then == LAND))
+
+
 @F.arrow_udf(_FORECAST_TYPE)
-def _forecast(strips: pa.Array, width: pa.Array, height: pa.Array, ahead: pa.Array) -> pa.Array:
-    cells, lost, gained = [], [], []
-    for stack, w, h, steps in zip(strips, width, height, ahead, strict=True):
-        numbers = stack.values.field("year").to_numpy()
-        years = {int(y): joined_votes(stack.values.filter(pa.array(numbers == y)), w.as_py(), h.as_py())
-                 for y in np.unique(numbers)}
-        latest = max(years)
-        now, then = median_cells(*years[latest]), forecast_cells(years, latest + steps.as_py())
-        cells.append(then)
-        lost.append(np.count_nonzero((now == LAND) & (then == WATER)))
-        gained.append(np.count_nonzero((now == WATER) & (then == LAND)))
-    return pa.StructArray.from_arrays([_cell_lists(cells), pa.array(lost, pa.int64()), pa.array(gained, pa.int64())],
-                                      ["cells", "lost", "gained"])
+def _forecast(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    forecasts = (site_forecast(s.values, *(c.as_py() for c in rest)) for s, *rest in _rows(batches))
+    for rows in pieces(forecasts, lambda row: row[0].size):
+        cells, lost, gained = zip(*rows, strict=True)
+        yield pa.StructArray.from_arrays([_cell_lists(cells), pa.array(lost, pa.int64()), pa.array(gained, pa.int64())],
+                                         ["cells", "lost", "gained"])
 
 
 def shoreline_forecast(votes: DataFrame, ahead: int = 1, pixel_area: int = DEFAULT_PIXEL_AREA) -> DataFrame:
@@ -244,7 +251,7 @@ def shoreline_forecast(votes: DataFrame, ahead: int = 1, pixel_area: int = DEFAU
                         (F.col("f.gained") * pixel_area).alias("gained_squareMeters"))
 
 
-def straight_runs(before: np.ndarray, after: np.ndarray) -> list[tuple[int, int, int, bool]]:
+def straight_runs(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Runs of shoreline between cells and the cells after them, down each column of edges.
 
     Each is (column, first row, row after the last, whether the water lies before it).
@@ -255,21 +262,25 @@ def straight_runs(before: np.ndarray, after: np.ndarray) -> list[tuple[int, int,
     column, turn = np.nonzero(np.diff(padded, axis=1))
     starts = padded[column, turn + 1] != 0
     ends = padded[column, turn] != 0
-    return list(zip(column[starts].tolist(), turn[starts].tolist(), turn[ends].tolist(),
-                    (padded[column[starts], turn[starts] + 1] == 1).tolist(), strict=True))
+    return np.stack([column[starts], turn[starts], turn[ends], padded[column[starts], turn[starts] + 1] == 1], axis=1)
+
+
+def shore_lines(grid: np.ndarray) -> list[np.ndarray]:
+    """x1, y1, x2, y2 and the water's side of each straight piece of a shoreline."""
+    across, top, bottom, left = straight_runs(grid[:, :-1], grid[:, 1:]).T
+    down, start, end, above = straight_runs(grid[:-1].T, grid[1:].T).T
+    ends = [(across + 1, start), (top, down + 1), (across + 1, end), (bottom, down + 1)]
+    return [*map(np.concatenate, ends), np.concatenate([np.where(left, "left", "right"), np.where(above, "above", "below")])]
 
 
 @F.arrow_udf(_LINES_TYPE)
-def _lines(median: pa.Array, width: pa.Array) -> pa.Array:
-    out = []
-    for cells, w in zip(median, width, strict=True):
-        grid = _grid(cells, w.as_py())
-        lines = [{"x1": c + 1, "y1": a, "x2": c + 1, "y2": b, "water_side": "left" if first else "right"}
-                 for c, a, b, first in straight_runs(grid[:, :-1], grid[:, 1:])]
-        lines += [{"x1": a, "y1": r + 1, "x2": b, "y2": r + 1, "water_side": "above" if first else "below"}
-                  for r, a, b, first in straight_runs(grid[:-1].T, grid[1:].T)]
-        out.append(lines)
-    return pa.array(out, pa.list_(pa.struct([*((c, pa.int32()) for c in ("x1", "y1", "x2", "y2")), ("water_side", pa.string())])))
+def _lines(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    found = (shore_lines(_grid(cells, w.as_py())) for cells, w in _rows(batches))
+    for rows in pieces(found, lambda lines: 5 * len(lines[0])):
+        *ends, sides = (np.concatenate(c) for c in zip(*rows, strict=True))
+        lines = pa.StructArray.from_arrays([*(pa.array(c, pa.int32()) for c in ends), pa.array(sides, pa.string())],
+                                           ["x1", "y1", "x2", "y2", "water_side"])
+        yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(r[0]) for r in rows)]), pa.int32()), lines)
 
 
 def shoreline_lines(medians: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from test_plans import plan_of
 
+from littoral.functions import lists
 from littoral.functions.png import encode_rgba
 from littoral.operators import messages, shoreline as S
 
@@ -108,3 +110,17 @@ def test_images_are_decoded_once(spark, data_root):
     for job, decoder in ((messages.color_histogram_job, "_histogram_udf"), (messages.land_area_job, "_histogram_udf"),
                          (messages.analyzed_observations_job, "_histogram_udf"), (S.shoreline_change_job, "_mask_strips")):
         assert sum(f"[{decoder}(" in line for line in plan_of(job(spark, root)).splitlines()) == 1
+
+
+def test_yearly_shorelines_are_handed_on_in_pieces(monkeypatch):
+    monkeypatch.setattr(lists, "CELLS_AT_ONCE", 4)
+    votes = {"width": 2, "water": [2, 0, 1, 0], "known": [2, 2, 2, 0]}
+    strips = pa.array([[{"year": y, "strip": 0, "votes": votes} for y in (2019, 2020)]] * 3)
+    two, one = pa.array([2] * 3, pa.int32()), pa.array([1] * 3, pa.int32())
+    medians = list(S._median.func(iter([(strips, two, two)])))
+    assert [m.to_pylist() for m in medians] == [[[1, 0, 0, None]]] * 3
+    assert [f.to_pylist() for f in S._forecast.func(iter([(strips, two, two, one)]))] == [
+        [{"cells": [1, 0, 0, None], "lost": 0, "gained": 0}]] * 3
+    lines = list(S._lines.func(iter([(pa.concat_arrays(medians), two)])))
+    assert [len(piece) for piece in lines] == [1] * 3 and lines[0].to_pylist()[0][0] == {
+        "x1": 1, "y1": 0, "x2": 1, "y2": 1, "water_side": "left"}
